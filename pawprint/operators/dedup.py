@@ -18,29 +18,28 @@ def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(*columns).distinct()
 
 
-def drop_repeated_in_array(items: Column, field: str) -> Column:
-    """Drop **every** element whose ``field`` occurs more than once in the array (keep none).
+def drop_all_duplicates(df: DataFrame, items: str, field: str) -> DataFrame:
+    """Drop **every** element of the array column ``items`` whose ``field`` occurs more than
+    once in that array (keep none), row by row.
 
-    Works inside one row: the array is sorted on ``field`` and each element is compared
-    with its two neighbours, so the cost is ``n log n`` per array and nothing is shuffled.
-    Null values of ``field`` are equal to each other. The result keeps the input order
-    when the elements' first field is their position.
+    Each array is sorted once on ``field`` (stored as its own column so it is computed
+    once), and every element is compared with its two neighbours: ``n log n`` per row and
+    no shuffle. Null values of ``field`` are equal to each other. The result is in the
+    elements' own order when their first field is their position.
     """
-    keyed = F.array_sort(F.transform(items, lambda x: F.struct(x[field].alias("k"), x.alias("v"))))
-    last = F.size(keyed) - 1
+    tmp = f"_{items}_sorted"
+    keyed = df.withColumn(tmp, F.array_sort(F.transform(F.col(items), lambda x: F.struct(x[field].alias("k"), x.alias("v")))))
+    sorted_ = F.col(tmp)
+    last = F.size(sorted_) - 1
 
     def repeated(x: Column, i: Column) -> Column:
-        before = (i > 0) & F.get(keyed, i - 1)["k"].eqNullSafe(x["k"])
-        after = (i < last) & F.get(keyed, i + 1)["k"].eqNullSafe(x["k"])
+        before = (i > 0) & F.get(sorted_, i - 1)["k"].eqNullSafe(x["k"])
+        after = (i < last) & F.get(sorted_, i + 1)["k"].eqNullSafe(x["k"])
         return before | after
 
-    marked = F.transform(keyed, lambda x, i: F.struct(x["v"].alias("v"), repeated(x, i).alias("dup")))
-    return F.array_sort(F.transform(F.filter(marked, lambda y: ~y["dup"]), lambda y: y["v"]))
-
-
-def drop_all_duplicates(df: DataFrame, items: str, field: str) -> DataFrame:
-    """Row-scoped keep-none deduplication of the array column ``items`` on ``field``."""
-    return df.withColumn(items, drop_repeated_in_array(F.col(items), field))
+    marked = F.transform(sorted_, lambda x, i: F.struct(x["v"].alias("v"), repeated(x, i).alias("dup")))
+    kept = F.array_sort(F.transform(F.filter(marked, lambda y: ~y["dup"]), lambda y: y["v"]))
+    return keyed.withColumn(items, kept).drop(tmp)
 
 
 def latest_per_key(

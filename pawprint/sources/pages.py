@@ -84,5 +84,10 @@ def normalize_topic(topic: Column | str = "topic") -> Column:
 
 
 def explode_items(pages: DataFrame, page_columns: list[str], items: str = "items") -> DataFrame:
-    """One row per element of each page's item array, page columns first."""
-    return pages.select(*page_columns, F.inline(F.col(items)))
+    """One row per element of each page's item array, page columns first.
+
+    ``inline_outer`` plus a filter on the always-set ``position`` is used instead of
+    ``inline``: for ``inline`` the optimizer infers a ``size(items) > 0`` filter and
+    copies the whole array expression into it, which re-evaluates per-page array work.
+    """
+    return pages.select(*page_columns, F.inline_outer(F.col(items))).where(F.col("position").isNotNull())
