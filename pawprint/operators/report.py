@@ -178,12 +178,19 @@ def daily_volume(df: DataFrame, time_col: str, start=None, end=None, count_all:
     return df.groupBy("species", day_label(time_col).alias("day")).agg(F.count("species").alias("daily_vol"))
 
 
-def zip_by_rank(left: DataFrame, right: DataFrame, order: str, prefix: tuple[str, str], value: str) -> DataFrame:
-    """Pair the k-th row of ``left`` with the k-th row of ``right`` in ``order``; surplus rows drop.
+def zip_by_rank(df: DataFrame, group: str, sides: tuple[str, str], order: str, value: str) -> DataFrame:
+    """Pair the k-th row of group ``sides[0]`` with the k-th row of group ``sides[1]`` in
+    ``order``; rows beyond the shorter side drop. Output: ``k``, then ``<side>_day`` and
+    ``<side>_vol`` per side (prefixes are the lower-cased side names).
 
-    Meant for daily aggregates: each side is numbered in one window, bounded by its day count.
+    Each side is numbered in a window partitioned by ``group``; meant for daily
+    aggregates, whose groups are bounded by their day count.
     """
-    w = Window.orderBy(order)
-    a = left.select(F.row_number().over(w).cast("long").alias("k"), F.col(order).alias(f"{prefix[0]}_day"), F.col(value).alias(f"{prefix[0]}_vol"))
-    b = right.select(F.row_number().over(w).cast("long").alias("k"), F.col(order).alias(f"{prefix[1]}_day"), F.col(value).alias(f"{prefix[1]}_vol"))
+    ranked = df.where(F.col(group).isin(*sides)).withColumn(
+        "k", F.row_number().over(Window.partitionBy(group).orderBy(order)).cast("long")
+    )
+    a, b = (
+        ranked.where(F.col(group) == side).select("k", F.col(order).alias(f"{side.lower()}_day"), F.col(value).alias(f"{side.lower()}_vol"))
+        for side in sides
+    )
     return a.join(b, "k")

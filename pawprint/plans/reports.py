@@ -126,11 +126,8 @@ def group_by_measures(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def zip_daily_series(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cat and dog daily listing volumes paired by rank of day (k-th with k-th)."""
-    vol = daily_volume(spark, source_dir).where(F.col("species").isin("Cat", "Dog"))
-    ranked = ordering.rank_within(vol, ["species"], [F.col("day")])
-    cat = ranked.where(F.col("species") == "Cat").select("k", F.col("day").alias("cat_day"), F.col("daily_vol").alias("cat_vol"))
-    dog = ranked.where(F.col("species") == "Dog").select("k", F.col("day").alias("dog_day"), F.col("daily_vol").alias("dog_vol"))
-    return cat.join(dog, "k").select("k", "cat_day", "cat_vol", "dog_day", "dog_vol")
+    zipped = R.zip_by_rank(daily_volume(spark, source_dir), "species", ("Cat", "Dog"), "day", "daily_vol")
+    return zipped.select("k", "cat_day", "cat_vol", "dog_day", "dog_vol")
 
 
 def report_csv_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
