@@ -8,6 +8,7 @@ window (one small row per page) and the keyed reduction before the merge.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,14 +16,14 @@ from pawprint.functions.text import species_from_slug
 from pawprint.functions.times import parse_gif_time
 from pawprint.operators.conform import reasons, too_long
 from pawprint.operators.dedup import drop_all_duplicates as drop_repeated, latest_per_key
-from pawprint.operators.merge import upsert
+from pawprint.operators.merge import DEFAULT_BROADCAST_ROWS, upsert
 from pawprint.operators.quota import page_quota as take_pages
 from pawprint.plans.staging import _audit
 from pawprint.schemas import GIF_COLUMNS, GIF_KEY, GIF_TEXT_LIMIT, GIF_VALUES
 from pawprint.sinks.files import append_batch, write_snapshot, write_table
 from pawprint.sinks.workspace import Workspace
 from pawprint.sources.pages import explode_items, normalize_topic, page_rejects, parse_pages
-from pawprint.sources.tables import read_table, row_count_at_most
+from pawprint.sources.tables import read_table, row_count_at_most, spread
 
 ZERO_DATE = "0000-00-00 00:00:00"
 PAGE_COLUMNS = ["page_id", "run_id", "topic", "species", "rating", "lang", "page_no", "request_offset", "fetched_at"]
@@ -83,7 +84,7 @@ def explode(pages: DataFrame, items: str = "items", columns=PAGE_COLUMNS) -> Dat
 
 
 def _search(spark: SparkSession, source_dir: str, active_only: bool) -> DataFrame:
-    pages = read_table(spark, source_dir, "gif_search_pages")
+    pages = spread(read_table(spark, source_dir, "gif_search_pages"))
     return parsed_search_pages(spark, pages, _topics(spark, source_dir), active_only)
 
 
@@ -144,9 +145,14 @@ def item_rules(prefix: str = "") -> list[tuple[str, Column]]:
     ]
 
 
-def staged_and_rejected(kept_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+def checked_items(kept_pages: DataFrame) -> DataFrame:
+    """The clean items of kept pages, each with the item rules it breaks in ``reasons``."""
+    return explode(kept_pages, "clean", PAGE_COLUMNS).withColumn("reasons", reasons(item_rules()))
+
+
+def staged_and_rejected(kept_pages: DataFrame, items: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Split the clean items of kept pages into staged items and item rejects with reasons."""
-    items = explode(kept_pages, "clean", PAGE_COLUMNS).withColumn("reasons", reasons(item_rules()))
+    items = checked_items(kept_pages) if items is None else items
     staged = items.where(F.size("reasons") == 0).select(*STAGED_COLUMNS)
     rejected = items.where(F.size("reasons") > 0).select("page_id", "position", "gif_id", "reasons")
     return staged, rejected
@@ -158,7 +164,7 @@ def gif_staged_items(spark: SparkSession, source_dir: str) -> DataFrame:
     return staged
 
 
-def merge_items(target: DataFrame, staged: DataFrame, version: bool = False) -> DataFrame:
+def merge_items(target: DataFrame, staged: DataFrame, version: bool = False, source_is_small: bool | None = None) -> DataFrame:
     """Merge staged items into a keyed GIF table: each key takes its latest item's values.
 
     With ``version`` the target carries ``_version`` (the order of the item it holds) and
@@ -166,9 +172,11 @@ def merge_items(target: DataFrame, staged: DataFrame, version: bool = False) ->
     a one-shot load.
     """
     latest = latest_per_key(staged, GIF_KEY, ITEM_ORDER, GIF_VALUES, keep_order=version)
+    if source_is_small is None:
+        source_is_small = row_count_at_most(staged, DEFAULT_BROADCAST_ROWS)
     if version:
-        return upsert(target, latest, GIF_KEY, GIF_COLUMNS, version="_version")
-    return upsert(target, latest.select(*GIF_COLUMNS), GIF_KEY, GIF_COLUMNS)
+        return upsert(target, latest, GIF_KEY, GIF_COLUMNS, version="_version", source_is_small=source_is_small)
+    return upsert(target, latest.select(*GIF_COLUMNS), GIF_KEY, GIF_COLUMNS, source_is_small=source_is_small)
 
 
 def next_batch_id(stage: DataFrame) -> int:
@@ -193,16 +201,27 @@ def gif_search_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ingest_search_pages(spark: SparkSession, ws: Workspace, pages: DataFrame, topics: DataFrame, current: DataFrame, batch: int) -> DataFrame:
-    parsed = parse_pages(pages)
-    write_table(page_rejects(parsed, "search"), ws, "rejects", "pages", f"batch_id={batch}")
-    usable = with_topic_settings(parsed.where(F.col("reason").isNull()).drop("reason"), topics, active_only=True)
-    staged, rejected = staged_and_rejected(quota_pages(usable))
-    write_table(rejected, ws, "rejects", "items", f"batch_id={batch}")
-    staged = append_batch(staged, ws, "gif_stage", batch)
+    """One GIF search load of ``pages`` as batch ``batch`` into ``current``; returns the new snapshot.
+
+    The parsed pages feed three outputs (page rejects, item rejects, staged items), so
+    they are kept for the duration of the load instead of being parsed three times.
+    """
+    parsed = parse_pages(spread(pages)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(page_rejects(parsed, "search"), ws, "rejects", "pages", f"batch_id={batch}")
+        usable = with_topic_settings(parsed.where(F.col("reason").isNull()).drop("reason"), topics, active_only=True)
+        items = checked_items(quota_pages(usable)).persist(StorageLevel.MEMORY_AND_DISK)
+        staged, rejected = staged_and_rejected(None, items)
+        write_table(rejected, ws, "rejects", "items", f"batch_id={batch}")
+        staged = append_batch(staged, ws, "gif_stage", batch)
+        items.unpersist()
+    finally:
+        parsed.unpersist()
     before = current.select(*GIF_COLUMNS)
-    merged = merge_items(before, staged)
-    snapshot = write_snapshot(merged, ws, "gif_current", batch)
-    write_table(_audit("gif_current", before, staged, tuple(STAGED_COLUMNS), "gif_id", GIF_KEY, snapshot), ws, "audit", f"batch_id={batch}")
+    small = row_count_at_most(staged, DEFAULT_BROADCAST_ROWS)
+    snapshot = write_snapshot(merge_items(before, staged, source_is_small=small), ws, "gif_current", batch)
+    audit = _audit("gif_current", before, staged, tuple(STAGED_COLUMNS), "gif_id", GIF_KEY, snapshot, source_is_small=small)
+    write_table(audit, ws, "audit", f"batch_id={batch}")
     return snapshot
 
 
@@ -216,8 +235,8 @@ def approx_daily_distinct_gifs(spark: SparkSession, source_dir: str, rsd: float
 
 def gif_page_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantine of unusable pages of both feeds, with the first reason that applies."""
-    search = page_rejects(parse_pages(read_table(spark, source_dir, "gif_search_pages")), "search")
-    trending = page_rejects(parse_pages(read_table(spark, source_dir, "trending_feed_pages")), "trending")
+    search = page_rejects(parse_pages(spread(read_table(spark, source_dir, "gif_search_pages"))), "search")
+    trending = page_rejects(parse_pages(spread(read_table(spark, source_dir, "trending_feed_pages"))), "trending")
     return search.unionByName(trending)
 
 
@@ -245,7 +264,7 @@ def trending_items(pages: DataFrame) -> DataFrame:
 def trending_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """The trending feed into the keyed GIF table, for GIFs whose slug marks them as cat or dog."""
     ws = Workspace.for_job(spark, "trending_ingest", source_dir)
-    pages = read_table(spark, source_dir, "trending_feed_pages")
+    pages = spread(read_table(spark, source_dir, "trending_feed_pages"))
     batch = next_batch_id(read_table(spark, source_dir, "gif_stage", ["batch_id"]))
     write_table(page_rejects(parse_pages(pages), "trending"), ws, "rejects", "pages", f"batch_id={batch}")
     staged = append_batch(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pawprint.functions.times import parse_listing_time
 from pawprint.operators.conform import int_text, outside_int, reasons, too_long
 from pawprint.operators.dedup import latest_per_key
-from pawprint.operators.merge import upsert
+from pawprint.operators.merge import DEFAULT_BROADCAST_ROWS, upsert
 from pawprint.operators.ordering import first_rows_per_group
 from pawprint.operators.report import in_window
 from pawprint.plans.staging import _audit
@@ -23,7 +23,7 @@ from pawprint.sinks.files import append_batch, write_snapshot, write_table
 from pawprint.sinks.workspace import Workspace
 from pawprint.sources.listings import FEED_PLACE, flatten_listings
 from pawprint.sources.listings import parse_listing_times as _parse_times
-from pawprint.sources.tables import read_table
+from pawprint.sources.tables import read_table, row_count_at_most, spread
 
 # The listing search as the pull issues it: requested types, status, radius and dates.
 SEARCH_TYPES = ("cat", "dog")
@@ -70,7 +70,7 @@ def rejected(annotated: DataFrame) -> DataFrame:
 
 
 def _records(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_table(spark, source_dir, "listing_records")
+    return spread(read_table(spark, source_dir, "listing_records"))
 
 
 def parse_listing_times(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def page_slice(spark: SparkSession, source_dir: str) -> DataFrame:
     return first_rows_per_group(records, ["search_id"], order, RESULTS_PER_SEARCH)
 
 
-def merge_records(target: DataFrame, valid: DataFrame, version: bool = False) -> DataFrame:
+def merge_records(target: DataFrame, valid: DataFrame, version: bool = False, source_is_small: bool | None = None) -> DataFrame:
     """Merge valid records into a keyed listing table; each key takes its latest record.
 
     The latest record is the greatest by feed order (fetched_at, search_id, page_no,
@@ -121,9 +121,11 @@ def merge_records(target: DataFrame, valid: DataFrame, version: bool = False) ->
     )
     order = (*FEED_ORDER, *LISTING_VALUES)
     latest = latest_per_key(rows, LISTING_KEY, order, LISTING_VALUES, keep_order=version)
+    if source_is_small is None:
+        source_is_small = row_count_at_most(valid, DEFAULT_BROADCAST_ROWS)
     if version:
-        return upsert(target, latest, LISTING_KEY, LISTING_COLUMNS, version="_version")
-    return upsert(target, latest.select(*LISTING_COLUMNS), LISTING_KEY, LISTING_COLUMNS)
+        return upsert(target, latest, LISTING_KEY, LISTING_COLUMNS, version="_version", source_is_small=source_is_small)
+    return upsert(target, latest.select(*LISTING_COLUMNS), LISTING_KEY, LISTING_COLUMNS, source_is_small=source_is_small)
 
 
 def next_batch_id(stage: DataFrame) -> int:
@@ -133,14 +135,14 @@ def next_batch_id(stage: DataFrame) -> int:
 
 def ingest_records(spark: SparkSession, ws: Workspace, records: DataFrame, current: DataFrame, batch: int) -> DataFrame:
     """One listing load: quarantine rejects, stage valid rows as ``batch``, merge, snapshot, audit."""
-    annotated = annotate(records)
+    annotated = annotate(spread(records))
     write_table(rejected(annotated), ws, "rejects", "records", f"batch_id={batch}")
     staged = append_batch(conformed(annotated), ws, "listing_stage", batch)
     before = current.select(*LISTING_COLUMNS)
-    merged = merge_records(before, staged.distinct())
-    snapshot = write_snapshot(merged, ws, "listing_current", batch)
-    business = tuple(c for c in CONFORMED)
-    write_table(_audit("listing_current", before, staged, business, "id", LISTING_KEY, snapshot), ws, "audit", f"batch_id={batch}")
+    small = row_count_at_most(staged, DEFAULT_BROADCAST_ROWS)
+    snapshot = write_snapshot(merge_records(before, staged.distinct(), source_is_small=small), ws, "listing_current", batch)
+    audit = _audit("listing_current", before, staged, tuple(CONFORMED), "id", LISTING_KEY, snapshot, source_is_small=small)
+    write_table(audit, ws, "audit", f"batch_id={batch}")
     return snapshot
 
 

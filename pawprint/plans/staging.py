@@ -128,24 +128,48 @@ def listing_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return classify_changes(before, merged, source, LISTING_KEY, LISTING_COLUMNS)
 
 
-def _audit(target_name: str, before: DataFrame, stage: DataFrame, business: tuple[str, ...], id_column: str, keys: tuple[str, ...], merged: DataFrame) -> DataFrame:
-    """One audit row for a merge, from single-row aggregates stacked and folded by metric."""
-    source_keys = stage.where(F.col(id_column).isNotNull()).select(*keys).distinct().alias("s")
-    target_keys = before.select(*keys).withColumn("_hit", F.lit(True)).alias("t")
+def _audit(
+    target_name: str,
+    before: DataFrame,
+    stage: DataFrame,
+    business: tuple[str, ...],
+    id_column: str,
+    keys: tuple[str, ...],
+    merged: DataFrame,
+    source_is_small: bool = False,
+) -> DataFrame:
+    """One audit row for a merge, from single-row aggregates stacked and folded by metric.
+
+    When the source is known to be small its keys are broadcast, so the target is only
+    streamed past them rather than shuffled.
+    """
+    source_keys = stage.where(F.col(id_column).isNotNull()).select(*keys).distinct()
+    probe = (F.broadcast(source_keys) if source_is_small else source_keys).alias("s")
+    target_keys = before.select(*keys).alias("t")
     cond = reduce(lambda a, b: a & b, [F.col(f"s.{k}").eqNullSafe(F.col(f"t.{k}")) for k in keys])
-    matched = source_keys.join(target_keys, cond, "left_outer")
+    updated = target_keys.join(probe, cond, "left_semi")
+
+    def total(df: DataFrame, metric: str) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).alias("v")).select(F.lit(metric).alias("m"), "v")
+
     parts = [
-        before.agg(F.count(F.lit(1)).alias("v")).select(F.lit("rows_before").alias("m"), "v"),
-        stage.agg(F.count(F.lit(1)).alias("v")).select(F.lit("staged_rows").alias("m"), "v"),
-        stage.select(*business).distinct().agg(F.count(F.lit(1)).alias("v")).select(F.lit("distinct_rows").alias("m"), "v"),
-        matched.agg(F.count_if(F.col("t._hit").isNull()).alias("v")).select(F.lit("inserted_keys").alias("m"), "v"),
-        matched.agg(F.count_if(F.col("t._hit").isNotNull()).alias("v")).select(F.lit("updated_keys").alias("m"), "v"),
-        merged.agg(F.count(F.lit(1)).alias("v")).select(F.lit("rows_after").alias("m"), "v"),
+        total(before, "rows_before"),
+        total(stage, "staged_rows"),
+        total(stage.select(*business).distinct(), "distinct_rows"),
+        total(source_keys, "source_keys"),
+        total(updated, "updated_keys"),
+        total(merged, "rows_after"),
     ]
     stacked = reduce(DataFrame.unionByName, parts)
-    metrics = ("rows_before", "staged_rows", "distinct_rows", "inserted_keys", "updated_keys", "rows_after")
-    return stacked.groupBy().agg(*[F.sum(F.when(F.col("m") == m, F.col("v"))).cast("long").alias(m) for m in metrics]).select(
-        F.lit(target_name).alias("target"), *metrics
+    folded = stacked.groupBy().agg(*[F.sum(F.when(F.col("m") == m, F.col("v"))).cast("long").alias(m) for m in ("rows_before", "staged_rows", "distinct_rows", "source_keys", "updated_keys", "rows_after")])
+    return folded.select(
+        F.lit(target_name).alias("target"),
+        "rows_before",
+        "staged_rows",
+        "distinct_rows",
+        (F.col("source_keys") - F.col("updated_keys")).alias("inserted_keys"),
+        "updated_keys",
+        "rows_after",
     )
 
 

@@ -21,6 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS = "_SUCCESS"
 
+# Session setting that points every job's workspace at another root folder.
+WORKSPACE_SETTING = "pawprint.workspace.dir"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
@@ -49,10 +52,17 @@ class Workspace:
 
     @classmethod
     def for_job(cls, spark: SparkSession, job: str, source: str) -> Workspace:
-        """The workspace of ``job`` over the input at ``source``; the same input maps to the
-        same folder, so a rerun finds what an interrupted run left."""
-        tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12] if "://" not in source else hashlib.sha1(source.encode()).hexdigest()[:12]
-        return cls(spark, f"{checkpoint_root(spark)}/pawprint/{job}/{tag}")
+        """The workspace of ``job`` over the input at ``source``.
+
+        The root is the session setting ``pawprint.workspace.dir`` when present, else the
+        checkpoint folder. The same input maps to the same folder, so a rerun finds what an
+        interrupted run left: staged batches are rewritten, not repeated, and streams
+        resume from their checkpoints.
+        """
+        name = source if "://" in source else os.path.abspath(source)
+        tag = hashlib.sha1(name.encode()).hexdigest()[:12]
+        root = spark.conf.get(WORKSPACE_SETTING, None) or f"{checkpoint_root(spark)}/pawprint"
+        return cls(spark, f"{root.rstrip('/')}/{job}/{tag}")
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])

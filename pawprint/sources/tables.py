@@ -40,3 +40,14 @@ def stream_folder(spark: SparkSession, folder: str, schema, max_files_per_trigge
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
     """True when ``df`` has at most ``limit`` rows; counts no further than ``limit + 1``."""
     return df.limit(limit + 1).count() <= limit
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that scans into fewer partitions than the cluster has cores.
+
+    Parsing bodies and validating records is CPU work per row; a landed table in a
+    single unsplittable file would otherwise run it in one task. Large inputs already
+    scan into many partitions and pass through unchanged, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

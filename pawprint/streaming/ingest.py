@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,7 +22,7 @@ from pawprint.schemas import GIF_COLUMNS, GIF_KEY, LISTING_COLUMNS
 from pawprint.sinks.files import append_batch, read_staged, write_snapshot, write_table
 from pawprint.sinks.workspace import Workspace
 from pawprint.sources.pages import page_rejects, parse_pages
-from pawprint.sources.tables import read_table, stream_table
+from pawprint.sources.tables import read_table, spread, stream_table
 
 GIF_VERSION = T.StructType(
     [
@@ -76,7 +77,17 @@ class GifStream:
     def handle(self, pages: DataFrame, epoch: int) -> None:
         batch = self.first_batch + epoch
         ws = self.ws
-        parsed = parse_pages(pages)
+        parsed = parse_pages(spread(pages)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            staged = self._stage(parsed, batch)
+        finally:
+            parsed.unpersist()
+        before = current_table(ws, "gif_current", self.initial, GIF_COLUMNS, GIF_VERSION, below=batch)
+        write_snapshot(G.merge_items(before, staged, version=True), ws, "gif_current", batch)
+
+    def _stage(self, parsed: DataFrame, batch: int) -> DataFrame:
+        """Quarantine, page summary and staged items of one batch; returns the staged rows as stored."""
+        ws = self.ws
         write_table(page_rejects(parsed, "search"), ws, "rejects", "pages", f"batch_id={batch}")
         usable = G.with_topic_settings(parsed.where(F.col("reason").isNull()).drop("reason"), self.topics, active_only=True)
         earlier = read_staged(ws, "gif_pages", below=batch)
@@ -90,9 +101,7 @@ class GifStream:
         kept = G.quota_pages(usable, carried=F.col("_carried"))
         staged, rejected = G.staged_and_rejected(kept)
         write_table(rejected, ws, "rejects", "items", f"batch_id={batch}")
-        staged = append_batch(staged, ws, "gif_stage", batch)
-        before = current_table(ws, "gif_current", self.initial, GIF_COLUMNS, GIF_VERSION, below=batch)
-        write_snapshot(G.merge_items(before, staged, version=True), ws, "gif_current", batch)
+        return append_batch(staged, ws, "gif_stage", batch)
 
     def result(self) -> DataFrame:
         return current_table(self.ws, "gif_current", self.initial, GIF_COLUMNS, GIF_VERSION).select(*GIF_COLUMNS)
@@ -109,7 +118,7 @@ class ListingStream:
     def handle(self, records: DataFrame, epoch: int) -> None:
         batch = self.first_batch + epoch
         ws = self.ws
-        annotated = L.annotate(records)
+        annotated = L.annotate(spread(records))
         write_table(L.rejected(annotated), ws, "rejects", "records", f"batch_id={batch}")
         staged = append_batch(L.conformed(annotated), ws, "listing_stage", batch)
         before = current_table(ws, "listing_current", self.initial, LISTING_COLUMNS, LISTING_VERSION, below=batch)
