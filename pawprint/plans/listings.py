@@ -8,6 +8,7 @@ record by its place in the feed winning.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ from pawprint.sinks.files import append_batch, write_snapshot, write_table
 from pawprint.sinks.workspace import Workspace
 from pawprint.sources.listings import FEED_PLACE, flatten_listings
 from pawprint.sources.listings import parse_listing_times as _parse_times
-from pawprint.sources.tables import read_table, row_count_at_most, spread
+from pawprint.sources.tables import read_table, row_count_at_most
 
 # The listing search as the pull issues it: requested types, status, radius and dates.
 SEARCH_TYPES = ("cat", "dog")
@@ -70,7 +71,7 @@ def rejected(annotated: DataFrame) -> DataFrame:
 
 
 def _records(spark: SparkSession, source_dir: str) -> DataFrame:
-    return spread(read_table(spark, source_dir, "listing_records"))
+    return read_table(spark, source_dir, "listing_records")
 
 
 def parse_listing_times(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -112,7 +113,8 @@ def merge_records(target: DataFrame, valid: DataFrame, version: bool = False, so
     """Merge valid records into a keyed listing table; each key takes its latest record.
 
     The latest record is the greatest by feed order (fetched_at, search_id, page_no,
-    position), then by its values. With ``version`` the target keeps ``_version`` and an
+    position), then by its values; exact repeats cannot change a maximum, so they need
+    no separate removal. With ``version`` the target keeps ``_version`` and an
     older record never overrides a newer one already merged.
     """
     rows = valid.select(
@@ -135,12 +137,15 @@ def next_batch_id(stage: DataFrame) -> int:
 
 def ingest_records(spark: SparkSession, ws: Workspace, records: DataFrame, current: DataFrame, batch: int) -> DataFrame:
     """One listing load: quarantine rejects, stage valid rows as ``batch``, merge, snapshot, audit."""
-    annotated = annotate(spread(records))
-    write_table(rejected(annotated), ws, "rejects", "records", f"batch_id={batch}")
-    staged = append_batch(conformed(annotated), ws, "listing_stage", batch)
+    annotated = annotate(records).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(rejected(annotated), ws, "rejects", "records", f"batch_id={batch}")
+        staged = append_batch(conformed(annotated), ws, "listing_stage", batch)
+    finally:
+        annotated.unpersist()
     before = current.select(*LISTING_COLUMNS)
     small = row_count_at_most(staged, DEFAULT_BROADCAST_ROWS)
-    snapshot = write_snapshot(merge_records(before, staged.distinct(), source_is_small=small), ws, "listing_current", batch)
+    snapshot = write_snapshot(merge_records(before, staged, source_is_small=small), ws, "listing_current", batch)
     audit = _audit("listing_current", before, staged, tuple(CONFORMED), "id", LISTING_KEY, snapshot, source_is_small=small)
     write_table(audit, ws, "audit", f"batch_id={batch}")
     return snapshot

@@ -45,9 +45,11 @@ def row_count_at_most(df: DataFrame, limit: int) -> bool:
 def spread(df: DataFrame) -> DataFrame:
     """Spread an input that scans into fewer partitions than the cluster has cores.
 
-    Parsing bodies and validating records is CPU work per row; a landed table in a
-    single unsplittable file would otherwise run it in one task. Large inputs already
-    scan into many partitions and pass through unchanged, with no shuffle.
+    Parsing page bodies is CPU work per row; a landed table in a single unsplittable
+    file would otherwise run it in one task. Large inputs already scan into many
+    partitions and pass through unchanged, with no shuffle. Use it only in front of a
+    persisted step: filters on computed columns are otherwise pushed below the
+    repartition and the work runs before it anyway.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

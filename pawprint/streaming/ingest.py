@@ -118,11 +118,14 @@ class ListingStream:
     def handle(self, records: DataFrame, epoch: int) -> None:
         batch = self.first_batch + epoch
         ws = self.ws
-        annotated = L.annotate(spread(records))
-        write_table(L.rejected(annotated), ws, "rejects", "records", f"batch_id={batch}")
-        staged = append_batch(L.conformed(annotated), ws, "listing_stage", batch)
+        annotated = L.annotate(records).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_table(L.rejected(annotated), ws, "rejects", "records", f"batch_id={batch}")
+            staged = append_batch(L.conformed(annotated), ws, "listing_stage", batch)
+        finally:
+            annotated.unpersist()
         before = current_table(ws, "listing_current", self.initial, LISTING_COLUMNS, LISTING_VERSION, below=batch)
-        write_snapshot(L.merge_records(before, staged.distinct(), version=True), ws, "listing_current", batch)
+        write_snapshot(L.merge_records(before, staged, version=True), ws, "listing_current", batch)
 
     def result(self) -> DataFrame:
         return current_table(self.ws, "listing_current", self.initial, LISTING_COLUMNS, LISTING_VERSION).select(*LISTING_COLUMNS)
