@@ -47,7 +47,7 @@ def parse_listing_time(raw: Column | str) -> Column:
 def parse_mixed_dates(raw: Column | str, formats: tuple[str, ...] = ("yyyy-MM-dd", "yyyy/MM/dd", "M/d/yy")) -> Column:
     """Date text in any of ``formats``; the first format that parses wins, null if none does."""
     raw = _col(raw)
-    return F.coalesce(*[F.try_to_date(raw, F.lit(f)) for f in formats])
+    return F.coalesce(*[F.try_to_date(raw, f) for f in formats])
 
 
 def day_label(ts: Column | str) -> Column:

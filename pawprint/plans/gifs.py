@@ -164,6 +164,13 @@ def gif_staged_items(spark: SparkSession, source_dir: str) -> DataFrame:
     return staged
 
 
+def gif_item_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Items the search load quarantines: on kept pages and clean, but with a missing or
+    empty id or text wider than the stored columns; each with every rule it breaks."""
+    _, rejected = staged_and_rejected(quota_pages(_search(spark, source_dir, active_only=True)))
+    return rejected
+
+
 def merge_items(target: DataFrame, staged: DataFrame, version: bool = False, source_is_small: bool | None = None) -> DataFrame:
     """Merge staged items into a keyed GIF table: each key takes its latest item's values.
 
@@ -363,6 +370,16 @@ SELECT 'search' AS feed, page_id, http_status, reason FROM ({_reason_sql("gif_se
 UNION ALL
 SELECT 'trending', page_id, http_status, reason FROM ({_reason_sql("trending_feed_pages")}) b WHERE reason IS NOT NULL
 """
+GIF_ITEM_REJECTS_SQL = f"""
+SELECT page_id, position, gif_id, list_filter([
+    CASE WHEN gif_id IS NULL OR gif_id = '' THEN 'gif_id_missing' END,
+    CASE WHEN length(gif_id) > 255 THEN 'gif_id_length' END,
+    CASE WHEN length(slug) > 255 THEN 'slug_length' END,
+    CASE WHEN length(gif_url) > 255 THEN 'gif_url_length' END], lambda x: x IS NOT NULL) AS reasons
+FROM ({_CLEAN_ACTIVE_ITEMS_SQL}) i
+WHERE page_id IN (SELECT page_id FROM ({PAGE_QUOTA_SQL}) q)
+  AND (gif_id IS NULL OR gif_id = '' OR length(gif_id) > 255 OR length(slug) > 255 OR length(gif_url) > 255)
+"""
 REQUEST_MANIFEST_SQL = """
 SELECT topic, species, rating, lang, page_size, n AS page_no, n * page_size AS request_offset
 FROM gif_topics, generate_series(0, 100000) s(n)

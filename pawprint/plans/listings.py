@@ -109,6 +109,44 @@ def page_slice(spark: SparkSession, source_dir: str) -> DataFrame:
     return first_rows_per_group(records, ["search_id"], order, RESULTS_PER_SEARCH)
 
 
+# Records landing more than this many days after publication count as late.
+LATE_AFTER_DAYS = 30
+
+
+def listing_arrival_lag(spark: SparkSession, source_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """How long after publication listing records land, per species.
+
+    Over records with a parseable publication time: ``records``; ``late_records`` landing
+    more than 30 days after publication; the median and 95th percentile of the lag in
+    hours (``percentile_approx``, fixed memory per group, rank error at most
+    1/``accuracy``); and the longest lag. It tells how far back a streaming report must
+    keep reopening days.
+    """
+    times = _records(spark, source_dir).select("species", "fetched_at", parse_listing_time("published_at").alias("t"))
+    lag = ((F.unix_micros(F.col("fetched_at").cast("timestamp")) - F.unix_micros(F.col("t").cast("timestamp"))) / 3.6e9).alias("lag_hours")
+    lags = times.where(F.col("t").isNotNull()).select("species", lag)
+    return lags.groupBy("species").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("lag_hours") > LATE_AFTER_DAYS * 24).alias("late_records"),
+        F.percentile_approx("lag_hours", 0.5, accuracy).alias("median_lag_hours"),
+        F.percentile_approx("lag_hours", 0.95, accuracy).alias("p95_lag_hours"),
+        F.max("lag_hours").alias("max_lag_hours"),
+    )
+
+
+def shelter_daily_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct listings each shelter published per day, from the landed records.
+
+    A record's day is the calendar day of its parsed publication time; records without
+    one are left out. One shelter may hold a large share of all records: the
+    aggregation combines map-side by (shelter, day, listing) before any shuffle.
+    """
+    rows = _records(spark, source_dir).select("organization_id", "id", parse_listing_time("published_at").alias("t"))
+    return rows.where(F.col("t").isNotNull()).groupBy("organization_id", F.to_date("t").alias("day")).agg(
+        F.countDistinct("id").alias("listings"), F.count(F.lit(1)).alias("records")
+    )
+
+
 def merge_records(target: DataFrame, valid: DataFrame, version: bool = False, source_is_small: bool | None = None) -> DataFrame:
     """Merge valid records into a keyed listing table; each key takes its latest record.
 
@@ -179,6 +217,10 @@ _REASONS_SQL = f"""list_filter([
   CASE WHEN animal_id IS NOT NULL AND ({_ANIMAL_ID_SQL}) IS NULL THEN 'animal_id' END,
   CASE WHEN published_at IS NOT NULL AND ({_PARSE_SQL}) IS NULL THEN 'published_at' END], lambda x: x IS NOT NULL)"""
 
+SHELTER_DAILY_VOLUME_SQL = f"""
+SELECT organization_id, CAST(t AS DATE) AS day, count(DISTINCT id) AS listings, count(*) AS records
+FROM (SELECT organization_id, id, {_PARSE_SQL} AS t FROM listing_records) r WHERE t IS NOT NULL GROUP BY 1, 2
+"""
 PARSE_LISTING_TIMES_SQL = f"""
 SELECT id, published_at, {_PARSE_SQL} AS date_published, CAST({_PARSE_SQL} AS DATE) AS day FROM listing_records
 """

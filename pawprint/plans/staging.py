@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from pawprint.functions.text import slug_any, slug_exclude
 from pawprint.operators.dedup import distinct_rows, key_violations, latest_per_key
-from pawprint.operators.merge import classify_changes, upsert
+from pawprint.operators.merge import DEFAULT_BROADCAST_ROWS, classify_changes, upsert
 from pawprint.schemas import GIF_COLUMNS, GIF_KEY, GIF_STAGE_COLUMNS, GIF_VALUES, LISTING_COLUMNS, LISTING_KEY, LISTING_VALUES
 from pawprint.sinks.files import write_snapshot
 from pawprint.sinks.workspace import Workspace
-from pawprint.sources.tables import read_table
+from pawprint.sources.tables import read_table, row_count_at_most
 
 GIF_SLUG_COLUMNS = ("gif_id", "gif_url", "slug", "trending_datetime")
 
@@ -66,10 +66,16 @@ def gif_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def merge_listing_stage(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """``(before, source, merged)`` of merging all listing staging into ``listing_current`` (lazy)."""
+    """``(before, source, merged)`` of merging all listing staging into ``listing_current`` (lazy).
+
+    The staged row count bounds the reduced source, so it decides the broadcast without
+    computing the reduction twice.
+    """
     before = read_table(spark, source_dir, "listing_current", LISTING_COLUMNS)
-    source = listing_source(_listing_stage(spark, source_dir))
-    return before, source, upsert(before, source, LISTING_KEY, LISTING_COLUMNS)
+    stage = _listing_stage(spark, source_dir)
+    source = listing_source(stage)
+    small = row_count_at_most(stage, DEFAULT_BROADCAST_ROWS)
+    return before, source, upsert(before, source, LISTING_KEY, LISTING_COLUMNS, source_is_small=small)
 
 
 def merge_gif_stage(spark: SparkSession, source_dir: str, stage_filter=None) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -79,7 +85,8 @@ def merge_gif_stage(spark: SparkSession, source_dir: str, stage_filter=None) ->
     if stage_filter is not None:
         stage = stage.where(stage_filter)
     source = gif_source(stage)
-    return before, source, upsert(before, source, GIF_KEY, GIF_COLUMNS)
+    small = row_count_at_most(stage, DEFAULT_BROADCAST_ROWS)
+    return before, source, upsert(before, source, GIF_KEY, GIF_COLUMNS, source_is_small=small)
 
 
 def upsert_listings(spark: SparkSession, source_dir: str) -> DataFrame:

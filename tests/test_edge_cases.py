@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pawprint.functions.text import slug_any, slug_exclude, species_from_slug
-from pawprint.functions.times import date_spine, parse_gif_time, parse_listing_time
+from pawprint.functions.times import date_spine, parse_gif_time, parse_listing_time, parse_mixed_dates
 from pawprint.operators import report as R
 from pawprint.operators.conform import split_valid
 from pawprint.operators.dedup import KeyViolationError, drop_all_duplicates, key_violations, latest_per_key, require_unique_keys
@@ -332,3 +332,9 @@ def test_gif_item_rules(spark):
     df = spark.createDataFrame([("ok", "s", "u"), ("", "s", "u"), (None, "s", "u"), (long, long, long), ("ok", None, None)], "gif_id string, slug string, gif_url string")
     got = [r.r for r in df.select(F.array_compact(F.array(*[F.when(c, F.lit(n)) for n, c in G.item_rules()])).alias("r")).collect()]
     assert got == [[], ["gif_id_missing"], ["gif_id_missing"], ["gif_id_length", "slug_length", "gif_url_length"], []]
+
+
+def test_mixed_date_formats(spark):
+    df = spark.createDataFrame([("2021-04-01",), ("2021/04/08",), ("4/1/21",), ("12/31/20",), ("2021-02-30",), ("",), (None,)], "raw string")
+    got = [r.d for r in df.select(parse_mixed_dates("raw").alias("d")).collect()]
+    assert got == [dt.date(2021, 4, 1), dt.date(2021, 4, 8), dt.date(2021, 4, 1), dt.date(2020, 12, 31), None, None, None]

@@ -146,3 +146,27 @@ def test_no_job_plan_runs_python(spark, data_root):
         df = job(read_table(spark, source, "trending_feed_pages")) if job is G.trending_items else job(spark, source)
         plan = _plan(df)
         assert "EvalPython" not in plan and "PythonUDF" not in plan and "FlatMapGroupsInPandas" not in plan, job.__name__
+
+
+def test_arrival_lag_percentiles_are_within_rank_error(spark, data_root):
+    source = f"{data_root}/odd"
+    result = {r.species: r for r in L.listing_arrival_lag(spark, source, accuracy=10_000).collect()}
+    records = read_table(spark, source, "listing_records").select("species", "fetched_at", "published_at").toPandas()
+    from pawprint.functions.times import parse_listing_time
+
+    parsed = read_table(spark, source, "listing_records").select(
+        "species", "fetched_at", parse_listing_time("published_at").alias("t")
+    ).where(F.col("t").isNotNull()).toPandas()
+    assert len(records) >= len(parsed)
+    parsed["lag"] = (parsed["fetched_at"] - parsed["t"]).dt.total_seconds() / 3600.0
+    groups = {k: g["lag"].to_numpy() for k, g in parsed.groupby(parsed["species"].fillna("<null>"), dropna=False)}
+    assert sum(r.records for r in result.values()) == len(parsed)
+    for species, row in result.items():
+        lags = groups["<null>" if species is None else species]
+        n = len(lags)
+        assert row.records == n and row.late_records == int((lags > 30 * 24).sum())
+        assert abs(row.max_lag_hours - lags.max()) < 1e-6
+        for q, v in ((0.5, row.median_lag_hours), (0.95, row.p95_lag_hours)):
+            below, at_most = int((lags < v - 1e-9).sum()), int((lags <= v + 1e-9).sum())
+            slack = n / 10_000 + 1
+            assert below <= q * n + slack and at_most >= q * n - slack, (species, q)
