@@ -73,23 +73,38 @@ def upsert(
     return joined.select(*[F.when(take, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in keep])
 
 
-def classify_changes(before: DataFrame, after: DataFrame, source_keys: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def classify_changes(
+    before: DataFrame,
+    after: DataFrame,
+    source_keys: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
     """``inserted``, ``updated`` or ``unchanged`` for each key of ``source_keys``.
 
-    Rows compare column by column with null equal to null.
+    Rows compare column by column with null equal to null. When the source keys are at
+    most ``broadcast_rows``, the large ``before`` and ``after`` tables are only probed
+    against the broadcast keys (no shuffle of either); the small matches are then joined.
     """
     values = [c for c in columns if c not in keys]
-    k = source_keys.select(*keys).distinct().alias("k")
-    b = before.select(*columns).withColumn("_in_before", F.lit(True)).alias("b")
-    a = after.select(*columns).alias("a")
-    on_b = _on(keys, "k", "b")
-    on_a = _on(keys, "k", "a")
-    joined = k.join(b, on_b, "left_outer").join(a, on_a, "left_outer")
+    k = source_keys.select(*keys).distinct()
+    small = row_count_at_most(k, broadcast_rows)
+
+    def touched(table: DataFrame, alias: str) -> DataFrame:
+        t = table.select(*columns).withColumn(f"_in_{alias}", F.lit(True)).alias(alias)
+        if not small:
+            return t
+        probe = F.broadcast(k.alias("p"))
+        return t.join(probe, _on(keys, alias, "p"), "left_semi").alias(alias)
+
+    keys_side = k.alias("k")
+    b, a = touched(before, "b"), touched(after, "a")
+    joined = keys_side.join(b, _on(keys, "k", "b"), "left_outer").join(a, _on(keys, "k", "a"), "left_outer")
     same = None
     for c in values:
         eq = F.col(f"b.{c}").eqNullSafe(F.col(f"a.{c}"))
         same = eq if same is None else same & eq
-    existed = F.col("b._in_before").isNotNull()
+    existed = F.col("b._in_b").isNotNull()
     change = F.when(~existed, F.lit("inserted")).when(~same, F.lit("updated")).otherwise(F.lit("unchanged"))
     return joined.select(*[F.col(f"k.{c}").alias(c) for c in keys], change.alias("change"))
-

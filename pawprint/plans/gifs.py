@@ -34,6 +34,9 @@ ITEM_ORDER = ("fetched_at", "page_id", "position")
 # Configuration tables larger than this are joined without broadcasting.
 CONFIG_BROADCAST_ROWS = 10_000
 
+# Pages per bucket of the quota's two-level prefix sum (see ``operators.quota.prior_totals``).
+QUOTA_BUCKET_PAGES = 1024
+
 
 def _topics(spark: SparkSession, source_dir: str) -> DataFrame:
     topics = read_table(spark, source_dir, "gif_topics")
@@ -123,6 +126,7 @@ def quota_pages(pages: DataFrame, carried: Column | None = None) -> DataFrame:
         offset="request_offset",
         offset_cap="offset_cap",
         carried=carried,
+        bucket=F.floor(F.col("page_no") / QUOTA_BUCKET_PAGES),
     )
 
 

@@ -237,6 +237,17 @@ def test_page_quota(spark, rows, kept):
     assert sorted(r.page_id for r in out.collect()) == kept
 
 
+def test_bucketed_prefix_sum_equals_single_window(spark):
+    from pawprint.operators.quota import prior_totals
+
+    # One hot group with many pages (some landed twice) and a few small ones.
+    rows = [(0, p, p * 7 % 5) for p in range(300)] + [(0, p, 1) for p in range(0, 300, 37)] + [(g, p, 2) for g in (1, 2) for p in range(4)]
+    df = spark.createDataFrame([(i, g, p, n) for i, (g, p, n) in enumerate(rows)], "page_id long, g long, page_no long, n long")
+    one = {r.page_id: r.prior_rows for r in prior_totals(df, ["g"], ["page_no", "page_id"], "n").collect()}
+    two = {r.page_id: r.prior_rows for r in prior_totals(df, ["g"], ["page_no", "page_id"], "n", F.floor(F.col("page_no") / 16)).collect()}
+    assert one == two and len(one) == len(rows)
+
+
 def test_page_quota_respects_the_offset_cap_and_carried_rows(spark):
     pages = spark.createDataFrame([(0, 1, "cat", 0, 10, 0), (1, 1, "cat", 1, 10, 100), (2, 1, "cat", 2, 10, 200)], "page_id long, run_id long, topic string, page_no long, n long, off long")
     capped = page_quota(pages, ["run_id", "topic"], ["page_no", "page_id"], "n", F.lit(200), "off", F.lit(150))
