@@ -39,9 +39,28 @@ def reasons(rules: Sequence[tuple[str, Column]]) -> Column:
     return F.array_compact(F.array(*[F.when(broken, F.lit(name)) for name, broken in rules]))
 
 
-def split_valid(df: DataFrame, rules: Sequence[tuple[str, Column]], column: str = "reasons") -> tuple[DataFrame, DataFrame]:
-    """``(valid, rejects)``: rows breaking no rule, and rows with their ``reasons``."""
+class InvalidRowsError(ValueError):
+    """Validation in ``fail`` mode found rows breaking a rule."""
+
+
+def split_valid(
+    df: DataFrame,
+    rules: Sequence[tuple[str, Column]],
+    column: str = "reasons",
+    on_invalid: str = "reject",
+) -> tuple[DataFrame, DataFrame]:
+    """``(valid, rejects)``: rows breaking no rule, and rows with their ``reasons``.
+
+    With ``on_invalid="fail"`` any broken rule raises :class:`InvalidRowsError` instead
+    (this runs a job that looks for one invalid row).
+    """
     annotated = df.withColumn(column, reasons(rules))
     valid = annotated.where(F.size(column) == 0).drop(column)
     rejects = annotated.where(F.size(column) > 0)
+    if on_invalid == "fail":
+        sample = rejects.limit(3).collect()
+        if sample:
+            raise InvalidRowsError(f"rows break the staging rules, e.g. {sample}")
+    elif on_invalid != "reject":
+        raise ValueError(f"on_invalid must be 'reject' or 'fail', not {on_invalid!r}")
     return valid, rejects

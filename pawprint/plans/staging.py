@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawprint.functions.text import slug_any, slug_exclude
-from pawprint.operators.dedup import distinct_rows, key_violations, latest_per_key
+from pawprint.operators.dedup import distinct_rows, key_violations, latest_per_key, require_unique_keys
 from pawprint.operators.merge import DEFAULT_BROADCAST_ROWS, classify_changes, upsert
 from pawprint.schemas import GIF_COLUMNS, GIF_KEY, GIF_STAGE_COLUMNS, GIF_VALUES, LISTING_COLUMNS, LISTING_KEY, LISTING_VALUES
 from pawprint.sinks.files import write_snapshot
@@ -32,14 +32,25 @@ def _gif_stage(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "gif_stage")
 
 
-def listing_source(stage: DataFrame) -> DataFrame:
-    """One version per (species, id) of staged listings: greatest batch, then greatest row."""
+def listing_source(stage: DataFrame, on_conflict: str = "latest") -> DataFrame:
+    """One version per (species, id) of staged listings: greatest batch, then greatest row.
+
+    ``on_conflict="fail"`` refuses staging with null ids or several versions of a key
+    (what a table with a primary key refuses), raising ``KeyViolationError``.
+    """
+    if on_conflict == "fail":
+        require_unique_keys(stage, LISTING_KEY, "id", LISTING_COLUMNS)
     keyed = stage.where(F.col("id").isNotNull())
     return latest_per_key(keyed, LISTING_KEY, ("batch_id", *LISTING_VALUES), LISTING_VALUES).select(*LISTING_COLUMNS)
 
 
-def gif_source(stage: DataFrame) -> DataFrame:
-    """One version per (species, gif_id) of staged GIFs: greatest batch, then greatest row."""
+def gif_source(stage: DataFrame, on_conflict: str = "latest") -> DataFrame:
+    """One version per (species, gif_id) of staged GIFs: greatest batch, then greatest row.
+
+    ``on_conflict="fail"`` refuses null ids or several versions of a key.
+    """
+    if on_conflict == "fail":
+        require_unique_keys(stage, GIF_KEY, "gif_id", GIF_STAGE_COLUMNS)
     keyed = stage.where(F.col("gif_id").isNotNull())
     return latest_per_key(keyed, GIF_KEY, ("batch_id", *GIF_VALUES), GIF_VALUES).select(*GIF_COLUMNS)
 

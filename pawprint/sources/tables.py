@@ -11,18 +11,37 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+# Declared schemas of the landed tables; everything else is read with its stored schema.
+def _declared(name: str):
+    from pawprint import schemas
+
+    return {
+        "listing_records": schemas.LISTING_RECORD,
+        "gif_search_pages": schemas.GIF_PAGE,
+        "trending_feed_pages": schemas.TRENDING_PAGE,
+        "gif_topics": schemas.GIF_TOPICS,
+    }.get(name)
+
+
 def read_table(spark: SparkSession, folder: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Read a stored table; selecting ``columns`` here lets the scan prune the rest."""
-    df = spark.read.parquet(table_path(folder, name))
+    """Read a stored table; selecting ``columns`` here lets the scan prune the rest.
+
+    Landed tables are read with their declared schema, so a changed or extra field in
+    the landed files cannot change the plan.
+    """
+    declared = _declared(name)
+    reader = spark.read.schema(declared) if declared is not None else spark.read
+    df = reader.parquet(table_path(folder, name))
     return df.select(*columns) if columns else df
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a stored table as a stream of the files that land under ``folder``.
 
-    The schema is taken from the dataset as it is now and then fixed for the stream.
+    Landed tables use their declared schema; others take the dataset's schema as it is
+    now, fixed for the stream.
     """
-    schema = spark.read.parquet(table_path(folder, name)).schema
+    schema = _declared(name) or spark.read.parquet(table_path(folder, name)).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -349,3 +349,32 @@ def test_mixed_date_formats(spark):
     df = spark.createDataFrame([("2021-04-01",), ("2021/04/08",), ("4/1/21",), ("12/31/20",), ("2021-02-30",), ("",), (None,)], "raw string")
     got = [r.d for r in df.select(parse_mixed_dates("raw").alias("d")).collect()]
     assert got == [dt.date(2021, 4, 1), dt.date(2021, 4, 8), dt.date(2021, 4, 1), dt.date(2020, 12, 31), None, None, None]
+
+
+def test_strict_modes_raise(spark):
+    from pawprint.operators.conform import InvalidRowsError
+    from pawprint.plans.staging import listing_source
+
+    t0 = ts("2021-04-01 09:00:00")
+    stage = _listing_table(spark, [(1, "Cat", "A", "F", 1, "Oslo", t0), (1, "Cat", "A", "F", 1, "Bergen", t0)]).withColumn("batch_id", F.lit(1).cast("long"))
+    assert listing_source(stage).count() == 1
+    with pytest.raises(KeyViolationError):
+        listing_source(stage, on_conflict="fail")
+    df = spark.range(3)
+    with pytest.raises(InvalidRowsError):
+        split_valid(df, [("big", F.col("id") > 1)], on_invalid="fail")
+    valid, _ = split_valid(df, [("big", F.col("id") > 5)], on_invalid="fail")
+    assert valid.count() == 3
+
+
+def test_create_tables_writes_typed_empty_tables(spark):
+    import tempfile
+
+    from pawprint.sinks.tables import TABLES, create_tables
+
+    folder = tempfile.mkdtemp(prefix="pawprint-tables-")
+    assert sorted(create_tables(spark, folder)) == sorted(TABLES)
+    assert create_tables(spark, folder) == []
+    for name, schema in TABLES.items():
+        df = spark.read.parquet(f"{folder}/{name}.parquet")
+        assert df.count() == 0 and [f.name for f in df.schema] == [f.name for f in schema]

@@ -170,3 +170,20 @@ def test_arrival_lag_percentiles_are_within_rank_error(spark, data_root):
             below, at_most = int((lags < v - 1e-9).sum()), int((lags <= v + 1e-9).sum())
             slack = n / 10_000 + 1
             assert below <= q * n + slack and at_most >= q * n - slack, (species, q)
+
+
+def test_replayed_stream_batch_rewrites_the_same_output(spark, data_root, scratch):
+    from pawprint.streaming.ingest import GifStream
+
+    source = f"{data_root}/sf0.001"
+    pages = read_table(spark, source, "gif_search_pages")
+    ws = Workspace(spark, f"{scratch}/ws")
+    job = GifStream(spark, ws, source)
+    job.handle(pages.where(F.col("page_no") < 3), 0)
+    job.handle(pages.where(F.col("page_no") >= 3), 1)
+    first = normalize(job.result().collect())
+    staged = normalize(spark.read.parquet(ws.path("stage", "gif_stage")).collect())
+    job.handle(pages.where(F.col("page_no") >= 3), 1)
+    assert normalize(job.result().collect()) == first
+    assert normalize(spark.read.parquet(ws.path("stage", "gif_stage")).collect()) == staged
+    assert first == normalize(G.gif_search_ingest(spark, source).collect())
