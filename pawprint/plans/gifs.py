@@ -18,7 +18,7 @@ from pawprint.operators.conform import reasons, too_long
 from pawprint.operators.dedup import drop_all_duplicates as drop_repeated, latest_per_key
 from pawprint.operators.merge import DEFAULT_BROADCAST_ROWS, upsert
 from pawprint.operators.quota import page_quota as take_pages
-from pawprint.plans.staging import _audit
+from pawprint.plans.staging import merge_audit
 from pawprint.schemas import GIF_COLUMNS, GIF_KEY, GIF_TEXT_LIMIT, GIF_VALUES
 from pawprint.sinks.files import append_batch, write_snapshot, write_table
 from pawprint.sinks.workspace import Workspace
@@ -38,7 +38,8 @@ CONFIG_BROADCAST_ROWS = 10_000
 QUOTA_BUCKET_PAGES = 1024
 
 
-def _topics(spark: SparkSession, source_dir: str) -> DataFrame:
+def topic_settings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The search configuration, broadcast when it is as small as a configuration should be."""
     topics = read_table(spark, source_dir, "gif_topics")
     return F.broadcast(topics) if row_count_at_most(topics, CONFIG_BROADCAST_ROWS) else topics
 
@@ -88,7 +89,7 @@ def explode(pages: DataFrame, items: str = "items", columns=PAGE_COLUMNS) -> Dat
 
 def _search(spark: SparkSession, source_dir: str, active_only: bool) -> DataFrame:
     pages = read_table(spark, source_dir, "gif_search_pages")
-    return parsed_search_pages(spark, pages, _topics(spark, source_dir), active_only)
+    return parsed_search_pages(spark, pages, topic_settings(spark, source_dir), active_only)
 
 
 def gif_search_items(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -208,7 +209,7 @@ def gif_search_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = Workspace.for_job(spark, "gif_search_ingest", source_dir)
     pages = read_table(spark, source_dir, "gif_search_pages")
     batch = next_batch_id(read_table(spark, source_dir, "gif_stage", ["batch_id"]))
-    return ingest_search_pages(spark, ws, pages, _topics(spark, source_dir), read_table(spark, source_dir, "gif_current"), batch)
+    return ingest_search_pages(spark, ws, pages, topic_settings(spark, source_dir), read_table(spark, source_dir, "gif_current"), batch)
 
 
 def ingest_search_pages(spark: SparkSession, ws: Workspace, pages: DataFrame, topics: DataFrame, current: DataFrame, batch: int) -> DataFrame:
@@ -231,7 +232,7 @@ def ingest_search_pages(spark: SparkSession, ws: Workspace, pages: DataFrame, to
     before = current.select(*GIF_COLUMNS)
     small = row_count_at_most(staged, DEFAULT_BROADCAST_ROWS)
     snapshot = write_snapshot(merge_items(before, staged, source_is_small=small), ws, "gif_current", batch)
-    audit = _audit("gif_current", before, staged, tuple(STAGED_COLUMNS), "gif_id", GIF_KEY, snapshot, source_is_small=small)
+    audit = merge_audit("gif_current", before, staged, tuple(STAGED_COLUMNS), "gif_id", GIF_KEY, snapshot, source_is_small=small)
     write_table(audit, ws, "audit", f"batch_id={batch}")
     return snapshot
 

@@ -18,7 +18,7 @@ from pawprint.operators.dedup import latest_per_key
 from pawprint.operators.merge import DEFAULT_BROADCAST_ROWS, upsert
 from pawprint.operators.ordering import first_rows_per_group
 from pawprint.operators.report import in_window
-from pawprint.plans.staging import _audit
+from pawprint.plans.staging import merge_audit
 from pawprint.schemas import LISTING_COLUMNS, LISTING_KEY, LISTING_TEXT_LIMITS, LISTING_VALUES
 from pawprint.sinks.files import append_batch, write_snapshot, write_table
 from pawprint.sinks.workspace import Workspace
@@ -184,7 +184,7 @@ def ingest_records(spark: SparkSession, ws: Workspace, records: DataFrame, curre
     before = current.select(*LISTING_COLUMNS)
     small = row_count_at_most(staged, DEFAULT_BROADCAST_ROWS)
     snapshot = write_snapshot(merge_records(before, staged, source_is_small=small), ws, "listing_current", batch)
-    audit = _audit("listing_current", before, staged, tuple(CONFORMED), "id", LISTING_KEY, snapshot, source_is_small=small)
+    audit = merge_audit("listing_current", before, staged, tuple(CONFORMED), "id", LISTING_KEY, snapshot, source_is_small=small)
     write_table(audit, ws, "audit", f"batch_id={batch}")
     return snapshot
 

@@ -26,7 +26,8 @@ LISTING_TIME = ("species", "date_published")
 GIF_TIME = ("species", "trending_datetime")
 
 
-def _keyed(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+def keyed_tables(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The keyed listing and GIF tables, pruned to species and time."""
     return (
         read_table(spark, source_dir, "listing_current", LISTING_TIME),
         read_table(spark, source_dir, "gif_current", GIF_TIME),
@@ -48,7 +49,7 @@ def export_report(spark: SparkSession, report: DataFrame, path: str, dialect: st
 def daily_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flagship export: 2021-04-01 to 2021-04-08, distinct (species, time, source) events,
     written as one CSV file with a header and returned as read back."""
-    listings, gifs = _keyed(spark, source_dir)
+    listings, gifs = keyed_tables(spark, source_dir)
     report = build_report(spark, listings, gifs)
     ws = Workspace.for_job(spark, "daily_report", source_dir)
     return export_report(spark, report, ws.path("reports", "daily_report"))
@@ -56,7 +57,7 @@ def daily_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def daily_report_full_span(spark: SparkSession, source_dir: str) -> DataFrame:
     """The report over the prototype window, 2021-01-01 to 2021-04-18 (108 rows), exported as CSV."""
-    listings, gifs = _keyed(spark, source_dir)
+    listings, gifs = keyed_tables(spark, source_dir)
     report = build_report(spark, listings, gifs, FULL_SPAN_START, FULL_SPAN_END)
     ws = Workspace.for_job(spark, "daily_report_full_span", source_dir)
     return export_report(spark, report, ws.path("reports", "daily_report_full_span"))
@@ -64,26 +65,26 @@ def daily_report_full_span(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def daily_report_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """The flagship report counting records, so listings at one instant count separately."""
-    listings, gifs = _keyed(spark, source_dir)
+    listings, gifs = keyed_tables(spark, source_dir)
     return build_report(spark, listings, gifs, distinct=False)
 
 
 def approx_daily_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The full-span report with HyperLogLog++ distinct counts (2% relative standard error; far less below a few thousand distinct times per day)."""
-    listings, gifs = _keyed(spark, source_dir)
+    listings, gifs = keyed_tables(spark, source_dir)
     return build_report(spark, listings, gifs, FULL_SPAN_START, FULL_SPAN_END, approximate=True)
 
 
 def distinct_union_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """The distinct (species, event_time, search_type) events in the full-span window."""
-    listings, gifs = _keyed(spark, source_dir)
+    listings, gifs = keyed_tables(spark, source_dir)
     return R.report_events(listings, gifs, FULL_SPAN_START, FULL_SPAN_END)
 
 
 def daily_stats_long(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sparse counts per (day, species, search_type) over the distinct events of the export window.
     Every species value counts, not only cats and dogs."""
-    listings, gifs = _keyed(spark, source_dir)
+    listings, gifs = keyed_tables(spark, source_dir)
     return R.daily_stats_long(R.report_events(listings, gifs, REPORT_START, REPORT_END))
 
 
@@ -108,19 +109,19 @@ def daily_row_count(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def unpivot_series(spark: SparkSession, source_dir: str) -> DataFrame:
     """The export report as one long series per measure, for charting."""
-    listings, gifs = _keyed(spark, source_dir)
+    listings, gifs = keyed_tables(spark, source_dir)
     return R.unpivot_series(build_report(spark, listings, gifs))
 
 
 def stack_series(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bar bounds per day: dog posts at the bottom, cat posts stacked on top."""
-    listings, gifs = _keyed(spark, source_dir)
+    listings, gifs = keyed_tables(spark, source_dir)
     return R.stack_series(build_report(spark, listings, gifs))
 
 
 def group_by_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full-span report days grouped by their (cat_adoption, dog_adoption) pair."""
-    listings, gifs = _keyed(spark, source_dir)
+    listings, gifs = keyed_tables(spark, source_dir)
     return R.group_by_measures(build_report(spark, listings, gifs, FULL_SPAN_START, FULL_SPAN_END))
 
 
@@ -132,7 +133,7 @@ def zip_daily_series(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def report_csv_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the report in both dialects and return each file as read back, one row per (dialect, date)."""
-    listings, gifs = _keyed(spark, source_dir)
+    listings, gifs = keyed_tables(spark, source_dir)
     report = build_report(spark, listings, gifs)
     ws = Workspace.for_job(spark, "report_csv_roundtrip", source_dir)
     frames = []
@@ -150,7 +151,7 @@ def daily_volume_forecast(spark: SparkSession, source_dir: str, horizon_days: in
     without events count as 0) with Spark's ``regr_slope``/``regr_intercept`` aggregates,
     and extends it; forecasts are clipped at 0. ``fit_days`` and ``mean`` describe the fit.
     """
-    listings, gifs = _keyed(spark, source_dir)
+    listings, gifs = keyed_tables(spark, source_dir)
     report = build_report(spark, listings, gifs, FULL_SPAN_START, FULL_SPAN_END, include_end_row=False)
     long = R.unpivot_series(report).withColumn("t", F.datediff(F.to_date("date"), F.lit(FULL_SPAN_START).cast("date")).cast("double"))
     fit = long.groupBy("series").agg(

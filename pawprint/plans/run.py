@@ -24,7 +24,7 @@ def scheduled_run(spark: SparkSession, source_dir: str) -> DataFrame:
         spark,
         ws,
         read_table(spark, source_dir, "gif_search_pages"),
-        G._topics(spark, source_dir),
+        G.topic_settings(spark, source_dir),
         read_table(spark, source_dir, "gif_current"),
         gif_batch,
     )

@@ -146,7 +146,7 @@ def listing_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return classify_changes(before, merged, source, LISTING_KEY, LISTING_COLUMNS)
 
 
-def _audit(
+def merge_audit(
     target_name: str,
     before: DataFrame,
     stage: DataFrame,
@@ -195,8 +195,8 @@ def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows staged and rows added by each merge; updates add nothing."""
     l_before, _, l_merged = merge_listing_stage(spark, source_dir)
     g_before, _, g_merged = merge_gif_stage(spark, source_dir)
-    listing = _audit("listing_current", l_before, _listing_stage(spark, source_dir), LISTING_COLUMNS, "id", LISTING_KEY, l_merged)
-    gif = _audit("gif_current", g_before, _gif_stage(spark, source_dir), GIF_STAGE_COLUMNS, "gif_id", GIF_KEY, g_merged)
+    listing = merge_audit("listing_current", l_before, _listing_stage(spark, source_dir), LISTING_COLUMNS, "id", LISTING_KEY, l_merged)
+    gif = merge_audit("gif_current", g_before, _gif_stage(spark, source_dir), GIF_STAGE_COLUMNS, "gif_id", GIF_KEY, g_merged)
     return listing.unionByName(gif)
 
 

@@ -70,7 +70,7 @@ class GifStream:
 
     def __init__(self, spark: SparkSession, ws: Workspace, source_dir: str):
         self.spark, self.ws, self.source_dir = spark, ws, source_dir
-        self.topics = G._topics(spark, source_dir)
+        self.topics = G.topic_settings(spark, source_dir)
         self.initial = read_table(spark, source_dir, "gif_current", GIF_COLUMNS)
         self.first_batch = G.next_batch_id(read_table(spark, source_dir, "gif_stage", ["batch_id"]))
 

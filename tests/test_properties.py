@@ -108,7 +108,7 @@ def test_approximate_distinct_gifs_within_bound(spark, data_root):
 
 
 def test_csv_dialects_have_exact_bytes(spark, data_root, scratch):
-    report = P.build_report(spark, *P._keyed(spark, f"{data_root}/sf0.001"))
+    report = P.build_report(spark, *P.keyed_tables(spark, f"{data_root}/sf0.001"))
     for dialect in ("iso", "us"):
         write_report_csv(report, f"{scratch}/{dialect}", dialect)
     (iso_file,) = glob.glob(f"{scratch}/iso/*.csv")
@@ -124,7 +124,7 @@ def test_csv_dialects_have_exact_bytes(spark, data_root, scratch):
 
 def test_report_rows_equal_window_days(spark, data_root):
     source = f"{data_root}/sf0.001"
-    listings, gifs = P._keyed(spark, source)
+    listings, gifs = P.keyed_tables(spark, source)
     assert P.build_report(spark, listings, gifs, "2020-12-30", "2021-01-02").count() == 4
     assert P.build_report(spark, listings, gifs, "2021-04-01", "2021-04-01").count() == 1
 
