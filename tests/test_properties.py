@@ -86,7 +86,7 @@ def test_reports_do_not_depend_on_the_session_time_zone(spark, data_root):
         spark.conf.set("spark.sql.session.timeZone", before)
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 def test_approximate_report_within_bound(spark, data_root, folder):
     source = f"{data_root}/{folder}"
     exact = {r.date: r for r in P.daily_report_full_span(spark, source).collect()}
@@ -98,8 +98,9 @@ def test_approximate_report_within_bound(spark, data_root, folder):
             assert abs(v - c) <= math.ceil(0.05 * c), (d, m, c, v)
 
 
-def test_approximate_distinct_gifs_within_bound(spark, data_root):
-    source = f"{data_root}/sf0.01"
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_approximate_distinct_gifs_within_bound(spark, data_root, folder):
+    source = f"{data_root}/{folder}"
     items = G.drop_zero_dates(spark, source).where(F.col("species").isNotNull() & F.col("gif_id").isNotNull())
     exact = {(r.species, r.day): r.n for r in items.groupBy("species", F.to_date("trending_datetime").alias("day")).agg(F.countDistinct("gif_id").alias("n")).collect()}
     approx = {(r.species, r.day): r.gifs for r in G.approx_daily_distinct_gifs(spark, source).collect()}
