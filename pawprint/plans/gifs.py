@@ -287,7 +287,7 @@ def trending_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     return write_snapshot(merged, ws, "gif_current", batch)
 
 
-# Reference SQL (DuckDB) for the GIF jobs, built from shared steps.
+# Expected-result SQL (DuckDB) for the GIF jobs, built from shared steps.
 _ITEM_JSON = '[{"id":"VARCHAR","slug":"VARCHAR","bitly_gif_url":"VARCHAR","trending_datetime":"VARCHAR"}]'
 _VALID_TIME = "(regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') AND TRY_CAST({c} AS TIMESTAMP) IS NOT NULL)"
 

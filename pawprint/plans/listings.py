@@ -201,7 +201,7 @@ def listing_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest_records(spark, ws, _records(spark, source_dir), current, batch)
 
 
-# Reference SQL (DuckDB) for the listing jobs.
+# Expected-result SQL (DuckDB) for the listing jobs.
 _PARSE_SQL = (
     "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}([+-][0-9]{{4}})?')"
     " THEN TRY_CAST(replace(substr({c}, 1, 19), 'T', ' ') AS TIMESTAMP)"

@@ -176,7 +176,7 @@ def daily_volume_forecast(spark: SparkSession, source_dir: str, horizon_days: in
     )
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) stating what
+# Expected-result SQL (DuckDB, tables registered as views under their names) stating what
 # each report returns; the tests compare the jobs with it.
 _EVENTS_SQL = """
   SELECT species, date_published AS t, 'adoption' AS src FROM listing_current

@@ -45,5 +45,5 @@ def _scheduled_run_sql() -> str:
     )
 
 
-# Reference SQL (DuckDB): the daily report over the tables the two ingests produce.
+# Expected-result SQL (DuckDB): the daily report over the tables the two ingests produce.
 SCHEDULED_RUN_SQL = _scheduled_run_sql()

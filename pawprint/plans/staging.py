@@ -231,7 +231,7 @@ def filter_slug_exclude(spark: SparkSession, source_dir: str) -> DataFrame:
     return distinct_rows(_gif_stage(spark, source_dir).where(slug_exclude("slug")), GIF_SLUG_COLUMNS)
 
 
-# Reference SQL (DuckDB) for the staging jobs.
+# Expected-result SQL (DuckDB) for the staging jobs.
 _LISTING_SOURCE_SQL = """
 SELECT id, species, age, gender, animal_id, city, date_published FROM (
   SELECT *, row_number() OVER (PARTITION BY species, id ORDER BY batch_id DESC, age DESC NULLS LAST,

@@ -91,7 +91,7 @@ def _over_ingested(sql: str) -> str:
     )
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 STREAMING_DAILY_REPORT_SQL = _over_ingested(P.DAILY_REPORT_FULL_SPAN_SQL)
 
 RUN_AUDIT_SQL = """

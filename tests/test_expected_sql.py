@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly what the SQL returns, on the smallest
+"""Every job with expected-result SQL returns exactly what the SQL returns, on the smallest
 tables and on the copy with nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations
@@ -65,7 +65,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_job_matches_expected_sql(spark, data_root, folder, job, sql):
     source = f"{data_root}/{folder}"
     got = normalize(job(spark, source).collect())
     want = normalize(duck(source).execute(sql).fetchall())
