@@ -188,3 +188,23 @@ def test_replayed_stream_batch_rewrites_the_same_output(spark, data_root, scratc
     assert normalize(job.result().collect()) == first
     assert normalize(spark.read.parquet(ws.path("stage", "gif_stage")).collect()) == staged
     assert first == normalize(G.gif_search_ingest(spark, source).collect())
+
+
+def test_forecast_matches_a_brute_force_least_squares_fit(spark, data_root):
+    import numpy as np
+
+    source = f"{data_root}/odd"
+    report = P.build_report(spark, *P.keyed_tables(spark, source), P.FULL_SPAN_START, P.FULL_SPAN_END, include_end_row=False)
+    rows = sorted(report.collect())
+    got = {(r.series, r.date): r for r in P.daily_volume_forecast(spark, source).collect()}
+    assert len(got) == 4 * 14
+    t = np.arange(len(rows), dtype=float)
+    for series in ("cat_adoption", "dog_adoption", "cat_post", "dog_post"):
+        y = np.array([r[series] for r in rows], dtype=float)
+        slope, intercept = np.polyfit(t, y, 1)
+        for h in range(14):
+            day = (np.datetime64(P.FULL_SPAN_END) + h).astype(str)
+            row = got[(series, day)]
+            assert abs(row.slope - slope) < 1e-6 and abs(row.intercept - intercept) < 1e-6
+            assert abs(row.forecast - max(0.0, intercept + slope * (len(rows) + h))) < 1e-6
+            assert row.fit_days == len(rows)
