@@ -3,8 +3,9 @@
 The keyed tables written by these streams carry ``_version``: the feed order of the
 item or record each row holds. A late-arriving but older row therefore never
 overrides a newer one, and the final table does not depend on how the input was cut
-into batches. Page quotas carry the rows that earlier batches staged per run and
-topic, read from a per-batch page summary table.
+into batches. Page quotas carry the rows that earlier batches counted per run and
+topic, kept as a running-totals snapshot (one row per run and topic) written by
+every batch, so a batch reads one small table however long the stream has run.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import types as T
 from pawprint.plans import gifs as G
 from pawprint.plans import listings as L
 from pawprint.schemas import GIF_COLUMNS, GIF_KEY, LISTING_COLUMNS
-from pawprint.sinks.files import append_batch, read_staged, write_snapshot, write_table
+from pawprint.sinks.files import append_batch, write_snapshot, write_table
 from pawprint.sinks.workspace import Workspace
 from pawprint.sources.pages import page_rejects, parse_pages
 from pawprint.sources.tables import read_table, spread, stream_table
@@ -90,14 +91,16 @@ class GifStream:
         ws = self.ws
         write_table(page_rejects(parsed, "search"), ws, "rejects", "pages", f"batch_id={batch}")
         usable = G.with_topic_settings(parsed.where(F.col("reason").isNull()).drop("reason"), self.topics, active_only=True)
-        earlier = read_staged(ws, "gif_pages", below=batch)
-        if earlier is not None:
-            carried = earlier.groupBy("run_id", "topic").agg(F.sum("staged_rows").alias("_carried"))
-            usable = usable.join(carried, ["run_id", "topic"], "left")
+        prior = ws.latest_version("gif_quota_totals", below=batch)
+        totals = ws.read_snapshot("gif_quota_totals", prior) if prior is not None else None
+        if totals is not None:
+            usable = usable.join(totals.withColumnRenamed("staged_rows", "_carried"), ["run_id", "topic"], "left")
         else:
             usable = usable.withColumn("_carried", F.lit(None).cast("long"))
         counted = G.clean_items(usable).withColumn("staged_rows", F.size("clean").cast("long"))
-        append_batch(counted.select("page_id", "run_id", "topic", "page_no", "staged_rows"), ws, "gif_pages", batch)
+        this_batch = counted.groupBy("run_id", "topic").agg(F.sum("staged_rows").alias("staged_rows"))
+        running = this_batch if totals is None else totals.unionByName(this_batch).groupBy("run_id", "topic").agg(F.sum("staged_rows").alias("staged_rows"))
+        write_snapshot(running, ws, "gif_quota_totals", batch)
         kept = G.quota_pages(usable, carried=F.col("_carried"))
         staged, rejected = G.staged_and_rejected(kept)
         write_table(rejected, ws, "rejects", "items", f"batch_id={batch}")
