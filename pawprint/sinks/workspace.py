@@ -24,6 +24,10 @@ SUCCESS = "_SUCCESS"
 # Session setting that points every job's workspace at another root folder.
 WORKSPACE_SETTING = "pawprint.workspace.dir"
 
+# Version of the workspace layout; part of every workspace path, so state written in an
+# older layout is never resumed by code that expects a newer one.
+LAYOUT = "layout-2"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
@@ -55,14 +59,14 @@ class Workspace:
         """The workspace of ``job`` over the input at ``source``.
 
         The root is the session setting ``pawprint.workspace.dir`` when present, else the
-        checkpoint folder. The same input maps to the same folder, so a rerun finds what an
-        interrupted run left: staged batches are rewritten, not repeated, and streams
-        resume from their checkpoints.
+        checkpoint folder; the layout version follows. The same input maps to the same
+        folder, so a rerun finds what an interrupted run left: staged batches are
+        rewritten, not repeated, and streams resume from their checkpoints.
         """
         name = source if "://" in source else os.path.abspath(source)
         tag = hashlib.sha1(name.encode()).hexdigest()[:12]
         root = spark.conf.get(WORKSPACE_SETTING, None) or f"{checkpoint_root(spark)}/pawprint"
-        return cls(spark, f"{root.rstrip('/')}/{job}/{tag}")
+        return cls(spark, f"{root.rstrip('/')}/{LAYOUT}/{job}/{tag}")
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
