@@ -208,3 +208,33 @@ def test_forecast_matches_a_brute_force_least_squares_fit(spark, data_root):
             assert abs(row.slope - slope) < 1e-6 and abs(row.intercept - intercept) < 1e-6
             assert abs(row.forecast - max(0.0, intercept + slope * (len(rows) + h))) < 1e-6
             assert row.fit_days == len(rows)
+
+
+def test_stream_restarted_after_more_files_land_equals_one_shot(spark, data_root, scratch):
+    source = f"{data_root}/odd"
+    records = read_table(spark, source, "listing_records")
+    h = F.abs(F.hash("id", "position")) % 4
+    ws = Workspace(spark, f"{scratch}/ws")
+    first = f"{scratch}/landing"
+    _land(records, first, [h == 0])
+    ingest_listing_stream(spark, ws, source, landing=stream_folder(spark, first, records.schema, max_files_per_trigger=1))
+    assert len(ws.versions("listing_current")) == 1
+    for i, cond in enumerate([h == 1, h >= 2], start=1):
+        pq.write_table(records.where(cond).toArrow(), f"{first}/{i:03d}.parquet")
+    job = ingest_listing_stream(spark, ws, source, landing=stream_folder(spark, first, records.schema, max_files_per_trigger=1))
+    assert len(ws.versions("listing_current")) == 3
+    assert normalize(job.result().collect()) == normalize(L.listing_ingest(spark, source).collect())
+
+
+def test_one_shot_rerun_stages_nothing_twice(spark, data_root, scratch):
+    source = f"{data_root}/sf0.001"
+    spark.conf.set("pawprint.workspace.dir", f"{scratch}/ws")
+    try:
+        first = normalize(G.gif_search_ingest(spark, source).collect())
+        ws = Workspace.for_job(spark, "gif_search_ingest", source)
+        staged = normalize(spark.read.parquet(ws.path("stage", "gif_stage")).collect())
+        assert normalize(G.gif_search_ingest(spark, source).collect()) == first
+        assert normalize(spark.read.parquet(ws.path("stage", "gif_stage")).collect()) == staged
+        assert len({r.batch_id for r in spark.read.parquet(ws.path("stage", "gif_stage")).select("batch_id").collect()}) == 1
+    finally:
+        spark.conf.unset("pawprint.workspace.dir")
