@@ -1,7 +1,9 @@
 """Slug rules that decide whether a GIF is about cats or dogs.
 
 Matching is exact and case-sensitive on the raw slug, the way SQL ``LIKE`` treats it:
-``vacation`` contains ``cat``; ``%dog`` is a suffix test. A null slug never matches.
+``vacation`` contains ``cat``; ``%dog`` is a suffix test. A null slug gives a null
+predicate, which a filter treats as no match. The predicates are plain ``contains`` and
+``endswith`` tests so that Spark can push them into the Parquet scan.
 """
 
 from __future__ import annotations
@@ -16,29 +18,25 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _literal(c: Column, fragment: str) -> Column:
-    return F.instr(c, fragment) > 0
-
-
 def slug_any(slug: Column | str = "slug") -> Column:
     """Slug contains ``cat`` anywhere or ends with ``dog`` (``LIKE '%cat%' OR LIKE '%dog'``)."""
     s = _col(slug)
-    return F.coalesce(_literal(s, "cat") | s.endswith("dog"), F.lit(False))
+    return s.contains("cat") | s.endswith("dog")
 
 
 def slug_exclude(slug: Column | str = "slug") -> Column:
     """Slug contains ``cat``, or contains ``dog`` but not ``dogg`` (``a OR (b AND NOT c)``)."""
     s = _col(slug)
-    return F.coalesce(_literal(s, "cat") | (_literal(s, "dog") & ~_literal(s, "dogg")), F.lit(False))
+    return s.contains("cat") | (s.contains("dog") & ~s.contains("dogg"))
 
 
 def contains_any_rule(c: Column | str, include: str, exclude: Sequence[str] = ()) -> Column:
-    """``c`` contains ``include`` and none of ``exclude``; false for null."""
+    """``c`` contains ``include`` and none of ``exclude``; null for a null ``c``."""
     c = _col(c)
-    cond = _literal(c, include)
+    cond = c.contains(include)
     for x in exclude:
-        cond = cond & ~_literal(c, x)
-    return F.coalesce(cond, F.lit(False))
+        cond = cond & ~c.contains(x)
+    return cond
 
 
 # Species labels given to trending-feed GIFs by their slug: (label, required fragment, excluded fragments).

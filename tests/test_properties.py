@@ -140,6 +140,13 @@ def test_time_filter_reaches_the_scan(spark, data_root):
     assert "ReadSchema: struct<species:string,date_published:timestamp_ntz>" in plan
 
 
+def test_slug_rules_reach_the_scan(spark, data_root):
+    from pawprint.plans import staging as S
+
+    plan = _plan(S.filter_slug_exclude(spark, f"{data_root}/sf0.001"))
+    assert "StringContains(slug,cat)" in plan and "StringContains(slug,dogg)" in plan
+
+
 def test_no_job_plan_runs_python(spark, data_root):
     source = f"{data_root}/sf0.001"
     jobs = [P.daily_report_records, P.daily_stats_long, G.gif_staged_items, G.page_quota, L.listing_conform, L.page_slice, G.trending_items]
