@@ -80,6 +80,7 @@ def test_listing_time_parsing_keeps_the_clock_and_ignores_offsets(spark):
 
 
 def test_page_classification(spark):
+    # Response bodies are made up for this test, including the deliberately truncated one.
     item = {"id": "g1", "slug": "funny-cat", "bitly_gif_url": "u", "trending_datetime": "2021-04-01 10:00:00"}
     rows = [
         (1, 200, json.dumps({"data": [item], "meta": {"status": 200}})),
@@ -113,6 +114,7 @@ def _records(spark, rows):
 
 
 def test_listing_rules_list_every_reason(spark):
+    # Listing records are made up for this test; the broken ones break rules on purpose.
     fetched = ts("2021-05-01 00:00:00")
     rows = [
         (1, "Rabbit", "Adult", "Female", "12", None, "2021-04-06T09:00:00+0000", 1, 1, 0, fetched),
@@ -149,6 +151,7 @@ def _listing_table(spark, rows):
 
 
 def test_upsert_inserts_updates_with_nulls_and_keeps_the_rest(spark):
+    # Listings and cities are made up for this test.
     t0 = ts("2021-04-01 09:00:00")
     target = _listing_table(spark, [(1, "Cat", "Adult", "Female", 11, "Oslo", t0), (2, "Dog", "Young", "Male", 12, "Bergen", t0)])
     source = _listing_table(spark, [(1, "Cat", "Senior", "Female", 11, None, t0), (3, "Dog", "Baby", "Male", 13, "Molde", t0)])
@@ -288,7 +291,8 @@ def test_date_spine(spark):
 
 
 def test_golden_report(spark):
-    """A hand-built input whose report is the published eight-row export."""
+    """A hand-built input (made up for this test) whose report is the eight-row export
+    the charts were drawn from."""
     listing_schema = "species string, date_published timestamp_ntz"
     gif_schema = "species string, trending_datetime timestamp_ntz"
 
