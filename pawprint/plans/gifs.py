@@ -169,6 +169,18 @@ def gif_staged_items(spark: SparkSession, source_dir: str) -> DataFrame:
     return staged
 
 
+def gif_topic_daily_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct GIFs and staged items per search topic (not species) and trending day.
+
+    Compares the narrower searches (kitten, puppy) with the broad ones (cat, dog) that
+    share a species label; counted on the items the search load stages.
+    """
+    staged = gif_staged_items(spark, source_dir)
+    return staged.groupBy("topic", F.to_date("trending_datetime").alias("day")).agg(
+        F.countDistinct("gif_id").alias("gifs"), F.count(F.lit(1)).alias("items")
+    )
+
+
 def gif_item_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Items the search load quarantines: on kept pages and clean, but with a missing or
     empty id or text wider than the stored columns; each with every rule it breaks."""
@@ -375,6 +387,10 @@ SELECT 'search' AS feed, page_id, http_status, reason FROM ({_reason_sql("gif_se
 UNION ALL
 SELECT 'trending', page_id, http_status, reason FROM ({_reason_sql("trending_feed_pages")}) b WHERE reason IS NOT NULL
 """
+GIF_TOPIC_DAILY_VOLUME_SQL = f"""
+SELECT topic, CAST(trending_datetime AS DATE) AS day, count(DISTINCT gif_id) AS gifs, count(*) AS items
+FROM ({GIF_STAGED_ITEMS_SQL}) s GROUP BY 1, 2
+"""
 GIF_ITEM_REJECTS_SQL = f"""
 SELECT page_id, position, gif_id, list_filter([
     CASE WHEN gif_id IS NULL OR gif_id = '' THEN 'gif_id_missing' END,

@@ -55,6 +55,7 @@ CASES = [
     (listings.listing_ingest, listings.LISTING_INGEST_SQL),
     (listings.shelter_daily_volume, listings.SHELTER_DAILY_VOLUME_SQL),
     (gifs.gif_item_rejects, gifs.GIF_ITEM_REJECTS_SQL),
+    (gifs.gif_topic_daily_volume, gifs.GIF_TOPIC_DAILY_VOLUME_SQL),
     (ingest.incremental_gif_ingest, gifs.GIF_SEARCH_INGEST_SQL),
     (ingest.incremental_listing_ingest, listings.LISTING_INGEST_SQL),
     (sreport.streaming_daily_report, sreport.STREAMING_DAILY_REPORT_SQL),
