@@ -55,20 +55,17 @@ def run_audit_rows(pages: DataFrame) -> DataFrame:
     )
 
 
-def run_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Collection-run audit kept current by a stateful streaming aggregation over landed pages.
-
-    The aggregation's state lives in the checkpoint; after each batch the complete,
-    current audit replaces the stored table.
-    """
-    ws = Workspace.for_job(spark, "run_audit", source_dir)
+def audit_stream(spark: SparkSession, ws: Workspace, pages: DataFrame) -> DataFrame:
+    """Run the audit aggregation over a stream of landed pages until it is exhausted and
+    return the stored audit. The aggregation's state lives in the checkpoint; after each
+    batch the complete, current audit replaces the stored table."""
     path = ("audit", "runs")
 
     def store(df: DataFrame, epoch: int) -> None:
         write_table(df, ws, *path)
 
     query = (
-        run_audit_rows(stream_table(spark, source_dir, "gif_search_pages"))
+        run_audit_rows(pages)
         .writeStream.outputMode("complete")
         .foreachBatch(store)
         .option("checkpointLocation", ws.path("checkpoints", "run_audit"))
@@ -78,7 +75,13 @@ def run_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     query.awaitTermination()
     if ws.exists(ws.path(*path)):
         return spark.read.parquet(ws.path(*path))
-    return run_audit_rows(read_table(spark, source_dir, "gif_search_pages").limit(0))
+    return run_audit_rows(spark.createDataFrame([], pages.schema))
+
+
+def run_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Collection-run audit kept current by a stateful streaming aggregation over landed pages."""
+    ws = Workspace.for_job(spark, "run_audit", source_dir)
+    return audit_stream(spark, ws, stream_table(spark, source_dir, "gif_search_pages"))
 
 
 def _over_ingested(sql: str) -> str:

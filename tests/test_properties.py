@@ -245,3 +245,15 @@ def test_one_shot_rerun_stages_nothing_twice(spark, data_root, scratch):
         assert len({r.batch_id for r in spark.read.parquet(ws.path("stage", "gif_stage")).select("batch_id").collect()}) == 1
     finally:
         spark.conf.unset("pawprint.workspace.dir")
+
+
+def test_run_audit_state_carries_across_batches(spark, data_root, scratch):
+    from pawprint.streaming.report import audit_stream, run_audit_rows
+
+    source = f"{data_root}/sf0.001"
+    pages = read_table(spark, source, "gif_search_pages")
+    landing = f"{scratch}/landing"
+    _land(pages, landing, [F.col("page_no") < 2, F.col("page_no") >= 2])
+    ws = Workspace(spark, f"{scratch}/ws")
+    got = audit_stream(spark, ws, stream_folder(spark, landing, pages.schema, max_files_per_trigger=1))
+    assert normalize(got.collect()) == normalize(run_audit_rows(pages).collect())
