@@ -25,8 +25,8 @@ def read_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def whole_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` only, a null text read as empty."""
-    return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    """``doc_id`` and ``text`` only, a null text read as empty; rows without an id are left out."""
+    return docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
