@@ -149,13 +149,15 @@ def accepted(patterns: dict[str, int]) -> list[str]:
     return sorted(p for p, x in final.items() if x >= 0.5)
 
 
-def find_spans(docs: DataFrame) -> DataFrame:
+def find_spans(docs: DataFrame, keep_text: bool = True) -> DataFrame:
     """Add ``spans`` to documents: structs of ``kind``, ``start`` and ``end`` (in characters, end exclusive).
 
     Spans are ordered by kind, base kinds first, then by start. A possible span that
-    overlaps a base one is left out. A null or empty text has none. Other columns stay.
+    overlaps a base one is left out. A null or empty text has none. Other columns stay, the
+    text only with ``keep_text``.
     """
     own = docs.drop("spans")
+    columns = [c for c in own.columns if keep_text or c != "text"]
     text = F.coalesce("text", F.lit(""))
     base = F.filter(F.concat(*[_found(kind, pattern) for kind, pattern in BASE.items()]), _valid)
     possible = F.concat(*[_found(kind, pattern) for kind, pattern in POSSIBLE.items()])
@@ -165,7 +167,8 @@ def find_spans(docs: DataFrame) -> DataFrame:
 
     kept = own.withColumn("kept_text", F.col("text")).withColumn("text", text)
     kept = kept.withColumn("base_spans", brief(base)).withColumn("possible_spans", brief(possible))
-    kept = stored(kept.withColumn("text", F.col("kept_text")).drop("kept_text"), "possible-spans")
+    kept = kept.withColumn("text", F.col("kept_text")).select(*columns, "base_spans", "possible_spans")
+    kept = stored(kept, "possible-spans")
     # One row for each combination of kind, votes and length.
     votes = kept.select(F.explode(F.concat("base_spans", "possible_spans"))).groupBy("col.pattern").count().collect()
     believed = accepted({row["pattern"]: row["count"] for row in votes})
@@ -174,7 +177,7 @@ def find_spans(docs: DataFrame) -> DataFrame:
         lambda s: s["pattern"].isin(believed) & ~F.exists("base_spans", lambda b: _overlap(s, b)) if believed else F.lit(False),
     )
     plain = F.transform(F.concat("base_spans", added), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    return kept.withColumn("spans", plain).select(*own.columns, "spans")
+    return kept.withColumn("spans", plain).select(*columns, "spans")
 
 
 def redact(found: DataFrame) -> DataFrame:
@@ -196,7 +199,7 @@ def report_spans(docs: DataFrame) -> DataFrame:
 
     Spans are written ``kind:start:end`` and joined by commas.
     """
-    found = find_spans(whole_texts(docs))
+    found = find_spans(whole_texts(docs), keep_text=False)
 
     def written(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
