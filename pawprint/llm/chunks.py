@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from typing import Any
 
-# Chunks remembered per worker before the memory starts anew (about 200 bytes each).
+# Chunks remembered per worker before the memory starts anew (150 to 250 bytes each).
 REMEMBERED = 500_000
 # Longer chunks rarely repeat, so they are computed each time.
 LONGEST = 100

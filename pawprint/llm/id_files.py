@@ -25,7 +25,7 @@ END_ID = 2
 # Ids in a block before it is closed at the end of a document.
 BLOCK_IDS = 1_000_000
 # In each pass: symbols whose pairs are counted, and the least count of a pair worth a rule.
-COUNTED_SYMBOLS = 1024
+COUNTED_SYMBOLS = 512
 LEAST_COUNT = 50
 PASSES = 6
 
@@ -54,34 +54,34 @@ def compress(ids: np.ndarray, n_terminals: int) -> tuple[np.ndarray, np.ndarray]
 
     The last terminal marks the end of a document and stays out of every rule.
     """
-    symbols, rules = ids.astype(np.int32), []
+    # Arrays that are counted or used as places have the type that needs no conversion.
+    symbols, rules = ids.astype(np.intp), []
     n_symbols, most = n_terminals, max(65_536, 2 * n_terminals)
     for _ in range(PASSES):
         counts = np.bincount(symbols, minlength=n_symbols)
         counts[n_terminals - 1] = 0
         width = min(COUNTED_SYMBOLS, n_symbols)
         top = np.argpartition(-counts, width - 1)[:width]
-        slot = np.full(n_symbols, width, np.int32)
+        slot = np.full(n_symbols, width, np.intp)
         slot[top] = np.arange(width)
         slot[n_terminals - 1] = width
         slots = slot[symbols]
-        pairs = slots[:-1] * (width + 1) + slots[1:]
-        found = np.bincount(pairs, minlength=(width + 1) ** 2).reshape(width + 1, width + 1)[:width, :width].ravel()
+        # Places where two counted symbols meet.
+        at = np.flatnonzero((slots[:-1] < width) & (slots[1:] < width))
+        pairs = slots[at] * width + slots[at + 1]
+        found = np.bincount(pairs, minlength=width**2)
         frequent = np.flatnonzero(found >= LEAST_COUNT)
         chosen = _rules(frequent, found[frequent], width)[: most - n_symbols]
         if not len(chosen):
             break
-        left, right = np.divmod(chosen, width)
-        rules.append(np.stack([top[left], top[right]], 1))
-        replaced = np.zeros((width + 1) ** 2, np.int32)
-        replaced[left * (width + 1) + right] = np.arange(n_symbols, n_symbols + len(chosen))
+        rules.append(np.stack([top[chosen // width], top[chosen % width]], 1))
+        replaced = np.zeros(width**2, np.intp)
+        replaced[chosen] = np.arange(n_symbols, n_symbols + len(chosen))
         n_symbols += len(chosen)
         new = replaced[pairs]
-        at = np.flatnonzero(new)
-        symbols[at] = new[at]
-        keep = np.ones(len(symbols), bool)
-        keep[at + 1] = False
-        symbols = symbols[keep]
+        at, new = at[new > 0], new[new > 0]
+        symbols[at] = new
+        symbols = np.delete(symbols, at + 1)
     return (np.concatenate(rules) if rules else np.zeros((0, 2), np.int64)), symbols
 
 

@@ -14,8 +14,6 @@ through one prefix sum.
 
 from __future__ import annotations
 
-import json
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,6 +24,7 @@ from pyspark.sql import functions as F
 
 from pawprint.llm.chunks import ChunkMemory
 from pawprint.llm.inputs import read_documents, tokenizer_file, whole_texts
+from pawprint.llm.word_tokens import CHUNKS, WORDS, WordSplitter
 
 TOKEN_LIMIT = 2048
 # Compiled states kept per worker before compilation starts anew.
@@ -147,25 +146,13 @@ class TokenCounter:
     """Counts tokens of texts; the tokenizer's own rules cut texts into words."""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        with open(path, encoding="utf-8") as f:
-            described = json.load(f)
-        model = described["model"]
+        splitter = WordSplitter(path)
+        model = splitter.described["model"]
         merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
         self._transducer = CountingTransducer(model["vocab"], merges, model["end_of_word_suffix"])
-        tokenizer = Tokenizer.from_file(path)
-        self._normalize = tokenizer.normalizer.normalize_str
-        self._words = tokenizer.pre_tokenizer.pre_tokenize_str
-        # Added tokens found inside a text count as one token each.
-        self._added = re.compile("|".join(re.escape(t["content"]) for t in described["added_tokens"]) or "(?!)")
-        self._memory = ChunkMemory(lambda chunks: [self._count(c) for c in chunks])
-
-    def _count(self, chunk: str) -> int:
-        pieces = self._added.split(chunk)
-        return len(pieces) - 1 + sum(
-            self._transducer.count(word) for piece in pieces if piece for word, _ in self._words(self._normalize(piece))
-        )
+        count, added = self._transducer.count, splitter.added
+        words = ChunkMemory(lambda new: [1 if w in added else count(w) for w in new], WORDS)
+        self._memory = ChunkMemory(lambda new: [sum(words.values(splitter.words(c))) for c in new], CHUNKS)
 
     def counts(self, texts: list[str]) -> list[int]:
         """Tokens of each text: a prefix sum over all chunks, read at the ends of the texts."""

@@ -1,59 +1,81 @@
 """Token ids of whole texts from a tokenizer that drops white space between words.
 
 For such a tokenizer the ids of a text are the ids of its space-separated chunks in order,
-so each distinct chunk is encoded once per worker.
+and those of a chunk the ids of its words. Each distinct chunk and word is encoded once per
+worker.
 """
 
 from __future__ import annotations
 
+import json
 import os
+import re
+import unicodedata
 from functools import lru_cache
 
 import numpy as np
 
 from pawprint.llm.chunks import ChunkMemory
 
-# Characters to try as a mark between chunks that are encoded in one call.
-MARKS = "™★♥©®•"
-# Chunks joined into one call.
-JOINED = 2_000
+# Up to here characters stay as they are under Unicode normalisation.
+LATIN_END = 0x250
+# The one Latin letter whose lower case is two characters.
+DOTTED_CAPITAL_I = "İ"
+# Chunks and words remembered per worker.
+CHUNKS, WORDS = 800_000, 400_000
 
 
-class WordEncoder:
-    """Encodes texts as little-endian unsigned 32-bit ids, without added special tokens."""
+def _latin(category: str) -> str:
+    """Latin characters of a category (``L`` or ``N``) as a character class."""
+    return "".join(c for c in map(chr, range(LATIN_END)) if unicodedata.category(c)[0] == category)
+
+
+_LETTERS, _NUMBERS = _latin("L"), _latin("N")
+# The tokenizer's own rules for cutting lower-case text into words, for Latin text.
+_LATIN_WORDS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[{_NUMBERS}]|[^{_LETTERS}{_NUMBERS}]+")
+_LATIN_CHUNK = re.compile(rf"[!-~\xa1-{chr(LATIN_END - 1)}]*")
+
+
+class WordSplitter:
+    """Cuts chunks between spaces into words, in the characters that the tokenizer writes bytes as."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        self.tokenizer = Tokenizer.from_file(path)
+        with open(path, encoding="utf-8") as f:
+            self.described = json.load(f)
+        self.added = {t["content"]: t["id"] for t in self.described["added_tokens"]}
+        self._added = re.compile("(" + ("|".join(map(re.escape, self.added)) or "(?!)") + ")")
+        self._as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+
+    def words(self, chunk: str) -> list[str]:
+        """Words in order; an added token found in the text is a word of its own."""
+        if self._added.search(chunk):
+            pieces = self._added.split(chunk)
+            return [w for piece in pieces for w in ([piece] if piece in self.added else self.words(piece))]
+        if _LATIN_CHUNK.fullmatch(chunk) and DOTTED_CAPITAL_I not in chunk:
+            found = _LATIN_WORDS.findall(chunk.lower())
+            return found if chunk.isascii() else [w if w.isascii() else self._as_bytes(w)[0][0] for w in found]
+        text = self.tokenizer.normalizer.normalize_str(chunk)
+        return [word for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)] if text else []
+
+
+class WordEncoder:
+    """Encodes texts as little-endian unsigned 32-bit ids, without added special tokens."""
+
+    def __init__(self, path: str):
+        splitter = WordSplitter(path)
+        self.size = splitter.tokenizer.get_vocab_size()
+        tokenize, added = splitter.tokenizer.model.tokenize, splitter.added
+
+        def encoded(word: str) -> bytes:
+            return np.array([added[word]] if word in added else [t.id for t in tokenize(word)], "<u4").tobytes()
 
-        self._tokenizer = Tokenizer.from_file(path)
-        self.size = self._tokenizer.get_vocab_size()
-        self._mark, self._mark_id = next(
-            (m, ids[0]) for m in MARKS if len(ids := self._encode(m)) == 1
-        )
-        self._memory = ChunkMemory(self._encode_chunks)
-
-    def _encode(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        """Join chunks with a one-token mark, encode once and cut the ids at the marks."""
-        out: dict[str, bytes] = {}
-        plain = []
-        for c in chunks:
-            if self._mark in c or len(c) > 1000:
-                out[c] = np.asarray(self._encode(c), "<u4").tobytes()
-            else:
-                plain.append(c)
-        for at in range(0, len(plain), JOINED):
-            part = plain[at : at + JOINED]
-            ids = np.asarray(self._encode(f" {self._mark} ".join(part)), "<u4")
-            ends = [*np.flatnonzero(ids == self._mark_id).tolist(), len(ids)]
-            start = 0
-            for c, end in zip(part, ends, strict=True):
-                out[c] = ids[start:end].tobytes()
-                start = end + 1
-        return [out[c] for c in chunks]
+        words = ChunkMemory(lambda new: map(encoded, new), WORDS)
+        self._memory = ChunkMemory(lambda new: [b"".join(words.values(splitter.words(c))) for c in new], CHUNKS)
 
     def encode(self, text: str) -> bytes:
         return b"".join(self._memory.values(text.replace("\n", " ").split(" ")))
