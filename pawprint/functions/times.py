@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Raw layouts accepted from the feeds.
-GIF_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-LISTING_ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}([+-]\d{4})?$"
-LISTING_SLASH_PATTERN = r"^\d{4}/\d{2}/\d{2} \d{2}:\d{2}:\d{2}$"
+GIF_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+LISTING_ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}([+-]\d{4})?\z"
+LISTING_SLASH_PATTERN = r"^\d{4}/\d{2}/\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -76,9 +76,3 @@ def date_spine(spark: SparkSession, start: str | _dt.date, end: str | _dt.date,
     return spark.range(1).select(
         F.explode(F.sequence(F.lit(s), F.lit(e), F.expr("INTERVAL 1 DAY"))).alias(name)
     )
-
-
-def window_bounds(start: str | _dt.date, end: str | _dt.date) -> tuple[_dt.datetime, _dt.datetime]:
-    """Half-open ``[start 00:00, end 00:00)`` bounds of a report window."""
-    s, e = as_date(start), as_date(end)
-    return _dt.datetime.combine(s, _dt.time()), _dt.datetime.combine(e, _dt.time())

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
-SIGNED_INTEGER = r"^[+-]?[0-9]+$"
+SIGNED_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def too_long(c: Column | str, limit: int) -> Column:

@@ -1,10 +1,8 @@
 """Keyed merges (upserts) of a reduced source into a keyed table.
 
-The source must already hold one row per key (see ``dedup.latest_per_key``). Keys
-compare null-safely, so a null key part matches itself. When the source has at most
-``broadcast_rows`` rows it is broadcast and the target is streamed through hash joins
-with no shuffle at all; above that bound both sides are shuffled on the key into one
-full outer join. Either way nothing is deleted: keys only in the target keep their row.
+The source must already hold one row per key (see ``dedup.latest_per_key``). Keys compare
+null-safely, so a null key part matches itself. Nothing is deleted: keys only in the target
+keep their row. How the two sides are joined is Spark's choice, by their size in bytes.
 """
 
 from __future__ import annotations
@@ -14,10 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pawprint.sources.tables import row_count_at_most
-
-DEFAULT_BROADCAST_ROWS = 250_000
-
 
 def _on(keys: Sequence[str], left: str = "t", right: str = "s") -> Column:
     cond = None
@@ -27,84 +21,33 @@ def _on(keys: Sequence[str], left: str = "t", right: str = "s") -> Column:
     return cond
 
 
-def _take_source(version: str | None, matched: Column) -> Column:
-    if version is None:
-        return matched
-    newer = F.col(f"t.{version}").isNull() | (F.col(f"s.{version}") > F.col(f"t.{version}"))
-    return matched & F.coalesce(newer, F.lit(False))
-
-
-def upsert(
-    target: DataFrame,
-    source: DataFrame,
-    keys: Sequence[str],
-    columns: Sequence[str],
-    version: str | None = None,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    source_is_small: bool | None = None,
-) -> DataFrame:
+def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], columns: Sequence[str], version: str | None = None) -> DataFrame:
     """Insert new keys and overwrite every non-key column of matched keys, nulls included.
 
     ``columns`` are the output columns (keys included). With ``version`` (a column present
     on both sides) a matched key takes the source row only if its version is greater or
     the target's is null, and the winning version is kept in the output.
     """
-    keep = list(columns) + ([version] if version else [])
+    if version is None:
+        t, s = target.select(*columns).alias("t"), source.select(*columns)
+        return t.join(s.alias("s"), _on(keys), "left_anti").unionByName(s)
+    keep = [*columns, version]
     t = target.select(*keep).withColumn("_in_target", F.lit(True)).alias("t")
-    small = source_is_small if source_is_small is not None else row_count_at_most(source, broadcast_rows)
-    s = source.select(*keep).withColumn("_in_source", F.lit(True))
-    s = (F.broadcast(s) if small else s).alias("s")
-    in_source = F.col("s._in_source").isNotNull()
-    if small:
-        joined = t.join(s, _on(keys), "left_outer")
-        take = _take_source(version, in_source)
-        existing = joined.select(*[F.when(take, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in keep])
-        matched_keys = t.join(s, _on(keys), "left_semi").select(*keys).alias("m")
-        inserted = (
-            source.select(*keep)
-            .alias("s")
-            .join(F.broadcast(matched_keys), _on(keys, "s", "m"), "left_anti")
-            .select(*keep)
-        )
-        return existing.unionByName(inserted)
-    joined = t.join(s, _on(keys), "full_outer")
-    in_target = F.col("t._in_target").isNotNull()
-    take = in_source & (~in_target | _take_source(version, in_source))
-    return joined.select(*[F.when(take, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in keep])
+    s = source.select(*keep).withColumn("_in_source", F.lit(True)).alias("s")
+    newer = F.col("t._in_target").isNull() | F.col(f"t.{version}").isNull() | (F.col(f"s.{version}") > F.col(f"t.{version}"))
+    take = F.col("s._in_source").isNotNull() & F.coalesce(newer, F.lit(False))
+    return t.join(s, _on(keys), "full_outer").select(*[F.when(take, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in keep])
 
 
-def classify_changes(
-    before: DataFrame,
-    after: DataFrame,
-    source_keys: DataFrame,
-    keys: Sequence[str],
-    columns: Sequence[str],
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """``inserted``, ``updated`` or ``unchanged`` for each key of ``source_keys``.
+def classify_changes(before: DataFrame, source: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """What merging ``source`` into ``before`` does to each source key: ``inserted``, ``updated`` or ``unchanged``.
 
-    Rows compare column by column with null equal to null. When the source keys are at
-    most ``broadcast_rows``, the large ``before`` and ``after`` tables are only probed
-    against the broadcast keys (no shuffle of either); the small matches are then joined.
+    Rows compare column by column with null equal to null.
     """
-    values = [c for c in columns if c not in keys]
-    k = source_keys.select(*keys).distinct()
-    small = row_count_at_most(k, broadcast_rows)
-
-    def touched(table: DataFrame, alias: str) -> DataFrame:
-        t = table.select(*columns).withColumn(f"_in_{alias}", F.lit(True)).alias(alias)
-        if not small:
-            return t
-        probe = F.broadcast(k.alias("p"))
-        return t.join(probe, _on(keys, alias, "p"), "left_semi").alias(alias)
-
-    keys_side = k.alias("k")
-    b, a = touched(before, "b"), touched(after, "a")
-    joined = keys_side.join(b, _on(keys, "k", "b"), "left_outer").join(a, _on(keys, "k", "a"), "left_outer")
-    same = None
-    for c in values:
-        eq = F.col(f"b.{c}").eqNullSafe(F.col(f"a.{c}"))
-        same = eq if same is None else same & eq
-    existed = F.col("b._in_b").isNotNull()
-    change = F.when(~existed, F.lit("inserted")).when(~same, F.lit("updated")).otherwise(F.lit("unchanged"))
-    return joined.select(*[F.col(f"k.{c}").alias(c) for c in keys], change.alias("change"))
+    s = source.select(*columns).alias("s")
+    t = before.select(*columns).withColumn("_in_target", F.lit(True)).alias("t")
+    differs = F.lit(False)
+    for c in columns:
+        differs = differs | ~F.col(f"s.{c}").eqNullSafe(F.col(f"t.{c}"))
+    change = F.when(F.col("t._in_target").isNull(), "inserted").when(differs, "updated").otherwise("unchanged")
+    return s.join(t, _on(keys), "left_outer").select(*[F.col(f"s.{c}").alias(c) for c in keys], change.alias("change"))

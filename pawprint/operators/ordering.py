@@ -8,24 +8,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_position(df: DataFrame, order: Sequence[Column], name: str = "position", partitions: int | None = None) -> DataFrame:
-    """Number rows 1..n in a total ``order`` without moving them all into one task.
+def with_position(df: DataFrame, group: str, order: Sequence[Column], name: str = "position") -> DataFrame:
+    """Number rows 1..n in a total ``order`` that starts with the column ``group``.
 
-    Rows are range-partitioned on the order, numbered within each range, and each
-    range is offset by the row counts of the ranges before it (a table with one row
-    per range, so its size is bounded by the partition count).
+    Rows are numbered within their group, such as a day, and the sizes of the groups before
+    are added (one row per group), so no task takes more than one group.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
-    sizes = local.groupBy("_range").agg(F.max("_local").alias("_size"))
-    offsets = sizes.select(
-        "_range",
-        F.coalesce(F.sum("_size").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
-    )
-    return (
-        local.join(F.broadcast(offsets), "_range")
-        .select((F.col("_offset") + F.col("_local")).cast("long").alias(name), *df.columns)
+    within = df.withColumn("_within", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
+    sizes = df.groupBy(F.col(group).alias("_group")).agg(F.count(F.lit(1)).alias("_size"))
+    renamed = sizes.withColumnRenamed("_group", group)
+    before = Window.orderBy(order[0]).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = renamed.select(F.col(group).alias("_group"), F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    return within.join(offsets, F.col(group).eqNullSafe(F.col("_group"))).select(
+        (F.col("_offset") + F.col("_within")).cast("long").alias(name), *df.columns
     )
 
 
@@ -38,8 +33,3 @@ def first_rows_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Co
     col = rank or "_rank"
     out = df.withColumn(col, F.row_number().over(Window.partitionBy(*group).orderBy(*order))).where(F.col(col) <= k)
     return out if rank else out.drop(col)
-
-
-def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[Column], name: str = "k") -> DataFrame:
-    """Number the rows of each group 1..n in ``order`` (for daily aggregates, whose groups are bounded by the day count)."""
-    return df.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("long"))

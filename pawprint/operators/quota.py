@@ -57,7 +57,7 @@ def page_quota(
     kept or not, plus ``carried`` (rows staged for the group before this input, e.g. by
     earlier stream batches). A page is kept when ``prior_rows < quota`` and, if given,
     ``offset < offset_cap``; so the last kept page may overshoot the quota. The prefix
-    sum runs over page-level rows (one small row per page, never items); ``bucket``
+    sum runs over page-level rows, each with its item array; ``bucket``
     splits it as in :func:`prior_totals`.
     """
     out = prior_totals(pages, group, order, rows, bucket)

@@ -137,10 +137,6 @@ def daily_report(
     return fill_date_gaps(spark, counts, start, last, [name for name, _, _ in series])
 
 
-def order_report(df: DataFrame, column: str = "date") -> DataFrame:
-    return df.orderBy(column)
-
-
 def unpivot_series(report: DataFrame, measures: Sequence[str] = REPORT_MEASURES) -> DataFrame:
     """One row per (date, series) with that measure's value."""
     return report.unpivot("date", list(measures), "series", "value")

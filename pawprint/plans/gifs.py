@@ -16,10 +16,10 @@ from pawprint.functions.text import species_from_slug
 from pawprint.functions.times import parse_gif_time
 from pawprint.operators.conform import reasons, too_long
 from pawprint.operators.dedup import drop_all_duplicates as drop_repeated, latest_per_key
-from pawprint.operators.merge import DEFAULT_BROADCAST_ROWS, upsert
+from pawprint.operators.merge import upsert
 from pawprint.operators.quota import page_quota as take_pages
 from pawprint.plans.staging import merge_audit
-from pawprint.schemas import GIF_COLUMNS, GIF_KEY, GIF_TEXT_LIMIT, GIF_VALUES
+from pawprint.schemas import GIF_COLUMNS, GIF_KEY, GIF_STAGE_COLUMNS, GIF_TEXT_LIMIT, GIF_VALUES
 from pawprint.sinks.files import append_batch, write_snapshot, write_table
 from pawprint.sinks.workspace import Workspace
 from pawprint.sources.pages import explode_items, normalize_topic, page_rejects, parse_pages
@@ -87,6 +87,12 @@ def explode(pages: DataFrame, items: str = "items", columns=PAGE_COLUMNS) -> Dat
     return explode_items(pages, list(columns), items)
 
 
+def _item_pages(spark: SparkSession, source_dir: str, active_only: bool) -> DataFrame:
+    """All search pages with their items; unusable ones have none, so exploding drops them without a filter."""
+    pages = parse_pages(read_table(spark, source_dir, "gif_search_pages"))
+    return with_topic_settings(pages, topic_settings(spark, source_dir), active_only)
+
+
 def _search(spark: SparkSession, source_dir: str, active_only: bool) -> DataFrame:
     pages = read_table(spark, source_dir, "gif_search_pages")
     return parsed_search_pages(spark, pages, topic_settings(spark, source_dir), active_only)
@@ -94,12 +100,12 @@ def _search(spark: SparkSession, source_dir: str, active_only: bool) -> DataFram
 
 def gif_search_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per item of every usable search page, with page identity, topic and species."""
-    return explode(_search(spark, source_dir, active_only=False)).select(*ITEM_COLUMNS)
+    return explode(_item_pages(spark, source_dir, active_only=False)).select(*ITEM_COLUMNS)
 
 
 def filter_gif_search(spark: SparkSession, source_dir: str) -> DataFrame:
     """Items of pages requested with an active topic's rating and language."""
-    return explode(_search(spark, source_dir, active_only=True)).select(*ITEM_COLUMNS)
+    return explode(_item_pages(spark, source_dir, active_only=True)).select(*ITEM_COLUMNS)
 
 
 def drop_all_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -188,7 +194,7 @@ def gif_item_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     return rejected
 
 
-def merge_items(target: DataFrame, staged: DataFrame, version: bool = False, source_is_small: bool | None = None) -> DataFrame:
+def merge_items(target: DataFrame, staged: DataFrame, version: bool = False) -> DataFrame:
     """Merge staged items into a keyed GIF table: each key takes its latest item's values.
 
     With ``version`` the target carries ``_version`` (the order of the item it holds) and
@@ -196,11 +202,9 @@ def merge_items(target: DataFrame, staged: DataFrame, version: bool = False, sou
     a one-shot load.
     """
     latest = latest_per_key(staged, GIF_KEY, ITEM_ORDER, GIF_VALUES, keep_order=version)
-    if source_is_small is None:
-        source_is_small = row_count_at_most(staged, DEFAULT_BROADCAST_ROWS)
     if version:
-        return upsert(target, latest, GIF_KEY, GIF_COLUMNS, version="_version", source_is_small=source_is_small)
-    return upsert(target, latest.select(*GIF_COLUMNS), GIF_KEY, GIF_COLUMNS, source_is_small=source_is_small)
+        return upsert(target, latest, GIF_KEY, GIF_COLUMNS, version="_version")
+    return upsert(target, latest.select(*GIF_COLUMNS), GIF_KEY, GIF_COLUMNS)
 
 
 def next_batch_id(stage: DataFrame) -> int:
@@ -242,10 +246,9 @@ def ingest_search_pages(spark: SparkSession, ws: Workspace, pages: DataFrame, to
     finally:
         parsed.unpersist()
     before = current.select(*GIF_COLUMNS)
-    small = row_count_at_most(staged, DEFAULT_BROADCAST_ROWS)
-    snapshot = write_snapshot(merge_items(before, staged, source_is_small=small), ws, "gif_current", batch)
-    audit = merge_audit("gif_current", before, staged, tuple(STAGED_COLUMNS), "gif_id", GIF_KEY, snapshot, source_is_small=small)
-    write_table(audit, ws, "audit", f"batch_id={batch}")
+    snapshot = write_snapshot(merge_items(before, staged), ws, "gif_current", batch)
+    audit = merge_audit("gif_current", before, staged, GIF_STAGE_COLUMNS, "gif_id", GIF_KEY)
+    write_table(audit, ws, "audit", "gif_current", f"batch_id={batch}")
     return snapshot
 
 

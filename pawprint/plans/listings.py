@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pawprint.functions.times import parse_listing_time
 from pawprint.operators.conform import int_text, outside_int, reasons, too_long
 from pawprint.operators.dedup import latest_per_key
-from pawprint.operators.merge import DEFAULT_BROADCAST_ROWS, upsert
+from pawprint.operators.merge import upsert
 from pawprint.operators.ordering import first_rows_per_group
 from pawprint.operators.report import in_window
 from pawprint.plans.staging import merge_audit
@@ -24,7 +24,7 @@ from pawprint.sinks.files import append_batch, write_snapshot, write_table
 from pawprint.sinks.workspace import Workspace
 from pawprint.sources.listings import FEED_PLACE, flatten_listings
 from pawprint.sources.listings import parse_listing_times as _parse_times
-from pawprint.sources.tables import read_table, row_count_at_most
+from pawprint.sources.tables import read_table
 
 # The listing search as the pull issues it: requested types, status, radius and dates.
 SEARCH_TYPES = ("cat", "dog")
@@ -123,7 +123,8 @@ def listing_arrival_lag(spark: SparkSession, source_dir: str, accuracy: int = 10
     keep reopening days.
     """
     times = _records(spark, source_dir).select("species", "fetched_at", parse_listing_time("published_at").alias("t"))
-    lag = ((F.unix_micros(F.col("fetched_at").cast("timestamp")) - F.unix_micros(F.col("t").cast("timestamp"))) / 3.6e9).alias("lag_hours")
+    # The difference of two wall-clock times, whatever the session's time zone.
+    lag = (F.expr("CAST(CAST(fetched_at - t AS INTERVAL SECOND) AS DECIMAL(18, 6))").cast("double") / 3600).alias("lag_hours")
     lags = times.where(F.col("t").isNotNull()).select("species", lag)
     return lags.groupBy("species").agg(
         F.count(F.lit(1)).alias("records"),
@@ -147,7 +148,7 @@ def shelter_daily_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def merge_records(target: DataFrame, valid: DataFrame, version: bool = False, source_is_small: bool | None = None) -> DataFrame:
+def merge_records(target: DataFrame, valid: DataFrame, version: bool = False) -> DataFrame:
     """Merge valid records into a keyed listing table; each key takes its latest record.
 
     The latest record is the greatest by feed order (fetched_at, search_id, page_no,
@@ -161,11 +162,9 @@ def merge_records(target: DataFrame, valid: DataFrame, version: bool = False, so
     )
     order = (*FEED_ORDER, *LISTING_VALUES)
     latest = latest_per_key(rows, LISTING_KEY, order, LISTING_VALUES, keep_order=version)
-    if source_is_small is None:
-        source_is_small = row_count_at_most(valid, DEFAULT_BROADCAST_ROWS)
     if version:
-        return upsert(target, latest, LISTING_KEY, LISTING_COLUMNS, version="_version", source_is_small=source_is_small)
-    return upsert(target, latest.select(*LISTING_COLUMNS), LISTING_KEY, LISTING_COLUMNS, source_is_small=source_is_small)
+        return upsert(target, latest, LISTING_KEY, LISTING_COLUMNS, version="_version")
+    return upsert(target, latest.select(*LISTING_COLUMNS), LISTING_KEY, LISTING_COLUMNS)
 
 
 def next_batch_id(stage: DataFrame) -> int:
@@ -182,10 +181,9 @@ def ingest_records(spark: SparkSession, ws: Workspace, records: DataFrame, curre
     finally:
         annotated.unpersist()
     before = current.select(*LISTING_COLUMNS)
-    small = row_count_at_most(staged, DEFAULT_BROADCAST_ROWS)
-    snapshot = write_snapshot(merge_records(before, staged, source_is_small=small), ws, "listing_current", batch)
-    audit = merge_audit("listing_current", before, staged, tuple(CONFORMED), "id", LISTING_KEY, snapshot, source_is_small=small)
-    write_table(audit, ws, "audit", f"batch_id={batch}")
+    snapshot = write_snapshot(merge_records(before, staged), ws, "listing_current", batch)
+    audit = merge_audit("listing_current", before, staged, LISTING_COLUMNS, "id", LISTING_KEY)
+    write_table(audit, ws, "audit", "listing_current", f"batch_id={batch}")
     return snapshot
 
 

@@ -92,7 +92,7 @@ def order_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """``daily_stats_long`` in report order with an explicit 1-based ``position``."""
     stats = daily_stats_long(spark, source_dir)
     order = [F.col(c).asc_nulls_last() for c in ("trending_post_date", "species", "search_type")]
-    return ordering.with_position(stats, order)
+    return ordering.with_position(stats, "trending_post_date", order)
 
 
 def daily_volume(spark: SparkSession, source_dir: str) -> DataFrame:

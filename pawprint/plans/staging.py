@@ -8,6 +8,7 @@ row), upserts it into the keyed table and writes the result as a new snapshot.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +16,11 @@ from pyspark.sql import functions as F
 
 from pawprint.functions.text import slug_any, slug_exclude
 from pawprint.operators.dedup import distinct_rows, key_violations, latest_per_key, require_unique_keys
-from pawprint.operators.merge import DEFAULT_BROADCAST_ROWS, classify_changes, upsert
+from pawprint.operators.merge import classify_changes, upsert
 from pawprint.schemas import GIF_COLUMNS, GIF_KEY, GIF_STAGE_COLUMNS, GIF_VALUES, LISTING_COLUMNS, LISTING_KEY, LISTING_VALUES
 from pawprint.sinks.files import write_snapshot
 from pawprint.sinks.workspace import Workspace
-from pawprint.sources.tables import read_table, row_count_at_most
+from pawprint.sources.tables import read_table
 
 GIF_SLUG_COLUMNS = ("gif_id", "gif_url", "slug", "trending_datetime")
 
@@ -77,16 +78,11 @@ def gif_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def merge_listing_stage(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """``(before, source, merged)`` of merging all listing staging into ``listing_current`` (lazy).
-
-    The staged row count bounds the reduced source, so it decides the broadcast without
-    computing the reduction twice.
-    """
+    """``(before, source, merged)`` of merging all listing staging into ``listing_current`` (lazy)."""
     before = read_table(spark, source_dir, "listing_current", LISTING_COLUMNS)
     stage = _listing_stage(spark, source_dir)
     source = listing_source(stage)
-    small = row_count_at_most(stage, DEFAULT_BROADCAST_ROWS)
-    return before, source, upsert(before, source, LISTING_KEY, LISTING_COLUMNS, source_is_small=small)
+    return before, source, upsert(before, source, LISTING_KEY, LISTING_COLUMNS)
 
 
 def merge_gif_stage(spark: SparkSession, source_dir: str, stage_filter=None) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -96,8 +92,7 @@ def merge_gif_stage(spark: SparkSession, source_dir: str, stage_filter=None) ->
     if stage_filter is not None:
         stage = stage.where(stage_filter)
     source = gif_source(stage)
-    small = row_count_at_most(stage, DEFAULT_BROADCAST_ROWS)
-    return before, source, upsert(before, source, GIF_KEY, GIF_COLUMNS, source_is_small=small)
+    return before, source, upsert(before, source, GIF_KEY, GIF_COLUMNS)
 
 
 def upsert_listings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -142,61 +137,36 @@ def replay_gif_stage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def listing_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each staged key classified as inserted, updated or unchanged by the listing merge."""
-    before, source, merged = merge_listing_stage(spark, source_dir)
-    return classify_changes(before, merged, source, LISTING_KEY, LISTING_COLUMNS)
-
-
-def merge_audit(
-    target_name: str,
-    before: DataFrame,
-    stage: DataFrame,
-    business: tuple[str, ...],
-    id_column: str,
-    keys: tuple[str, ...],
-    merged: DataFrame,
-    source_is_small: bool = False,
-) -> DataFrame:
-    """One audit row for a merge, from single-row aggregates stacked and folded by metric.
-
-    When the source is known to be small its keys are broadcast, so the target is only
-    streamed past them rather than shuffled.
-    """
-    source_keys = stage.where(F.col(id_column).isNotNull()).select(*keys).distinct()
-    probe = (F.broadcast(source_keys) if source_is_small else source_keys).alias("s")
-    target_keys = before.select(*keys).alias("t")
-    cond = reduce(lambda a, b: a & b, [F.col(f"s.{k}").eqNullSafe(F.col(f"t.{k}")) for k in keys])
-    updated = target_keys.join(probe, cond, "left_semi")
-
-    def total(df: DataFrame, metric: str) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("v")).select(F.lit(metric).alias("m"), "v")
-
-    parts = [
-        total(before, "rows_before"),
-        total(stage, "staged_rows"),
-        total(stage.select(*business).distinct(), "distinct_rows"),
-        total(source_keys, "source_keys"),
-        total(updated, "updated_keys"),
-        total(merged, "rows_after"),
-    ]
-    stacked = reduce(DataFrame.unionByName, parts)
-    folded = stacked.groupBy().agg(*[F.sum(F.when(F.col("m") == m, F.col("v"))).cast("long").alias(m) for m in ("rows_before", "staged_rows", "distinct_rows", "source_keys", "updated_keys", "rows_after")])
-    return folded.select(
-        F.lit(target_name).alias("target"),
-        "rows_before",
-        "staged_rows",
-        "distinct_rows",
-        (F.col("source_keys") - F.col("updated_keys")).alias("inserted_keys"),
-        "updated_keys",
-        "rows_after",
+    before, source, _ = merge_listing_stage(spark, source_dir)
+    return classify_changes(before, source, LISTING_KEY, LISTING_COLUMNS)
+
+
+def merge_audit(target_name: str, before: DataFrame, stage: DataFrame, business: Sequence[str], id_column: str, keys: Sequence[str]) -> DataFrame:
+    """One audit row for merging ``stage`` into ``before``: rows staged, distinct by their
+    ``business`` columns, keys inserted and updated, and the table's rows before and after."""
+    staged = stage.groupBy(*business).agg(F.count(F.lit(1)).alias("n")).agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("staged_rows"), F.count(F.lit(1)).alias("distinct_rows")
+    )
+    s = stage.where(F.col(id_column).isNotNull()).select(*keys).distinct().withColumn("_s", F.lit(1)).alias("s")
+    t = before.select(*keys).withColumn("_t", F.lit(1)).alias("t")
+    same = reduce(lambda a, b: a & b, [F.col(f"s.{k}").eqNullSafe(F.col(f"t.{k}")) for k in keys])
+    merged = t.join(s, same, "full_outer").agg(
+        F.count("_t").alias("rows_before"),
+        F.count_if(F.col("_t").isNull()).alias("inserted_keys"),
+        F.count_if(F.col("_t").isNotNull() & F.col("_s").isNotNull()).alias("updated_keys"),
+        F.count(F.lit(1)).alias("rows_after"),
     )
+    # Both sides are one row of totals.
+    totals = staged.withColumn("target", F.lit(target_name)).join(merged.withColumn("target", F.lit(target_name)), "target")
+    return totals.select("target", "rows_before", "staged_rows", "distinct_rows", "inserted_keys", "updated_keys", "rows_after")
 
 
 def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows staged and rows added by each merge; updates add nothing."""
-    l_before, _, l_merged = merge_listing_stage(spark, source_dir)
-    g_before, _, g_merged = merge_gif_stage(spark, source_dir)
-    listing = merge_audit("listing_current", l_before, _listing_stage(spark, source_dir), LISTING_COLUMNS, "id", LISTING_KEY, l_merged)
-    gif = merge_audit("gif_current", g_before, _gif_stage(spark, source_dir), GIF_STAGE_COLUMNS, "gif_id", GIF_KEY, g_merged)
+    listings = read_table(spark, source_dir, "listing_current", LISTING_COLUMNS)
+    gifs = read_table(spark, source_dir, "gif_current", GIF_COLUMNS)
+    listing = merge_audit("listing_current", listings, _listing_stage(spark, source_dir), LISTING_COLUMNS, "id", LISTING_KEY)
+    gif = merge_audit("gif_current", gifs, _gif_stage(spark, source_dir), GIF_STAGE_COLUMNS, "gif_id", GIF_KEY)
     return listing.unionByName(gif)
 
 

@@ -21,9 +21,6 @@ from pawprint.schemas import REPORT_MEASURES
 
 DIALECTS = {"iso": "yyyy-MM-dd", "us": "M/d/yy"}
 
-# A report is one row per day of its window; refuse to export anything far larger.
-MAX_REPORT_ROWS = 100_000
-
 
 def write_report_csv(report: DataFrame, path: str, dialect: str = "iso", measures: Sequence[str] = REPORT_MEASURES) -> None:
     """Replace the report file at ``path``: a header, ``date`` first, rows in date order."""
@@ -40,8 +37,6 @@ def write_report_csv(report: DataFrame, path: str, dialect: str = "iso", measure
         return
     header = ",".join(["date", *measures])
     line = F.concat_ws(",", date_text, *[F.col(m).cast("string") for m in measures])
-    if report.limit(MAX_REPORT_ROWS + 1).count() > MAX_REPORT_ROWS:
-        raise ValueError(f"a report has one row per day; more than {MAX_REPORT_ROWS} rows is not a report")
     text = report.select(F.to_date("date").alias("_d"), line.alias("_line")).agg(
         F.concat_ws("\r\n", F.lit(header), F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("_d", "_line"))), lambda x: x["_line"]), "\r\n")).alias("value")
     )

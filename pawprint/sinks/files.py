@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,23 +22,14 @@ def append_batch(df: DataFrame, ws: Workspace, table: str, batch_id: int) -> Dat
     return ws.spark.read.parquet(path).withColumn("batch_id", F.lit(batch_id).cast("long"))
 
 
-def read_staged(ws: Workspace, table: str, below: int | None = None) -> DataFrame | None:
-    """All staged batches of ``table`` (with ``batch_id``), optionally only those below a batch."""
-    base = ws.path("stage", table)
-    if not ws.exists(base):
-        return None
-    df = ws.spark.read.option("basePath", base).parquet(base)
-    return df.where(F.col("batch_id") < below) if below is not None else df
-
-
 def write_snapshot(df: DataFrame, ws: Workspace, table: str, version: int) -> DataFrame:
     """Write ``df`` as snapshot ``version`` of ``table`` and return it as read back.
 
-    Earlier snapshots are left as they are, so readers of the previous version are
+    Earlier snapshots, and earlier writes of this one, are left as they are, so readers of the previous version are
     unaffected; a snapshot only counts once Spark has committed it.
     """
-    path = ws.snapshot_path(table, version)
-    df.write.mode("overwrite").parquet(path)
+    path = ws.new_snapshot_path(table, version)
+    df.write.parquet(path)
     return ws.spark.read.parquet(path)
 
 
@@ -45,3 +38,14 @@ def write_table(df: DataFrame, ws: Workspace, *parts: str) -> DataFrame:
     path = ws.path(*parts)
     df.write.mode("overwrite").parquet(path)
     return ws.spark.read.parquet(path)
+
+
+def first_batch_id(ws: Workspace, table: str, next_id: Callable[[], int]) -> int:
+    """The id of a stream's first batch, decided when the stream first starts.
+
+    Staging may grow afterwards; a replayed batch must still get the id it had.
+    """
+    path = ws.path("first_batch", table)
+    if not ws.committed(path):
+        ws.spark.range(1).select(F.lit(next_id()).cast("long").alias("batch_id")).write.mode("overwrite").parquet(path)
+    return ws.spark.read.parquet(path).first()["batch_id"]

@@ -6,8 +6,9 @@ never modified in place:
 
 * staged batches: ``stage/<table>/batch_id=<n>/`` (one folder per batch, rewritten whole
   on a replay, so a batch is never staged twice);
-* snapshots: ``snapshots/<table>/v=<n>/``; a snapshot counts once Spark has committed it
-  (its ``_SUCCESS`` marker exists), and older snapshots stay readable;
+* snapshots: ``snapshots/<table>/v=<n>/write=<k>/``; a snapshot counts once Spark has
+  committed it (its ``_SUCCESS`` marker exists). Writing a version again adds a folder, so
+  whoever reads an earlier one is not disturbed, and a crash loses nothing committed;
 * quarantines, audits and reports beside them.
 """
 
@@ -26,7 +27,7 @@ WORKSPACE_SETTING = "pawprint.workspace.dir"
 
 # Version of the workspace layout; part of every workspace path, so state written in an
 # older layout is never resumed by code that expects a newer one.
-LAYOUT = "layout-2"
+LAYOUT = "layout-3"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -42,6 +43,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     local = tempfile.mkdtemp(prefix="pawprint-checkpoints-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")
@@ -84,25 +87,30 @@ class Workspace:
     def committed(self, path: str) -> bool:
         return self.exists(f"{path}/{SUCCESS}")
 
-    def versions(self, table: str, prefix: str = "v") -> list[int]:
-        """Committed version numbers under ``snapshots/<table>``, ascending."""
-        base = self.path("snapshots", table)
+    def _numbered(self, base: str, prefix: str) -> list[int]:
+        """The numbers of the folders ``<prefix>=<n>`` in a folder, ascending."""
         p, fs = self._fs(base)
-        if not fs.exists(p):
-            return []
-        found = []
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(f"{prefix}=") and fs.exists(status.getPath().suffix(f"/{SUCCESS}")):
-                found.append(int(name.split("=", 1)[1]))
-        return sorted(found)
+        names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()] if fs.exists(p) else []
+        return sorted(int(name.split("=", 1)[1]) for name in names if name.startswith(f"{prefix}="))
+
+    def _writes(self, table: str, version: int) -> list[int]:
+        return self._numbered(self.path("snapshots", table, f"v={version}"), "write")
+
+    def _committed_path(self, table: str, version: int) -> str | None:
+        """The newest committed write of a version."""
+        paths = [self.path("snapshots", table, f"v={version}", f"write={k}") for k in self._writes(table, version)]
+        return next((p for p in reversed(paths) if self.committed(p)), None)
+
+    def versions(self, table: str) -> list[int]:
+        """Committed version numbers of ``table``, ascending."""
+        return [v for v in self._numbered(self.path("snapshots", table), "v") if self._committed_path(table, v)]
 
     def latest_version(self, table: str, below: int | None = None) -> int | None:
-        vs = [v for v in self.versions(table) if below is None or v < below]
-        return vs[-1] if vs else None
+        vs = [v for v in self._numbered(self.path("snapshots", table), "v") if below is None or v < below]
+        return next((v for v in reversed(vs) if self._committed_path(table, v)), None)
 
-    def snapshot_path(self, table: str, version: int) -> str:
-        return self.path("snapshots", table, f"v={version}")
+    def new_snapshot_path(self, table: str, version: int) -> str:
+        return self.path("snapshots", table, f"v={version}", f"write={max(self._writes(table, version), default=0) + 1}")
 
     def read_snapshot(self, table: str, version: int) -> DataFrame:
-        return self.spark.read.parquet(self.snapshot_path(table, version))
+        return self.spark.read.parquet(self._committed_path(table, version))

@@ -13,11 +13,23 @@ from pyspark.sql import functions as F
 
 from pawprint.schemas import GIF_BODY
 
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", **_STRICT}
 
 ITEM_FIELDS = ("position", "gif_id", "slug", "gif_url", "trending_raw")
 
 
+def _one_json_value(body: Column) -> Column:
+    """Whether a text is exactly one JSON value.
+
+    The parser stops after the first value and ignores what follows. With a mark behind the
+    text, in one array, anything but a single complete value displaces the mark.
+    """
+    mark = F.sha1(body)
+    values = F.from_json(F.concat(F.lit("["), body, F.lit(',"'), mark, F.lit('"]')), "array<string>", _STRICT)
+    return F.coalesce((F.size(values) == 2) & (F.try_element_at(values, F.lit(2)) == mark), F.lit(False))
+
+
 def _page_reason(http_status: Column, body: Column, parsed: Column) -> Column:
     """Why a page yields no items, or null when it is usable.
 
@@ -30,6 +42,7 @@ def _page_reason(http_status: Column, body: Column, parsed: Column) -> Column:
     return (
         F.when(F.coalesce(http_status, F.lit(-1)) != 200, F.lit("http_status"))
         .when(body.isNull(), F.lit("no_body"))
+        .when(~_one_json_value(body), F.lit("bad_json"))
         .when(clean, F.lit(None).cast("string"))
         .when(variant.isNull(), F.lit("bad_json"))
         .when(~data_is_array, F.lit("no_data"))

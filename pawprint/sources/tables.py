@@ -36,12 +36,15 @@ def read_table(spark: SparkSession, folder: str, name: str, columns: Sequence[st
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a stored table as a stream of the files that land under ``folder``.
+    """Read a stored table as a stream: every part file of a table kept as a folder, or its single file.
 
     Landed tables use their declared schema; others take the dataset's schema as it is
     now, fixed for the stream.
     """
     schema = _declared(name) or spark.read.parquet(table_path(folder, name)).schema
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return stream_folder(spark, table_path(folder, name), schema, max_files_per_trigger)
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from pawprint.plans import gifs as G
 from pawprint.plans import listings as L
 from pawprint.schemas import GIF_COLUMNS, GIF_KEY, LISTING_COLUMNS
-from pawprint.sinks.files import append_batch, write_snapshot, write_table
+from pawprint.sinks.files import append_batch, first_batch_id, write_snapshot, write_table
 from pawprint.sinks.workspace import Workspace
 from pawprint.sources.pages import page_rejects, parse_pages
 from pawprint.sources.tables import read_table, spread, stream_table
@@ -73,7 +73,7 @@ class GifStream:
         self.spark, self.ws, self.source_dir = spark, ws, source_dir
         self.topics = G.topic_settings(spark, source_dir)
         self.initial = read_table(spark, source_dir, "gif_current", GIF_COLUMNS)
-        self.first_batch = G.next_batch_id(read_table(spark, source_dir, "gif_stage", ["batch_id"]))
+        self.first_batch = first_batch_id(ws, "gif_stage", lambda: G.next_batch_id(read_table(spark, source_dir, "gif_stage", ["batch_id"])))
 
     def handle(self, pages: DataFrame, epoch: int) -> None:
         batch = self.first_batch + epoch
@@ -116,7 +116,7 @@ class ListingStream:
     def __init__(self, spark: SparkSession, ws: Workspace, source_dir: str):
         self.spark, self.ws = spark, ws
         self.initial = read_table(spark, source_dir, "listing_current", LISTING_COLUMNS)
-        self.first_batch = L.next_batch_id(read_table(spark, source_dir, "listing_stage", ["batch_id"]))
+        self.first_batch = first_batch_id(ws, "listing_stage", lambda: L.next_batch_id(read_table(spark, source_dir, "listing_stage", ["batch_id"])))
 
     def handle(self, records: DataFrame, epoch: int) -> None:
         batch = self.first_batch + epoch

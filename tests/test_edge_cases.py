@@ -155,11 +155,10 @@ def test_upsert_inserts_updates_with_nulls_and_keeps_the_rest(spark):
     t0 = ts("2021-04-01 09:00:00")
     target = _listing_table(spark, [(1, "Cat", "Adult", "Female", 11, "Oslo", t0), (2, "Dog", "Young", "Male", 12, "Bergen", t0)])
     source = _listing_table(spark, [(1, "Cat", "Senior", "Female", 11, None, t0), (3, "Dog", "Baby", "Male", 13, "Molde", t0)])
-    for small in (True, False):
-        got = {(r.species, r.id): r for r in upsert(target, source, LISTING_KEY, LISTING_COLUMNS, source_is_small=small).collect()}
-        assert set(got) == {("Cat", 1), ("Dog", 2), ("Dog", 3)}
-        assert got[("Cat", 1)].city is None and got[("Cat", 1)].age == "Senior"
-        assert got[("Dog", 2)].city == "Bergen"
+    got = {(r.species, r.id): r for r in upsert(target, source, LISTING_KEY, LISTING_COLUMNS).collect()}
+    assert set(got) == {("Cat", 1), ("Dog", 2), ("Dog", 3)}
+    assert got[("Cat", 1)].city is None and got[("Cat", 1)].age == "Senior"
+    assert got[("Dog", 2)].city == "Bergen"
 
 
 def test_upsert_is_idempotent_and_keys_stay_unique(spark):
@@ -324,10 +323,12 @@ def test_golden_report(spark):
 
 
 def test_positions_are_consecutive_across_ranges(spark):
-    df = spark.range(0, 1000, 1, 7).select((F.col("id") * 7919 % 1000).alias("v"))
-    out = with_position(df, [F.col("v")], partitions=5).collect()
-    assert sorted(r.position for r in out) == list(range(1, 1001))
-    assert all(r.position == r.v + 1 for r in out)
+    n = 400_000
+    v = F.col("id") * 7919 % n
+    df = spark.range(0, n, 1, 7).select((v / 1000).cast("long").alias("day"), v.alias("v"), F.sha1(F.col("id").cast("string")).alias("other"))
+    out = with_position(df, "day", [F.col("day"), F.col("v")])
+    assert out.count() == n
+    assert out.where(F.col("position") != F.col("v") + 1).count() == 0
 
 
 def test_first_rows_per_group_matches_brute_force(spark):

@@ -49,8 +49,8 @@ def test_latest_per_key_matches_brute_force(spark, rows):
 
 
 @RUNS
-@given(target=KEYED, source=KEYED, small=st.booleans())
-def test_upsert_matches_brute_force(spark, target, source, small):
+@given(target=KEYED, source=KEYED)
+def test_upsert_matches_brute_force(spark, target, source):
     def one_per_key(rows):
         seen = {}
         for r in rows:
@@ -59,7 +59,7 @@ def test_upsert_matches_brute_force(spark, target, source, small):
 
     t, s = one_per_key(target), one_per_key(source)
     schema = "species string, id long, batch_id long, city string"
-    got = upsert(spark.createDataFrame(t, schema), spark.createDataFrame(s, schema), ["species", "id"], ["species", "id", "batch_id", "city"], source_is_small=small)
+    got = upsert(spark.createDataFrame(t, schema), spark.createDataFrame(s, schema), ["species", "id"], ["species", "id", "batch_id", "city"])
     merged = {(r[0], r[1]): r for r in t}
     merged.update({(r[0], r[1]): r for r in s})
     assert normalize(got.collect()) == normalize(merged.values())
