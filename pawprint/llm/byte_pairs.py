@@ -28,8 +28,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # A pre-token always starts at a space that something other than white space follows.
 _CUT = re.compile(r" (?=\S)")
 
-# Pre-tokens whose ids are remembered per worker.
-PRE_TOKENS = 250_000
+# Pre-tokens and chunks between spaces whose ids are remembered per worker.
+PRE_TOKENS, CHUNKS = 500_000, 800_000
 
 # Ranks in a group of the bitmap: 2 ** LEAF_BITS.
 LEAF_BITS = 8
@@ -46,7 +46,7 @@ class BytePairCodec:
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._merged = lru_cache(maxsize=PRE_TOKENS)(lambda piece: self.merge(piece.encode()))
-        self._memory = ChunkMemory(lambda chunks: [self._coded(f" {c}") for c in chunks])
+        self._memory = ChunkMemory(lambda chunks: [self._coded(f" {c}") for c in chunks], CHUNKS)
 
     def merge(self, piece: bytes) -> list[int]:
         """Ids of one pre-token."""
