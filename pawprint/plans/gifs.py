@@ -17,7 +17,7 @@ from pawprint.functions.times import parse_gif_time
 from pawprint.operators.conform import reasons, too_long
 from pawprint.operators.dedup import drop_all_duplicates as drop_repeated, latest_per_key
 from pawprint.operators.merge import upsert
-from pawprint.operators.quota import page_quota as take_pages
+from pawprint.operators.quota import page_quota as take_pages, prior_totals
 from pawprint.plans.staging import merge_audit
 from pawprint.schemas import GIF_COLUMNS, GIF_KEY, GIF_STAGE_COLUMNS, GIF_TEXT_LIMIT, GIF_VALUES
 from pawprint.sinks.files import append_batch, write_snapshot, write_table
@@ -29,7 +29,7 @@ ZERO_DATE = "0000-00-00 00:00:00"
 PAGE_COLUMNS = ["page_id", "run_id", "topic", "species", "rating", "lang", "page_no", "request_offset", "fetched_at"]
 ITEM_COLUMNS = PAGE_COLUMNS + ["position", "gif_id", "slug", "gif_url", "trending_raw"]
 STAGED_COLUMNS = ["page_id", "position", "run_id", "topic", "species", "fetched_at", "gif_id", "slug", "gif_url", "trending_datetime"]
-ITEM_ORDER = ("fetched_at", "page_id", "position")
+ITEM_ORDER = ("fetched_at", "page_id", "batch_id", "position")
 
 # Configuration tables larger than this are joined without broadcasting.
 CONFIG_BROADCAST_ROWS = 10_000
@@ -120,7 +120,7 @@ def drop_zero_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     return items.withColumn("trending_datetime", parse_gif_time("trending_raw")).where(F.col("trending_datetime").isNotNull())
 
 
-def quota_pages(pages: DataFrame, carried: Column | None = None) -> DataFrame:
+def quota_pages(pages: DataFrame) -> DataFrame:
     """Pages of each (run, topic) taken in page order while earlier pages staged fewer
     rows than the topic's quota, below its offset cap; adds ``staged_rows``, ``prior_rows``."""
     counted = clean_items(pages).withColumn("staged_rows", F.size("clean").cast("long"))
@@ -132,7 +132,6 @@ def quota_pages(pages: DataFrame, carried: Column | None = None) -> DataFrame:
         quota="quota",
         offset="request_offset",
         offset_cap="offset_cap",
-        carried=carried,
         bucket=F.floor(F.col("page_no") / QUOTA_BUCKET_PAGES),
     )
 
@@ -280,6 +279,36 @@ def request_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def run_request_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Search requests that each collection run still has to make for the active topics.
+
+    Those are pages that failed or are missing, and the page after the last one, as long as
+    the rows of the good pages before them stay below the topic's quota.
+    """
+    group = ["run_id", "topic"]
+    pages = read_table(spark, source_dir, "gif_search_pages").withColumn("topic", normalize_topic("topic"))
+    landed = pages.groupBy(*group, "page_no").agg(F.count("*").alias("attempts"))
+    good = clean_items(_search(spark, source_dir, active_only=True)).groupBy(*group, "page_no").agg(F.sum(F.size("clean")).alias("staged_rows"))
+    # Every run has to ask for every active topic: runs times a small configuration table.
+    asked = pages.select("run_id").distinct().crossJoin(topic_settings(spark, source_dir).where("active"))
+    last = asked.join(landed.groupBy(*group).agg(F.max("page_no").alias("last")), group, "left")
+    below_cap = F.when(F.col("page_size") > 0, F.ceil(F.col("offset_cap") / F.nullif("page_size", F.lit(0))))
+    end = F.greatest(F.lit(0), F.least(F.coalesce(F.col("last") + 1, F.lit(0)), below_cap))
+    settings = F.struct("page_size", "rating", "lang", "quota", "offset_cap").alias("settings")
+    candidates = last.select(*group, settings, F.explode(F.sequence(F.lit(0).cast("long"), end.cast("long"))).alias("page_no"))
+    known = candidates.unionByName(landed, True).unionByName(good.withColumn("good", F.lit(True)), True)
+    by_page = known.groupBy(*group, "page_no").agg(
+        F.max("settings").alias("settings"), F.max("good").alias("good"),
+        F.coalesce(F.sum("attempts"), F.lit(0)).alias("attempts"), F.coalesce(F.sum("staged_rows"), F.lit(0)).alias("staged_rows"),
+    )
+    bucket = F.floor(F.col("page_no") / QUOTA_BUCKET_PAGES)
+    placed = prior_totals(by_page, group, ["page_no"], "staged_rows", bucket, "rows_before").select(
+        *group, "page_no", (F.col("page_no") * F.col("settings.page_size")).alias("request_offset"), "settings.*", "attempts", "rows_before", "good"
+    )
+    open_ = F.col("good").isNull() & (F.col("rows_before") < F.col("quota")) & (F.col("request_offset") < F.col("offset_cap"))
+    return placed.where(open_).select(*group, "page_no", "request_offset", "page_size", "rating", "lang", "attempts", "rows_before")
+
+
 def trending_items(pages: DataFrame) -> DataFrame:
     """Clean items of the topic-less trending feed, one row per species the slug marks."""
     usable = parse_pages(pages).where(F.col("reason").isNull())
@@ -404,6 +433,21 @@ FROM ({_CLEAN_ACTIVE_ITEMS_SQL}) i
 WHERE page_id IN (SELECT page_id FROM ({PAGE_QUOTA_SQL}) q)
   AND (gif_id IS NULL OR gif_id = '' OR length(gif_id) > 255 OR length(slug) > 255 OR length(gif_url) > 255)
 """
+RUN_REQUEST_BACKLOG_SQL = f"""
+WITH c AS (SELECT page_id, count(*) AS n FROM ({_CLEAN_ACTIVE_ITEMS_SQL}) i GROUP BY page_id),
+good AS (SELECT p.run_id, p.topic, p.page_no, coalesce(c.n, 0) AS n FROM ({_ACTIVE_PAGES_SQL}) p LEFT JOIN c USING (page_id)),
+landed AS (SELECT run_id, lower(trim(topic)) AS topic, page_no FROM gif_search_pages),
+ends AS (SELECT r.run_id, g.*, coalesce((SELECT max(page_no) FROM landed l WHERE l.run_id = r.run_id AND l.topic = g.topic), -1) + 1 AS stop
+  FROM (SELECT DISTINCT run_id FROM landed) r, gif_topics g WHERE g.active),
+asked AS (SELECT *, unnest(generate_series(0, stop)) AS page_no FROM ends),
+counted AS (SELECT a.run_id, a.topic, a.page_no, a.page_no * a.page_size AS request_offset, a.page_size, a.rating, a.lang,
+    (SELECT count(*) FROM landed l WHERE l.run_id = a.run_id AND l.topic = a.topic AND l.page_no = a.page_no) AS attempts,
+    coalesce((SELECT sum(n) FROM good b WHERE b.run_id = a.run_id AND b.topic = a.topic AND b.page_no < a.page_no), 0) AS rows_before,
+    a.quota, a.offset_cap FROM asked a)
+SELECT * EXCLUDE (quota, offset_cap) FROM counted d
+WHERE rows_before < quota AND request_offset < offset_cap
+  AND NOT EXISTS (SELECT 1 FROM good b WHERE b.run_id = d.run_id AND b.topic = d.topic AND b.page_no = d.page_no)
+"""
 REQUEST_MANIFEST_SQL = """
 SELECT topic, species, rating, lang, page_size, n AS page_no, n * page_size AS request_offset
 FROM gif_topics, generate_series(0, 100000) s(n)

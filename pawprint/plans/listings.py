@@ -148,23 +148,27 @@ def shelter_daily_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def merge_records(target: DataFrame, valid: DataFrame, version: bool = False) -> DataFrame:
-    """Merge valid records into a keyed listing table; each key takes its latest record.
+def latest_records(valid: DataFrame, keep_order: bool = False) -> DataFrame:
+    """The latest of the valid records of each key, typed as the keyed table.
 
-    The latest record is the greatest by feed order (fetched_at, search_id, page_no,
-    position), then by its values; exact repeats cannot change a maximum, so they need
-    no separate removal. With ``version`` the target keeps ``_version`` and an
-    older record never overrides a newer one already merged.
+    That is the greatest by feed order (fetched_at, search_id, page_no, position), then by
+    its values; exact repeats cannot change a maximum, so they need no separate removal.
     """
     rows = valid.select(
         F.col("id").cast("long").alias("id"), "species", "age", "gender",
         F.col("animal_id").cast("long").alias("animal_id"), "city", "date_published", *FEED_PLACE,
     )
-    order = (*FEED_ORDER, *LISTING_VALUES)
-    latest = latest_per_key(rows, LISTING_KEY, order, LISTING_VALUES, keep_order=version)
-    if version:
-        return upsert(target, latest, LISTING_KEY, LISTING_COLUMNS, version="_version")
-    return upsert(target, latest.select(*LISTING_COLUMNS), LISTING_KEY, LISTING_COLUMNS)
+    latest = latest_per_key(rows, LISTING_KEY, (*FEED_ORDER, *LISTING_VALUES), LISTING_VALUES, keep_order=keep_order)
+    return latest if keep_order else latest.select(*LISTING_COLUMNS)
+
+
+def merge_records(target: DataFrame, valid: DataFrame, version: bool = False) -> DataFrame:
+    """Merge valid records into a keyed listing table; each key takes its latest record.
+
+    With ``version`` the target keeps ``_version`` and an
+    older record never overrides a newer one already merged.
+    """
+    return upsert(target, latest_records(valid, version), LISTING_KEY, LISTING_COLUMNS, version="_version" if version else None)
 
 
 def next_batch_id(stage: DataFrame) -> int:

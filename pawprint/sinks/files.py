@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pawprint.sinks.workspace import Workspace
 
@@ -33,6 +34,16 @@ def write_snapshot(df: DataFrame, ws: Workspace, table: str, version: int) -> Da
     return ws.spark.read.parquet(path)
 
 
+def current_table(
+    ws: Workspace, table: str, initial: DataFrame, columns: Sequence[str], version_type: T.StructType, below: int | None = None
+) -> DataFrame:
+    """The latest committed snapshot below ``below``, else the initial table with no versions."""
+    v = ws.latest_version(table, below)
+    if v is None:
+        return initial.select(*columns, F.lit(None).cast(version_type).alias("_version"))
+    return ws.read_snapshot(table, v)
+
+
 def write_table(df: DataFrame, ws: Workspace, *parts: str) -> DataFrame:
     """Replace a derived table (quarantine, audit) under the workspace and return it read back."""
     path = ws.path(*parts)

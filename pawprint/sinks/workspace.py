@@ -27,7 +27,7 @@ WORKSPACE_SETTING = "pawprint.workspace.dir"
 
 # Version of the workspace layout; part of every workspace path, so state written in an
 # older layout is never resumed by code that expects a newer one.
-LAYOUT = "layout-3"
+LAYOUT = "layout-4"
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -18,6 +18,7 @@ def _declared(name: str):
     return {
         "listing_records": schemas.LISTING_RECORD,
         "gif_search_pages": schemas.GIF_PAGE,
+        "gif_late_pages": schemas.GIF_PAGE,
         "trending_feed_pages": schemas.TRENDING_PAGE,
         "gif_topics": schemas.GIF_TOPICS,
     }.get(name)

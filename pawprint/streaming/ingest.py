@@ -3,9 +3,7 @@
 The keyed tables written by these streams carry ``_version``: the feed order of the
 item or record each row holds. A late-arriving but older row therefore never
 overrides a newer one, and the final table does not depend on how the input was cut
-into batches. Page quotas carry the rows that earlier batches counted per run and
-topic, kept as a running-totals snapshot (one row per run and topic) written by
-every batch, so a batch reads one small table however long the stream has run.
+into batches. GIF pages may land in any order too (see ``plans.gif_loads``).
 """
 
 from __future__ import annotations
@@ -19,19 +17,12 @@ from pyspark.sql import types as T
 
 from pawprint.plans import gifs as G
 from pawprint.plans import listings as L
-from pawprint.schemas import GIF_COLUMNS, GIF_KEY, LISTING_COLUMNS
-from pawprint.sinks.files import append_batch, first_batch_id, write_snapshot, write_table
+from pawprint.plans.gif_loads import GifTables
+from pawprint.schemas import GIF_COLUMNS, LISTING_COLUMNS
+from pawprint.sinks.files import append_batch, current_table, first_batch_id, write_snapshot, write_table
 from pawprint.sinks.workspace import Workspace
-from pawprint.sources.pages import page_rejects, parse_pages
-from pawprint.sources.tables import read_table, spread, stream_table
+from pawprint.sources.tables import read_table, stream_table
 
-GIF_VERSION = T.StructType(
-    [
-        T.StructField("fetched_at", T.TimestampNTZType()),
-        T.StructField("page_id", T.LongType()),
-        T.StructField("position", T.IntegerType()),
-    ]
-)
 LISTING_VERSION = T.StructType(
     [
         T.StructField("fetched_at", T.TimestampNTZType()),
@@ -58,56 +49,18 @@ def run_until_exhausted(stream: DataFrame, ws: Workspace, name: str, handle: Cal
     query.awaitTermination()
 
 
-def current_table(ws: Workspace, table: str, initial: DataFrame, columns, version_type: T.StructType, below: int | None = None) -> DataFrame:
-    """The latest committed snapshot below ``below``, else the initial table with no versions."""
-    v = ws.latest_version(table, below)
-    if v is None:
-        return initial.select(*columns, F.lit(None).cast(version_type).alias("_version"))
-    return ws.read_snapshot(table, v)
-
-
 class GifStream:
     """Incremental GIF search ingestion into ``ws``."""
 
     def __init__(self, spark: SparkSession, ws: Workspace, source_dir: str):
-        self.spark, self.ws, self.source_dir = spark, ws, source_dir
-        self.topics = G.topic_settings(spark, source_dir)
-        self.initial = read_table(spark, source_dir, "gif_current", GIF_COLUMNS)
+        self.tables = GifTables(ws, G.topic_settings(spark, source_dir), read_table(spark, source_dir, "gif_current", GIF_COLUMNS))
         self.first_batch = first_batch_id(ws, "gif_stage", lambda: G.next_batch_id(read_table(spark, source_dir, "gif_stage", ["batch_id"])))
 
     def handle(self, pages: DataFrame, epoch: int) -> None:
-        batch = self.first_batch + epoch
-        ws = self.ws
-        parsed = parse_pages(spread(pages)).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            staged = self._stage(parsed, batch)
-        finally:
-            parsed.unpersist()
-        before = current_table(ws, "gif_current", self.initial, GIF_COLUMNS, GIF_VERSION, below=batch)
-        write_snapshot(G.merge_items(before, staged, version=True), ws, "gif_current", batch)
-
-    def _stage(self, parsed: DataFrame, batch: int) -> DataFrame:
-        """Quarantine, page summary and staged items of one batch; returns the staged rows as stored."""
-        ws = self.ws
-        write_table(page_rejects(parsed, "search"), ws, "rejects", "pages", f"batch_id={batch}")
-        usable = G.with_topic_settings(parsed.where(F.col("reason").isNull()).drop("reason"), self.topics, active_only=True)
-        prior = ws.latest_version("gif_quota_totals", below=batch)
-        totals = ws.read_snapshot("gif_quota_totals", prior) if prior is not None else None
-        if totals is not None:
-            usable = usable.join(totals.withColumnRenamed("staged_rows", "_carried"), ["run_id", "topic"], "left")
-        else:
-            usable = usable.withColumn("_carried", F.lit(None).cast("long"))
-        counted = G.clean_items(usable).withColumn("staged_rows", F.size("clean").cast("long"))
-        this_batch = counted.groupBy("run_id", "topic").agg(F.sum("staged_rows").alias("staged_rows"))
-        running = this_batch if totals is None else totals.unionByName(this_batch).groupBy("run_id", "topic").agg(F.sum("staged_rows").alias("staged_rows"))
-        write_snapshot(running, ws, "gif_quota_totals", batch)
-        kept = G.quota_pages(usable, carried=F.col("_carried"))
-        staged, rejected = G.staged_and_rejected(kept)
-        write_table(rejected, ws, "rejects", "items", f"batch_id={batch}")
-        return append_batch(staged, ws, "gif_stage", batch)
+        self.tables.load(pages, self.first_batch + epoch)
 
     def result(self) -> DataFrame:
-        return current_table(self.ws, "gif_current", self.initial, GIF_COLUMNS, GIF_VERSION).select(*GIF_COLUMNS)
+        return self.tables.current().select(*GIF_COLUMNS)
 
 
 class ListingStream:

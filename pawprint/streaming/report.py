@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawprint.plans import reports as P
+from pawprint.plans.gif_loads import GIF_VERSION
 from pawprint.plans.gifs import ZERO_DATE
 from pawprint.sinks.csv import write_report_csv
-from pawprint.sinks.files import write_table
+from pawprint.schemas import GIF_COLUMNS, LISTING_COLUMNS
+from pawprint.sinks.files import current_table, write_table
 from pawprint.sinks.workspace import Workspace
 from pawprint.sources.pages import normalize_topic, parse_pages
 from pawprint.sources.tables import read_table, stream_table
-from pawprint.streaming.ingest import GIF_VERSION, LISTING_VERSION, current_table, ingest_gif_stream, ingest_listing_stream
-from pawprint.schemas import GIF_COLUMNS, LISTING_COLUMNS
+from pawprint.streaming.ingest import LISTING_VERSION, ingest_gif_stream, ingest_listing_stream
 
 
 def streaming_daily_report(spark: SparkSession, source_dir: str) -> DataFrame:

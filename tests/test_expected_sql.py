@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from pawprint.plans import gifs, listings, reports, run, staging
+from pawprint.plans import gif_loads, gifs, listings, reports, run, staging
 from pawprint.streaming import ingest
 from pawprint.streaming import report as sreport
 from tests.conftest import duck, normalize
@@ -61,6 +61,8 @@ CASES = [
     (sreport.streaming_daily_report, sreport.STREAMING_DAILY_REPORT_SQL),
     (sreport.run_audit, sreport.RUN_AUDIT_SQL),
     (run.scheduled_run, run.SCHEDULED_RUN_SQL),
+    (gifs.run_request_backlog, gifs.RUN_REQUEST_BACKLOG_SQL),
+    (gif_loads.second_gif_load, gif_loads.SECOND_GIF_LOAD_SQL),
 ]
 
 
