@@ -14,6 +14,11 @@ from pawprint.llm.inputs import stored, tokenizer_file
 from pawprint.sources.tables import table_path
 
 
+# Near copies share this many percent of their runs of so many words.
+COPY_WORDS = 5
+COPY_PERCENT = 80
+
+
 def keep_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that are in no language: null texts and texts without a letter."""
     found = languages.predict(docs, languages.learn(docs))
@@ -29,7 +34,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of near copies."""
-    classes = shingle_join.similarity_classes(docs)
+    classes = shingle_join.similarity_classes(docs, words=COPY_WORDS, percent=COPY_PERCENT)
     copies = classes.where(F.col("component_id") != F.col("doc_id")).select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 

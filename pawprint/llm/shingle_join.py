@@ -11,6 +11,8 @@ at once; what leaves a task is one link for each row, not its pairs.
 
 from __future__ import annotations
 
+import math
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,8 +27,8 @@ from pawprint.llm.inputs import read_documents, stored, whole_texts
 # Words in a shingle, and the similarity from which documents are linked, in percent.
 WORDS = 3
 LEAST_PERCENT = 90
-# Blocks beyond those needed, so that blocks without any n-gram can be passed over.
-SPARE_BLOCKS = 1
+# Times that a set's columns are dealt into blocks while too many blocks stay empty.
+DEALS = 8
 # Rows of a group that are multiplied at once, and columns in a block of the product.
 ROWS_AT_ONCE = 1_000
 COLUMNS_AT_ONCE = 4_096
@@ -53,9 +55,19 @@ def shingles(text: str, words: int = WORDS) -> np.ndarray:
     return np.unique(out)
 
 
+def _spare_blocks(needed: int, size: int) -> int:
+    """Blocks beyond those needed, so that most sets from ``size`` on leave no more blocks than these empty."""
+    for spare in range(1, needed + 1):
+        blocks = needed + spare
+        empty = blocks * (1 - 1 / blocks) ** size
+        if spare >= empty + 2 * math.sqrt(empty):
+            return spare
+    return 1
+
+
 @lru_cache(maxsize=1_000)
-def _size_class(number: int, percent: int) -> tuple[int, int]:
-    """The least size in a class, and the blocks for comparing it with itself and the class above.
+def _size_class(number: int, percent: int) -> tuple[int, int, int]:
+    """The least size in a class; all blocks and spare ones for comparing it with itself and the class above.
 
     Sets that can be linked lie in the same class or in neighbouring ones.
     """
@@ -63,11 +75,17 @@ def _size_class(number: int, percent: int) -> tuple[int, int]:
     high = low * 100 // percent
     # Sets of sizes a and b differ in at most (a + b)(100 - p) / (100 + p) elements.
     differing = (high + high * 100 // percent) * (100 - percent) // (100 + percent)
-    return low, differing + 1 + SPARE_BLOCKS if differing else 0
+    spare = _spare_blocks(differing + 1, low) if differing else 0
+    return low, differing + 1 + spare if differing else 0, spare
 
 
 def block_keys(own: np.ndarray, percent: int = LEAST_PERCENT) -> np.ndarray:
-    """What a set holds in each block of columns, hashed; linked sets that aren't equal share a key."""
+    """What a set holds in each block of columns, hashed; linked sets that aren't equal share a key.
+
+    Linked sets agree in more blocks than the spare ones. If one of them leaves no more than
+    those empty, they agree in a block that holds something, and empty blocks, which
+    unrelated sets share too, need no key. Otherwise both are dealt into blocks once more.
+    """
     if not len(own):
         return own
     number = 0
@@ -75,15 +93,21 @@ def block_keys(own: np.ndarray, percent: int = LEAST_PERCENT) -> np.ndarray:
         number += 1
     keys = []
     for k in (number, number - 1):
-        blocks = _size_class(k, percent)[1] if k >= 0 else 0
+        _, blocks, spare = _size_class(k, percent) if k >= 0 else (0, 0, 0)
         if not blocks:
             continue
-        block = (own >> np.uint64(20)) % np.uint64(blocks)
-        sums = np.zeros(blocks, np.uint64)
-        np.add.at(sums, block.astype(np.int64), _mixed(own))
-        empty = np.bincount(block.astype(np.int64), minlength=blocks) == 0
-        key = _mixed(sums + _mixed(np.arange(blocks, dtype=np.uint64) + np.uint64(k << 32)))
-        keys.append(key if empty.sum() > SPARE_BLOCKS else key[~empty])
+        values = _mixed(own)
+        for deal in range(DEALS):
+            dealt = _mixed(own ^ np.uint64(deal)) if deal else own
+            block = ((dealt >> np.uint64(20)) % np.uint64(blocks)).astype(np.int64)
+            sums = np.zeros(blocks, np.uint64)
+            np.add.at(sums, block, values)
+            empty = np.bincount(block, minlength=blocks) == 0
+            key = _mixed(sums + _mixed(np.arange(blocks, dtype=np.uint64) + np.uint64((deal << 48) + (k << 32))))
+            settled = empty.sum() <= spare
+            keys.append(key[~empty] if settled or deal < DEALS - 1 else key)
+            if settled:
+                break
     return np.concatenate(keys) if keys else own[:0]
 
 
@@ -112,24 +136,24 @@ def linked_rows(sets: list[np.ndarray], percent: int = LEAST_PERCENT) -> np.ndar
 
 
 def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[bytes]]]:
-    """Members and sets of each unit of rows that arrive together, ordered by ``unit``."""
-    unit, members, sets = None, [], []
+    """Members and packed texts of each unit of rows that arrive together, ordered by ``unit``."""
+    unit, members, texts = None, [], []
     for batch in batches:
-        for now, member, own in zip(batch.column("unit").to_pylist(), batch.column("member").to_pylist(), batch.column("own")):
+        for now, member, packed in zip(batch.column("unit").to_pylist(), batch.column("member").to_pylist(), batch.column("packed")):
             if now != unit and members:
-                yield members, sets
-                members, sets = [], []
+                yield members, texts
+                members, texts = [], []
             unit = now
             members.append(member)
-            sets.append(own.as_py())
+            texts.append(packed.as_py())
     if members:
-        yield members, sets
+        yield members, texts
 
 
-def _multiply(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _multiply(words: int, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     found: tuple[list[int], list[int]] = ([], [])
     for members, packed in _units(batches):
-        sets = [np.frombuffer(s, "<u8") for s in packed]
+        sets = [shingles(zlib.decompress(text).decode(), words) for text in packed]
         if len(sets) == 2:
             overlap = len(np.intersect1d(*sets, assume_unique=True))
             first = [0, 0] if 100 * overlap >= percent * (len(sets[0]) + len(sets[1]) - overlap) else [0, 1]
@@ -187,12 +211,13 @@ def similarity_classes(docs: DataFrame, words: int = WORDS, percent: int = LEAST
     # Blocks that bring the same members together need to be multiplied only once.
     groups = stored(groups.select(F.xxhash64("group", "n").alias("group"), "n", "member").distinct(), "shared-blocks")
 
+    # A text takes less room than its shingles, and goes to every unit that its document is in.
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingles(text.as_py(), words).astype("<u8").tobytes() for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], ["member", "own"])
+            small = [zlib.compress(text.as_py().encode()) for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(small, pa.binary())], ["member", "packed"])
 
-    sets = texts.join(groups.select(F.col("member").alias("doc_id")).distinct(), "doc_id", "left_semi").mapInArrow(packed, "member long, own binary")
+    small = texts.join(groups.select(F.col("member").alias("doc_id")).distinct(), "doc_id", "left_semi").mapInArrow(packed, "member long, packed binary")
     # A large group is cut into slices, and every two slices are multiplied in a task of their own.
     slices = F.ceil(F.col("n") / ROWS_AT_ONCE).cast("int")
     units = (
@@ -200,8 +225,8 @@ def similarity_classes(docs: DataFrame, words: int = WORDS, percent: int = LEAST
         .withColumn("with", F.explode(F.sequence(F.lit(0), slices - 1)))
         .select("member", F.xxhash64("group", F.least("slice", "with"), F.greatest("slice", "with")).alias("unit"))
     )
-    together = units.join(sets, "member").repartition("unit").sortWithinPartitions("unit", "member")
-    links = together.mapInArrow(lambda batches: _multiply(percent, batches), "one long, other long")
+    together = units.join(small, "member").repartition("unit").sortWithinPartitions("unit", "member")
+    links = together.mapInArrow(lambda batches: _multiply(words, percent, batches), "one long, other long")
 
     roots = components(links)
     known = classes.join(roots.withColumnRenamed("node", "member"), "member", "left").where((F.col("n") > 1) | F.col("root").isNotNull())

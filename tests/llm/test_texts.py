@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -91,6 +92,31 @@ def test_large_groups_are_joined_in_slices(spark, monkeypatch):
     assert {r.component_id for r in found.collect()} == {0}
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_only_linked_sets_share_blocks(percent):
+    draw = np.random.default_rng(6)
+    for size in (5, 12, 60, 400, 9_000):
+        sets = [np.unique(draw.integers(0, 2**64, size, np.uint64)) for _ in range(40)]
+        keys = np.concatenate([np.unique(shingle_join.block_keys(s, percent)) for s in sets])
+        assert len(np.unique(keys)) == len(keys)
+        for own in sets:
+            # As many replaced elements as the bound allows.
+            changed = 0
+            while 100 * (size - changed - 1) >= percent * (size + changed + 1):
+                changed += 1
+            copy = np.unique(np.concatenate([draw.permutation(own)[changed:], draw.integers(0, 2**64, changed, np.uint64)]))
+            shared = np.intersect1d(shingle_join.block_keys(own, percent), shingle_join.block_keys(copy, percent))
+            assert len(shared) or not changed
+
+
+def test_near_copies_leave_the_pipeline(spark):
+    draw = random.Random(8)
+    first, second = ([f"w{draw.randrange(10**6)}" for _ in range(n)] for n in (200, 50))
+    texts = [first, first + [f"more{k}" for k in range(30)], second, [*second[:25], "changed", *second[26:]], first[:100] + second]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()} == {0, 2, 4}
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     found = languages.identify_languages(docs).join(docs.select("doc_id", "lang"), "doc_id").where("held_out")
