@@ -24,10 +24,10 @@ from pawprint.llm.word_tokens import word_encoder
 END_ID = 2
 # Ids in a block before it is closed at the end of a document.
 BLOCK_IDS = 1_000_000
-# In each pass: symbols whose pairs are counted, and the least count of a pair worth a rule.
-COUNTED_SYMBOLS = 512
+# The least count of a pair worth a rule.
 LEAST_COUNT = 50
-PASSES = 6
+# Pairs are first counted by this many bits of a hash, which rules most rare ones out.
+HASH_BITS = 18
 
 BLOCK_SCHEMA = (
     "shard int, block int, first long, n_ids long, n_terminals int, doc_ids binary, rules binary, symbols binary"
@@ -37,51 +37,78 @@ BLOCK_SCHEMA = (
 def _rules(pairs: np.ndarray, counts: np.ndarray, width: int) -> np.ndarray:
     """The most frequent pairs such that no symbol is first in one and second in another.
 
-    Such pairs never overlap in a sequence, so all of them are replaced at once.
+    Such pairs never overlap in a sequence, so all of them are replaced at once. A symbol
+    paired with itself is in no other pair.
     """
-    side = np.zeros(width, np.int8)
+    side: dict[int, int] = {}
     chosen = []
     for pair in pairs[np.argsort(-counts, kind="stable")].tolist():
         left, right = divmod(pair, width)
-        if left != right and side[left] != 2 and side[right] != 1:
+        if left == right:
+            if left in side:
+                continue
+            side[left] = 3
+        elif side.get(left, 1) == 1 and side.get(right, 2) == 2:
             side[left], side[right] = 1, 2
-            chosen.append(pair)
+        else:
+            continue
+        chosen.append(pair)
     return np.asarray(chosen, np.int64)
 
 
+def _frequent(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that occur at least ``LEAST_COUNT`` times, ascending, and their counts."""
+    slots = (pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - HASH_BITS)).astype(np.intp)
+    pairs = np.sort(pairs[(np.bincount(slots, minlength=1 << HASH_BITS) >= LEAST_COUNT)[slots]])
+    starts = np.flatnonzero(np.concatenate(([True], pairs[1:] != pairs[:-1]))) if len(pairs) else np.zeros(0, np.intp)
+    counts = np.diff(np.append(starts, len(pairs)))
+    often = counts >= LEAST_COUNT
+    return pairs[starts[often]], counts[often]
+
+
 def compress(ids: np.ndarray, n_terminals: int) -> tuple[np.ndarray, np.ndarray]:
     """Rules (pairs of symbols) and the symbols that ``ids`` shrink to.
 
-    The last terminal marks the end of a document and stays out of every rule.
+    Ends when no pair occurs ``LEAST_COUNT`` times. The last terminal marks the end of a
+    document and stays out of every rule.
     """
-    # Arrays that are counted or used as places have the type that needs no conversion.
-    symbols, rules = ids.astype(np.intp), []
-    n_symbols, most = n_terminals, max(65_536, 2 * n_terminals)
-    for _ in range(PASSES):
-        counts = np.bincount(symbols, minlength=n_symbols)
-        counts[n_terminals - 1] = 0
-        width = min(COUNTED_SYMBOLS, n_symbols)
-        top = np.argpartition(-counts, width - 1)[:width]
-        slot = np.full(n_symbols, width, np.intp)
-        slot[top] = np.arange(width)
-        slot[n_terminals - 1] = width
-        slots = slot[symbols]
-        # Places where two counted symbols meet.
-        at = np.flatnonzero((slots[:-1] < width) & (slots[1:] < width))
-        pairs = slots[at] * width + slots[at + 1]
-        found = np.bincount(pairs, minlength=width**2)
-        frequent = np.flatnonzero(found >= LEAST_COUNT)
-        chosen = _rules(frequent, found[frequent], width)[: most - n_symbols]
-        if not len(chosen):
+    symbols, rules, n_symbols, end = ids.astype(np.int64), [], n_terminals, n_terminals - 1
+    # Places whose pair may be frequent. Pairs only get rarer, so a rare one is not counted again.
+    is_open = np.ones(len(symbols), bool)
+    while len(symbols):
+        is_open[-1] = False
+        at = np.flatnonzero(is_open)
+        left, right = symbols[at], symbols[at + 1]
+        inside = (left != end) & (right != end)
+        is_open[at[~inside]] = False
+        at, left, right = at[inside], left[inside], right[inside]
+        pairs = left * n_symbols + right
+        # In a run of one symbol, every second place would overlap the pair before it.
+        free = np.ones(len(at), bool)
+        same = np.flatnonzero(left == right)
+        if len(same):
+            begins = np.concatenate(([True], np.diff(at[same]) != 1))
+            order = np.arange(len(same))
+            free[same] = (order - np.maximum.accumulate(np.where(begins, order, 0))) % 2 == 0
+        frequent, counts = _frequent(pairs[free])
+        if not len(frequent):
             break
-        rules.append(np.stack([top[chosen // width], top[chosen % width]], 1))
-        replaced = np.zeros(width**2, np.intp)
-        replaced[chosen] = np.arange(n_symbols, n_symbols + len(chosen))
-        n_symbols += len(chosen)
-        new = replaced[pairs]
-        at, new = at[new > 0], new[new > 0]
-        symbols[at] = new
-        symbols = np.delete(symbols, at + 1)
+        chosen = _rules(frequent, counts, n_symbols)
+        rules.append(np.stack([chosen // n_symbols, chosen % n_symbols], 1))
+        new = np.zeros(len(frequent), np.int64)
+        new[np.searchsorted(frequent, chosen)] = np.arange(n_symbols, n_symbols + len(chosen))
+        place = np.searchsorted(frequent, pairs).clip(max=len(frequent) - 1)
+        known = frequent[place] == pairs
+        is_open[at[~known]] = False
+        put = known & free & (new[place] > 0)
+        at, n_symbols = at[put], n_symbols + len(chosen)
+        symbols[at] = new[place[put]]
+        kept = np.ones(len(symbols), bool)
+        kept[at + 1] = False
+        # The new symbols make new pairs with what stands before and after them.
+        is_open[at] = True
+        symbols, is_open = symbols[kept], is_open[kept]
+        is_open[:-1] |= symbols[1:] >= n_symbols - len(chosen)
     return (np.concatenate(rules) if rules else np.zeros((0, 2), np.int64)), symbols
 
 

@@ -71,6 +71,26 @@ def test_any_range_of_a_compressed_block_decodes():
         assert (block.ids(start, stop) == plain[start:stop]).all()
 
 
+def test_no_frequent_pair_is_left_in_a_block():
+    draw = np.random.default_rng(2)
+    terminals = 3_000
+    passage = draw.integers(1_000, 2_000, 300)
+    parts = [np.repeat(np.arange(1_000), 20), np.full(999, 5)]
+    for _ in range(60):
+        parts += [passage, draw.integers(0, 1_000, 50), [2_500, 2_501], [terminals - 1]]
+    ids = np.concatenate(parts).astype(np.uint32)
+    rules, symbols = id_files.compress(ids, terminals)
+    counts, before = defaultdict(int), None
+    for pair in zip(symbols.tolist(), symbols[1:].tolist()):
+        # The pairs in a run of one symbol overlap.
+        before = None if pair == before and pair[0] == pair[1] else pair
+        counts[pair] += before is not None and terminals - 1 not in pair
+    assert max(counts.values()) < id_files.LEAST_COUNT
+    assert [2_500, 2_501] in rules.tolist()
+    block = id_files.IdBlock(terminals, rules.astype("<u4").tobytes(), symbols.astype("<u2").tobytes(), end_id=terminals - 1)
+    assert (block.ids(0, len(ids)) == ids).all()
+
+
 def test_byte_pairs_equal_the_library(docs, texts):
     path = tokenizer_file("byte_bpe_50k.tiktoken")
     codec = byte_pairs._codec(path)
