@@ -43,16 +43,22 @@ UNSEEN_PAIR = 9.0
 BEGINNINGS = (4, 5, 6, 7)
 
 _WORDS = re.compile(r"[^\W\d_]+")
-_STRETCHED = re.compile(r"(.)\1\1")
-# Single characters set apart by white space.
-_APART = re.compile(r"(?<!\S)\S(?:[ \t\n]\S){3,}(?!\S)")
+_DOUBLED = re.compile(r"(.)\1")
+# Digits and signs repeated more often than a letter is in any word.
+_REPEATED_SIGNS = re.compile(r"([\W\d_])\1{2,}")
+# Single characters set apart by white space: a word has three at least, and is looked for in so many.
+_APART = re.compile(r"(?<!\S)\S(?:[ \t\n]\S){2,}(?!\S)")
+LEAST_APART, MOST_APART = 3, 30
 # Units counted in a task before they are handed on.
 HELD_UNITS = 300_000
 
 
-def restore(word: str, costs: dict[str, float]) -> str:
-    """The cheapest reading of a disguised word; ``costs`` has letter pairs, a word starting after a space."""
-    paths = {" ": (0.0, "")}
+def restore(word: str, costs: dict[str, float], least: int) -> set[str]:
+    """The cheapest readings of a disguised word that ends after ``least`` characters or any later one.
+
+    ``costs`` has letter pairs, a word starting after a space.
+    """
+    paths, found = {" ": (0.0, "")}, set()
     for k, char in enumerate(word):
         letters = [(char, 0.0)] if char.isalpha() else [(x, READ_AS) for x in LOOKS_LIKE.get(char, "")]
         if char.isalpha():
@@ -67,24 +73,42 @@ def restore(word: str, costs: dict[str, float]) -> str:
                 total = cost + own + costs.get(last + letter, UNSEEN_PAIR)
                 new[letter] = min(new.get(letter, (math.inf, "")), (total, text + letter))
         paths = new
-    return min(paths.values())[1]
+        if k + 1 >= least:
+            found.add(min(paths.values())[1])
+    return found
 
 
 def meant_words(chunk: str, costs: dict[str, float]) -> set[str]:
-    """The words in a lower-case chunk as written, and the word it may disguise."""
+    """The words in a lower-case chunk as written, and those it may disguise.
+
+    In a chunk of characters set apart, a word starts at the first one and ends at any.
+    """
+    if " " in chunk:
+        joined = chunk.replace(" ", "")
+        plain = {joined[:k] for k in range(LEAST_APART, len(joined) + 1) if joined[:k].isalpha()}
+        return plain | {word for word in restore(joined, costs, LEAST_APART) if len(word) >= LEAST_APART}
     words = set(_WORDS.findall(chunk))
     core = chunk.strip(".,;:?\"'()[]{}<>*#%&-_/\\~^=")
-    if core and (not core.isalpha() or _STRETCHED.search(core)) and any(map(str.isalpha, core)):
-        # Signs after the last letter or digit are punctuation.
-        end = max(k for k, c in enumerate(core) if c.isalnum()) + 1
-        words.add(restore(core[:end], costs))
+    if core and (not core.isalpha() or _DOUBLED.search(core)) and any(map(str.isalpha, core)):
+        core = _REPEATED_SIGNS.sub(r"\1\1", core)
+        # Signs before the first and after the last letter are part of the word or punctuation.
+        letters = [k for k, c in enumerate(core) if c.isalpha()]
+        first = next(k for k, c in enumerate(core) if c.isalnum())
+        for start in {0, first}:
+            words |= restore(core[start:], costs, letters[-1] + 1 - start)
     return words - {""}
 
 
 def chunks_of(text: str) -> list[str]:
-    """Lower-case chunks between white space, with letters set apart joined once more."""
+    """Lower-case chunks between white space, and of letters set apart those from each letter on."""
     text = text.lower()
-    return text.split() + ["".join(found.split()) for found in _APART.findall(text)]
+    chunks = text.split()
+    for found in _APART.findall(text):
+        apart = found.split()
+        if any(map(str.isalpha, apart)):
+            chunks.append("".join(apart))
+            chunks += [" ".join(apart[k : k + MOST_APART]) for k in range(len(apart) - LEAST_APART + 1)]
+    return chunks
 
 
 def units(word: str) -> list[str]:

@@ -142,6 +142,8 @@ def test_disguised_words_are_restored(spark, data_root):
     # Mild insults, spelled as if to pass a filter.
     for written, meant in (("m0r0n", "moron"), ("tr@sh", "trash"), ("cl.o.w.n", "clown"), ("stuuuupid", "stupid")):
         assert meant in toxicity.meant_words(written, costs)
+    for written, meant in (("iddiot", "idiot"), ("stuupid", "stupid"), ("a$$", "ass"), ("a$$!", "ass"), ("m0r0n!!", "moron"), ("a s t u p i d man", "stupid"), ("an a s s i say", "ass")):
+        assert meant in set().union(*(toxicity.meant_words(c, costs) for c in toxicity.chunks_of(written))), written
     assert "idiot" in toxicity.chunks_of("what an i d i o t he is")
 
 
