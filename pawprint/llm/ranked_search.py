@@ -151,7 +151,7 @@ def rank_documents(docs: DataFrame, items: DataFrame, best: int = BEST) -> DataF
     items = items.where(F.col("item_id").isNotNull()).select("item_id", "text")
     kind = items.schema["item_id"].dataType.simpleString()
     texts = whole_texts(docs).select("doc_id", F.col("text").cast("binary").alias("text"))
-    ranked = [spark.createDataFrame([], f"item_id {kind}, doc_id long, score long")]
+    ranked = [spark.createDataFrame([], f"item_id {kind}, rank int, doc_id long, score long")]
     for block in _blocks(items):
         vocabulary = {w: k for k, w in enumerate(sorted({w for _, words in block for w in words}))}
         bags = stored(_bags(texts, vocabulary), "bags")
@@ -162,11 +162,11 @@ def rank_documents(docs: DataFrame, items: DataFrame, best: int = BEST) -> DataF
         numbered = [(np.array([vocabulary[w] for w in own], np.int64), np.array(list(own.values()), np.int64)) for _, own in block]
         classes = _classes(bags, documents, words, best)
         found = classes.mapInArrow(lambda batches, n=numbered, w=weights: _best_of_classes(n, w, best, batches), "item long, doc_id long, score long")
+        place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("score"), "doc_id"))
         names = spark.createDataFrame([(k, item_id) for k, (item_id, _) in enumerate(block)], f"item long, item_id {kind}")
-        ranked.append(found.join(names, "item").select("item_id", "doc_id", "score"))
-    place = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("score"), "doc_id"))
-    everything = reduce(DataFrame.union, ranked).withColumn("rank", place).where(F.col("rank") <= best)
-    return everything.select("item_id", "rank", "doc_id", "score")
+        leading = found.withColumn("rank", place).where(F.col("rank") <= best)
+        ranked.append(leading.join(names, "item").select("item_id", "rank", "doc_id", "score"))
+    return reduce(DataFrame.union, ranked)
 
 
 def benchmark_search(spark: SparkSession, source_dir: str) -> DataFrame:
