@@ -96,8 +96,13 @@ def approx_daily_counts(events: DataFrame, series=REPORT_SERIES, rsd: float = 0.
     per_group = events.where(wanted).groupBy(F.to_date("event_time").alias("day"), "search_type", "species").agg(
         F.approx_count_distinct("event_time", rsd).alias("n")
     )
+    return spread_series(per_group, series)
+
+
+def spread_series(counts: DataFrame, series=REPORT_SERIES) -> DataFrame:
+    """One row per day with a column per series, from counts ``n`` per (day, source, species)."""
     aggs = [F.coalesce(F.sum(F.when(_series_match(src, sp), F.col("n"))), F.lit(0)).cast("long").alias(name) for name, src, sp in series]
-    return per_group.groupBy("day").agg(*aggs)
+    return counts.groupBy("day").agg(*aggs)
 
 
 def fill_date_gaps(spark: SparkSession, counts: DataFrame, start, end, measures: Sequence[str] = REPORT_MEASURES) -> DataFrame:

@@ -19,7 +19,8 @@ from pawprint.operators.quota import prior_totals
 from pawprint.plans import gifs as G
 from pawprint.plans.staging import merge_audit
 from pawprint.schemas import GIF_COLUMNS, GIF_KEY, GIF_STAGE_COLUMNS
-from pawprint.sinks.files import append_batch, current_table, write_snapshot, write_table
+from pawprint.sinks.buckets import BucketedTable
+from pawprint.sinks.files import append_batch, write_snapshot, write_table
 from pawprint.sinks.workspace import Workspace
 from pawprint.sources.pages import page_rejects, parse_pages
 from pawprint.sources.tables import read_table, spread
@@ -39,11 +40,13 @@ class GifTables:
     """Lasting GIF tables in a workspace; ``initial`` is the keyed table before the first load."""
 
     def __init__(self, ws: Workspace, topics: DataFrame, initial: DataFrame):
-        self.ws, self.topics, self.initial = ws, topics, initial
+        self.ws, self.topics = ws, topics
+        self.initial = initial.select(*GIF_COLUMNS, F.lit(None).cast(GIF_VERSION).alias("_version"))
+        self.keyed = BucketedTable(ws, "gif_current", GIF_KEY, self.initial)
 
     def current(self, below: int | None = None) -> DataFrame:
         """The keyed table that the latest load left, or the latest one before batch ``below``."""
-        return current_table(self.ws, "gif_current", self.initial, GIF_COLUMNS, GIF_VERSION, below)
+        return self.keyed.current(below)
 
     def load(self, pages: DataFrame, batch: int) -> DataFrame:
         """Take ``pages`` in as batch ``batch`` and return the new keyed table.
@@ -64,7 +67,7 @@ class GifTables:
             items.unpersist()
         finally:
             parsed.unpersist()
-        return write_snapshot(self._merge(staged, counted, batch), self.ws, "gif_current", batch)
+        return self._merge(staged, counted, batch)
 
     def _count_pages(self, clean: DataFrame, batch: int) -> DataFrame:
         """Every page so far: whether it ``counts`` towards its quota now, and whether it did before this batch."""
@@ -82,25 +85,28 @@ class GifTables:
         return write_snapshot(placed.withColumn("counts", F.coalesce(counts, F.lit(False))).drop("prior_rows"), self.ws, "gif_pages", batch)
 
     def _merge(self, staged: DataFrame, pages: DataFrame, batch: int) -> DataFrame:
-        """The keyed table with the staged items, and without items of pages that no longer count.
+        """Write the keyed table with the staged items, and without items of pages that no longer count.
 
         A key that such a page touched starts again from its initial row and the items that still count.
         """
-        before = self.current(below=batch)
         pushed_out = pages.where(F.col("counted_before") & ~F.col("counts")).select(*PAGE)
         if pushed_out.isEmpty():
-            return G.merge_items(before, staged, version=True)
+            return self.keyed.update(batch, staged, lambda before: G.merge_items(before, staged, version=True))
         stage = self.ws.spark.read.parquet(self.ws.path("stage", "gif_stage")).withColumn("batch_id", F.col("batch_id").cast("long"))
         earlier = stage.where(F.col("batch_id") < batch)
         touched = earlier.join(pushed_out, PAGE, "left_semi").select(*GIF_KEY).distinct()
         still = earlier.join(touched, list(GIF_KEY), "left_semi").join(pages.where("counts").select(*PAGE), PAGE, "left_semi")
-        start = self.initial.select(*GIF_COLUMNS, F.lit(None).cast(GIF_VERSION).alias("_version")).join(touched, list(GIF_KEY), "left_semi")
-        base = before.join(touched, list(GIF_KEY), "left_anti").unionByName(start)
-        return G.merge_items(base, staged.unionByName(still), version=True)
+        start = self.initial.join(touched, list(GIF_KEY), "left_semi")
+
+        def merge(before: DataFrame) -> DataFrame:
+            base = before.join(touched, list(GIF_KEY), "left_anti").unionByName(start)
+            return G.merge_items(base, staged.unionByName(still), version=True)
+
+        return self.keyed.update(batch, staged.select(*GIF_KEY).unionByName(touched), merge)
 
     def audit(self, batch: int) -> DataFrame:
         """Write and return one row on what a load did; ``removed_keys`` had no item left that counts."""
-        before, after = self.current(below=batch), self.ws.read_snapshot("gif_current", batch)
+        before, after = self.current(below=batch), self.keyed.read(batch)
         staged = self.ws.spark.read.parquet(self.ws.path("stage", "gif_stage", f"batch_id={batch}"))
         merged = merge_audit("gif_current", before, staged, GIF_STAGE_COLUMNS, "gif_id", GIF_KEY)
         removed = before.join(after, list(GIF_KEY), "left_anti").agg(F.count("*").alias("removed_keys")).withColumn("target", F.lit("gif_current"))

@@ -9,6 +9,7 @@ never modified in place:
 * snapshots: ``snapshots/<table>/v=<n>/write=<k>/``; a snapshot counts once Spark has
   committed it (its ``_SUCCESS`` marker exists). Writing a version again adds a folder, so
   whoever reads an earlier one is not disturbed, and a crash loses nothing committed;
+* keyed tables in buckets (see ``sinks.buckets``), whose snapshots name the buckets' folders;
 * quarantines, audits and reports beside them.
 """
 
@@ -27,7 +28,7 @@ WORKSPACE_SETTING = "pawprint.workspace.dir"
 
 # Version of the workspace layout; part of every workspace path, so state written in an
 # older layout is never resumed by code that expects a newer one.
-LAYOUT = "layout-4"
+LAYOUT = "layout-5"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -87,14 +88,14 @@ class Workspace:
     def committed(self, path: str) -> bool:
         return self.exists(f"{path}/{SUCCESS}")
 
-    def _numbered(self, base: str, prefix: str) -> list[int]:
+    def numbered(self, base: str, prefix: str) -> list[int]:
         """The numbers of the folders ``<prefix>=<n>`` in a folder, ascending."""
         p, fs = self._fs(base)
         names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()] if fs.exists(p) else []
         return sorted(int(name.split("=", 1)[1]) for name in names if name.startswith(f"{prefix}="))
 
     def _writes(self, table: str, version: int) -> list[int]:
-        return self._numbered(self.path("snapshots", table, f"v={version}"), "write")
+        return self.numbered(self.path("snapshots", table, f"v={version}"), "write")
 
     def _committed_path(self, table: str, version: int) -> str | None:
         """The newest committed write of a version."""
@@ -103,10 +104,10 @@ class Workspace:
 
     def versions(self, table: str) -> list[int]:
         """Committed version numbers of ``table``, ascending."""
-        return [v for v in self._numbered(self.path("snapshots", table), "v") if self._committed_path(table, v)]
+        return [v for v in self.numbered(self.path("snapshots", table), "v") if self._committed_path(table, v)]
 
     def latest_version(self, table: str, below: int | None = None) -> int | None:
-        vs = [v for v in self._numbered(self.path("snapshots", table), "v") if below is None or v < below]
+        vs = [v for v in self.numbered(self.path("snapshots", table), "v") if below is None or v < below]
         return next((v for v in reversed(vs) if self._committed_path(table, v)), None)
 
     def new_snapshot_path(self, table: str, version: int) -> str:

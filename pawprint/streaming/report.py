@@ -2,44 +2,62 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pawprint.operators import report as R
 from pawprint.plans import reports as P
-from pawprint.plans.gif_loads import GIF_VERSION
 from pawprint.plans.gifs import ZERO_DATE
 from pawprint.sinks.csv import write_report_csv
-from pawprint.schemas import GIF_COLUMNS, LISTING_COLUMNS
-from pawprint.sinks.files import current_table, write_table
+from pawprint.schemas import REPORT_SERIES
+from pawprint.sinks.buckets import BucketedTable
+from pawprint.sinks.files import write_table
 from pawprint.sinks.workspace import Workspace
 from pawprint.sources.pages import normalize_topic, parse_pages
-from pawprint.sources.tables import read_table, stream_table
-from pawprint.streaming.ingest import LISTING_VERSION, ingest_gif_stream, ingest_listing_stream
+from pawprint.sources.tables import stream_table
+from pawprint.streaming.day_counts import DayCounts
+from pawprint.streaming.ingest import GifStream, ListingStream, ingest_gif_stream, ingest_listing_stream
+
+
+class LiveReport:
+    """The full-span report from the counts that each batch brings up to date."""
+
+    def __init__(self, spark: SparkSession, listings: BucketedTable, gifs: BucketedTable):
+        self.spark = spark
+        species = sorted({species for _, _, species in REPORT_SERIES})
+        window = (P.FULL_SPAN_START, P.FULL_SPAN_END)
+        self.counts = {
+            "adoption": DayCounts(listings, "date_published", *window, species),
+            "giphy": DayCounts(gifs, "trending_datetime", *window, species),
+        }
+
+    def rows(self) -> DataFrame:
+        parts = [counts.current().withColumn("search_type", F.lit(source)) for source, counts in self.counts.items()]
+        return R.fill_date_gaps(self.spark, R.spread_series(reduce(DataFrame.unionByName, parts)), P.FULL_SPAN_START, P.FULL_SPAN_END)
 
 
 def streaming_daily_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The full-span report, rebuilt and exported after every batch of either stream.
+    """The full-span report, brought up to date and exported after every batch of either stream.
 
-    Late rows are merged when they arrive and counted on their own day at the next
-    rebuild; nothing is dropped for lateness, so no watermark is used.
+    Late rows are merged when they arrive and counted on their own day; nothing is dropped
+    for lateness, so no watermark is used.
     """
     ws = Workspace.for_job(spark, "streaming_daily_report", source_dir)
-    initial_listings = read_table(spark, source_dir, "listing_current", LISTING_COLUMNS)
-    initial_gifs = read_table(spark, source_dir, "gif_current", GIF_COLUMNS)
-
-    def current_report() -> DataFrame:
-        listings = current_table(ws, "listing_current", initial_listings, LISTING_COLUMNS, LISTING_VERSION)
-        gifs = current_table(ws, "gif_current", initial_gifs, GIF_COLUMNS, GIF_VERSION)
-        return P.build_report(spark, listings, gifs, P.FULL_SPAN_START, P.FULL_SPAN_END)
-
+    report = LiveReport(spark, ListingStream(spark, ws, source_dir).keyed, GifStream(spark, ws, source_dir).keyed)
     path = ws.path("reports", "streaming_daily_report")
 
-    def rewrite() -> None:
-        write_report_csv(current_report(), path)
+    def follow(source: str):
+        def after_batch(job, batch: int) -> None:
+            report.counts[source].update(batch)
+            write_report_csv(report.rows(), path)
+
+        return after_batch
 
-    ingest_listing_stream(spark, ws, source_dir, after_batch=rewrite)
-    ingest_gif_stream(spark, ws, source_dir, after_batch=rewrite)
-    return current_report()
+    ingest_listing_stream(spark, ws, source_dir, after_batch=follow("adoption"))
+    ingest_gif_stream(spark, ws, source_dir, after_batch=follow("giphy"))
+    return report.rows()
 
 
 def run_audit_rows(pages: DataFrame) -> DataFrame:
