@@ -34,6 +34,7 @@ GIF_VERSION = T.StructType(
     ]
 )
 PAGE = ["batch_id", "page_id"]
+PAGE_ORDER = ["page_no", "page_id", "batch_id"]
 
 
 class GifTables:
@@ -57,11 +58,11 @@ class GifTables:
         try:
             write_table(page_rejects(parsed, "search"), self.ws, "rejects", "pages", f"batch_id={batch}")
             usable = G.with_topic_settings(parsed.where(F.col("reason").isNull()).drop("reason"), self.topics, active_only=True)
-            clean = G.clean_items(usable)
+            clean = G.counted_pages(usable).withColumn("batch_id", F.lit(batch).cast("long"))
             counted = self._count_pages(clean, batch)
-            own = counted.where((F.col("batch_id") == batch) & F.col("counts")).select("page_id")
-            items = G.checked_items(clean.join(own, "page_id", "left_semi")).persist(StorageLevel.MEMORY_AND_DISK)
-            staged, rejected = G.staged_and_rejected(None, items)
+            kept = G.up_to_quota(clean, counted.where("counts"), PAGE_ORDER)
+            items = G.checked_items(kept).persist(StorageLevel.MEMORY_AND_DISK)
+            staged, rejected = G.staged_and_rejected(items)
             write_table(rejected, self.ws, "rejects", "items", f"batch_id={batch}")
             staged = append_batch(staged, self.ws, "gif_stage", batch)
             items.unpersist()
@@ -73,14 +74,14 @@ class GifTables:
         """Every page so far: whether it ``counts`` towards its quota now, and whether it did before this batch."""
         pages = clean.select(
             "page_id", "run_id", "topic", "page_no", "request_offset", "quota", "offset_cap",
-            F.size("clean").cast("long").alias("staged_rows"), F.lit(batch).cast("long").alias("batch_id"), F.lit(False).alias("counted_before"),
+            "staged_rows", "batch_id", F.lit(False).alias("counted_before"),
         )
         last = self.ws.latest_version("gif_pages", below=batch)
         if last is not None:
             earlier = self.ws.read_snapshot("gif_pages", last)
             pages = pages.unionByName(earlier.drop("counted_before").withColumnRenamed("counts", "counted_before"))
         bucket = F.floor(F.col("page_no") / G.QUOTA_BUCKET_PAGES)
-        placed = prior_totals(pages, ["run_id", "topic"], ["page_no", "page_id", "batch_id"], "staged_rows", bucket)
+        placed = prior_totals(pages, ["run_id", "topic"], PAGE_ORDER, "staged_rows", bucket)
         counts = (F.col("prior_rows") < F.col("quota")) & (F.col("request_offset") < F.col("offset_cap"))
         return write_snapshot(placed.withColumn("counts", F.coalesce(counts, F.lit(False))).drop("prior_rows"), self.ws, "gif_pages", batch)
 
@@ -114,6 +115,27 @@ class GifTables:
         return write_table(audit, self.ws, "audit", "gif_current", f"batch_id={batch}")
 
 
+def load_search_pages(spark: SparkSession, ws: Workspace, source_dir: str) -> DataFrame:
+    """Load the landed search pages into the keyed GIF table, as the batch after those already staged."""
+    tables = GifTables(ws, G.topic_settings(spark, source_dir), read_table(spark, source_dir, "gif_current", GIF_COLUMNS))
+    batch = G.next_batch_id(read_table(spark, source_dir, "gif_stage", ["batch_id"]))
+    merged = tables.load(read_table(spark, source_dir, "gif_search_pages"), batch)
+    tables.audit(batch)
+    return merged.select(*GIF_COLUMNS)
+
+
+def gif_search_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed search pages into the keyed GIF table, with quarantine, staging, snapshot and audit.
+
+    Steps: parse bodies with the declared schema; quarantine unusable pages; keep pages
+    of active topics; clean items per page; take pages by quota; quarantine invalid
+    items; stage the rest under a new batch id; merge the batch into ``gif_current``
+    (latest item per key wins) as a new version. A rerun over the same pages reuses the
+    batch id and rewrites the same batch and version.
+    """
+    return load_search_pages(spark, Workspace.for_job(spark, "gif_search_ingest", source_dir), source_dir)
+
+
 def second_gif_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """The keyed GIF table after a load of the search pages and a second one of pages that landed late.
 

@@ -3,12 +3,12 @@
 A landed page stays one row until its items are final. Parsing, the keep-none
 removal of repeated trending times and the per-page staged-row count all work on the
 page's item array in place, so the only shuffles of the load are the page-level quota
-window (one small row per page) and the keyed reduction before the merge.
+window (one small row per page) and the keyed reduction before the merge. The load
+itself is in ``plans.gif_loads``.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,12 +18,11 @@ from pawprint.operators.conform import reasons, too_long
 from pawprint.operators.dedup import drop_all_duplicates as drop_repeated, latest_per_key
 from pawprint.operators.merge import upsert
 from pawprint.operators.quota import page_quota as take_pages, prior_totals
-from pawprint.plans.staging import merge_audit
-from pawprint.schemas import GIF_COLUMNS, GIF_KEY, GIF_STAGE_COLUMNS, GIF_TEXT_LIMIT, GIF_VALUES
+from pawprint.schemas import GIF_COLUMNS, GIF_KEY, GIF_TEXT_LIMIT, GIF_VALUES
 from pawprint.sinks.files import append_batch, write_snapshot, write_table
 from pawprint.sinks.workspace import Workspace
 from pawprint.sources.pages import explode_items, normalize_topic, page_rejects, parse_pages
-from pawprint.sources.tables import read_table, row_count_at_most, spread
+from pawprint.sources.tables import read_table, row_count_at_most
 
 ZERO_DATE = "0000-00-00 00:00:00"
 PAGE_COLUMNS = ["page_id", "run_id", "topic", "species", "rating", "lang", "page_no", "request_offset", "fetched_at"]
@@ -120,12 +119,12 @@ def drop_zero_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     return items.withColumn("trending_datetime", parse_gif_time("trending_raw")).where(F.col("trending_datetime").isNotNull())
 
 
-def quota_pages(pages: DataFrame) -> DataFrame:
+def quota_pages(counted: DataFrame) -> DataFrame:
     """Pages of each (run, topic) taken in page order while earlier pages staged fewer
-    rows than the topic's quota, below its offset cap; adds ``staged_rows``, ``prior_rows``."""
-    counted = clean_items(pages).withColumn("staged_rows", F.size("clean").cast("long"))
+    rows than the topic's quota, below its offset cap; adds ``prior_rows``. Each page is one
+    small row here; ``up_to_quota`` brings the items back."""
     return take_pages(
-        counted,
+        counted.select("page_id", "run_id", "topic", "page_no", "staged_rows", "quota", "request_offset", "offset_cap"),
         group=["run_id", "topic"],
         order=["page_no", "page_id"],
         rows="staged_rows",
@@ -136,9 +135,25 @@ def quota_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def counted_pages(pages: DataFrame) -> DataFrame:
+    """Pages with their clean items and the number of them, ``staged_rows``."""
+    return clean_items(pages).withColumn("staged_rows", F.size("clean").cast("long"))
+
+
+def up_to_quota(pages: DataFrame, kept: DataFrame, order=("page_no", "page_id")) -> DataFrame:
+    """The pages that ``kept`` names, with all their columns.
+
+    A quota is used up in page order, so the last kept page of each run and topic tells
+    which ones are kept; that is one row for each, instead of one for each page.
+    """
+    last = kept.groupBy("run_id", "topic").agg(F.max(F.struct(*order)).alias("last_page"))
+    within = (F.struct(*order) <= F.col("last_page")) & (F.col("request_offset") < F.col("offset_cap"))
+    return pages.join(last, ["run_id", "topic"]).where(within).drop("last_page")
+
+
 def page_quota(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pages kept by the per-run, per-topic staging quota."""
-    kept = quota_pages(_search(spark, source_dir, active_only=True))
+    kept = quota_pages(counted_pages(_search(spark, source_dir, active_only=True)))
     return kept.select("page_id", "run_id", "topic", "page_no", "staged_rows", "prior_rows")
 
 
@@ -160,18 +175,21 @@ def checked_items(kept_pages: DataFrame) -> DataFrame:
     return explode(kept_pages, "clean", PAGE_COLUMNS).withColumn("reasons", reasons(item_rules()))
 
 
-def staged_and_rejected(kept_pages: DataFrame, items: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def staged_and_rejected(items: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the clean items of kept pages into staged items and item rejects with reasons."""
-    items = checked_items(kept_pages) if items is None else items
     staged = items.where(F.size("reasons") == 0).select(*STAGED_COLUMNS)
     rejected = items.where(F.size("reasons") > 0).select("page_id", "position", "gif_id", "reasons")
     return staged, rejected
 
 
+def _kept_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    pages = counted_pages(_search(spark, source_dir, active_only=True))
+    return checked_items(up_to_quota(pages, quota_pages(pages)))
+
+
 def gif_staged_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """The items the search ingest stages: cleaned, validated and capped per run and topic."""
-    staged, _ = staged_and_rejected(quota_pages(_search(spark, source_dir, active_only=True)))
-    return staged
+    return staged_and_rejected(_kept_items(spark, source_dir))[0]
 
 
 def gif_topic_daily_volume(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -189,8 +207,7 @@ def gif_topic_daily_volume(spark: SparkSession, source_dir: str) -> DataFrame:
 def gif_item_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Items the search load quarantines: on kept pages and clean, but with a missing or
     empty id or text wider than the stored columns; each with every rule it breaks."""
-    _, rejected = staged_and_rejected(quota_pages(_search(spark, source_dir, active_only=True)))
-    return rejected
+    return staged_and_rejected(_kept_items(spark, source_dir))[1]
 
 
 def merge_items(target: DataFrame, staged: DataFrame, version: bool = False) -> DataFrame:
@@ -212,45 +229,6 @@ def next_batch_id(stage: DataFrame) -> int:
     return int(top) + 1 if top is not None else 1
 
 
-def gif_search_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Landed search pages into the keyed GIF table, with quarantine, staging, snapshot and audit.
-
-    Steps: parse bodies with the declared schema; quarantine unusable pages; keep pages
-    of active topics; clean items per page; take pages by quota; quarantine invalid
-    items; stage the rest under a new batch id; merge the batch into ``gif_current``
-    (latest item per key wins) and write the merged table as a new snapshot. A rerun
-    over the same pages reuses the batch id and rewrites the same batch and snapshot.
-    """
-    ws = Workspace.for_job(spark, "gif_search_ingest", source_dir)
-    pages = read_table(spark, source_dir, "gif_search_pages")
-    batch = next_batch_id(read_table(spark, source_dir, "gif_stage", ["batch_id"]))
-    return ingest_search_pages(spark, ws, pages, topic_settings(spark, source_dir), read_table(spark, source_dir, "gif_current"), batch)
-
-
-def ingest_search_pages(spark: SparkSession, ws: Workspace, pages: DataFrame, topics: DataFrame, current: DataFrame, batch: int) -> DataFrame:
-    """One GIF search load of ``pages`` as batch ``batch`` into ``current``; returns the new snapshot.
-
-    The parsed pages feed three outputs (page rejects, item rejects, staged items), so
-    they are kept for the duration of the load instead of being parsed three times.
-    """
-    parsed = parse_pages(spread(pages)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_table(page_rejects(parsed, "search"), ws, "rejects", "pages", f"batch_id={batch}")
-        usable = with_topic_settings(parsed.where(F.col("reason").isNull()).drop("reason"), topics, active_only=True)
-        items = checked_items(quota_pages(usable)).persist(StorageLevel.MEMORY_AND_DISK)
-        staged, rejected = staged_and_rejected(None, items)
-        write_table(rejected, ws, "rejects", "items", f"batch_id={batch}")
-        staged = append_batch(staged, ws, "gif_stage", batch)
-        items.unpersist()
-    finally:
-        parsed.unpersist()
-    before = current.select(*GIF_COLUMNS)
-    snapshot = write_snapshot(merge_items(before, staged), ws, "gif_current", batch)
-    audit = merge_audit("gif_current", before, staged, GIF_STAGE_COLUMNS, "gif_id", GIF_KEY)
-    write_table(audit, ws, "audit", "gif_current", f"batch_id={batch}")
-    return snapshot
-
-
 def approx_daily_distinct_gifs(spark: SparkSession, source_dir: str, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct GIFs per species and trending day over every usable page."""
     items = drop_zero_dates(spark, source_dir).where(F.col("species").isNotNull() & F.col("gif_id").isNotNull())

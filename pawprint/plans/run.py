@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pawprint.plans import gifs as G
 from pawprint.plans import listings as L
 from pawprint.plans import reports as P
+from pawprint.plans.gif_loads import load_search_pages
 from pawprint.sinks.workspace import Workspace
 from pawprint.sources.tables import read_table
 
@@ -19,15 +19,7 @@ def scheduled_run(spark: SparkSession, source_dir: str) -> DataFrame:
     given, so running again after a stop rewrites the same batches and snapshots.
     """
     ws = Workspace.for_job(spark, "scheduled_run", source_dir)
-    gif_batch = G.next_batch_id(read_table(spark, source_dir, "gif_stage", ["batch_id"]))
-    gifs = G.ingest_search_pages(
-        spark,
-        ws,
-        read_table(spark, source_dir, "gif_search_pages"),
-        G.topic_settings(spark, source_dir),
-        read_table(spark, source_dir, "gif_current"),
-        gif_batch,
-    )
+    gifs = load_search_pages(spark, ws, source_dir)
     listing_batch = L.next_batch_id(read_table(spark, source_dir, "listing_stage", ["batch_id"]))
     listings = L.ingest_records(
         spark, ws, read_table(spark, source_dir, "listing_records"), read_table(spark, source_dir, "listing_current"), listing_batch

@@ -79,10 +79,6 @@ def parse_pages(pages: DataFrame, body: str = "body", status: str = "http_status
     )
 
 
-def usable_pages(parsed_pages: DataFrame) -> DataFrame:
-    return parsed_pages.where(F.col("reason").isNull()).drop("reason")
-
-
 def page_rejects(parsed_pages: DataFrame, feed: str) -> DataFrame:
     """Quarantine rows: ``feed, page_id, http_status, reason`` of every unusable page."""
     return parsed_pages.where(F.col("reason").isNotNull()).select(

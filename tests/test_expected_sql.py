@@ -43,7 +43,7 @@ CASES = [
     (gifs.drop_zero_dates, gifs.DROP_ZERO_DATES_SQL),
     (gifs.page_quota, gifs.PAGE_QUOTA_SQL),
     (gifs.gif_staged_items, gifs.GIF_STAGED_ITEMS_SQL),
-    (gifs.gif_search_ingest, gifs.GIF_SEARCH_INGEST_SQL),
+    (gif_loads.gif_search_ingest, gifs.GIF_SEARCH_INGEST_SQL),
     (gifs.trending_ingest, gifs.TRENDING_INGEST_SQL),
     (gifs.gif_page_rejects, gifs.GIF_PAGE_REJECTS_SQL),
     (gifs.request_manifest, gifs.REQUEST_MANIFEST_SQL),

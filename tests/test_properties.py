@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pawprint.plans import gifs as G
 from pawprint.plans import listings as L
 from pawprint.plans import reports as P
+from pawprint.plans.gif_loads import gif_search_ingest
 from pawprint.sinks.csv import read_report_csv, write_report_csv
 from pawprint.sinks.workspace import Workspace
 from pawprint.sources.tables import read_table, stream_folder
@@ -45,7 +46,7 @@ def test_gif_stream_in_batches_equals_one_shot_and_replays_cleanly(spark, data_r
     stream = stream_folder(spark, landing, pages.schema, max_files_per_trigger=1)
     job = ingest_gif_stream(spark, ws, source, landing=stream)
     assert len(ws.versions("gif_current")) == 3
-    one_shot = normalize(G.gif_search_ingest(spark, source).collect())
+    one_shot = normalize(gif_search_ingest(spark, source).collect())
     assert normalize(job.result().collect()) == one_shot
     again = ingest_gif_stream(spark, ws, source, landing=stream_folder(spark, landing, pages.schema, max_files_per_trigger=1))
     assert normalize(again.result().collect()) == one_shot
@@ -194,7 +195,7 @@ def test_replayed_stream_batch_rewrites_the_same_output(spark, data_root, scratc
     job.handle(pages.where(F.col("page_no") >= 3), 1)
     assert normalize(job.result().collect()) == first
     assert normalize(spark.read.parquet(ws.path("stage", "gif_stage")).collect()) == staged
-    assert first == normalize(G.gif_search_ingest(spark, source).collect())
+    assert first == normalize(gif_search_ingest(spark, source).collect())
 
 
 def test_forecast_matches_a_brute_force_least_squares_fit(spark, data_root):
@@ -237,10 +238,10 @@ def test_one_shot_rerun_stages_nothing_twice(spark, data_root, scratch):
     source = f"{data_root}/sf0.001"
     spark.conf.set("pawprint.workspace.dir", f"{scratch}/ws")
     try:
-        first = normalize(G.gif_search_ingest(spark, source).collect())
+        first = normalize(gif_search_ingest(spark, source).collect())
         ws = Workspace.for_job(spark, "gif_search_ingest", source)
         staged = normalize(spark.read.parquet(ws.path("stage", "gif_stage")).collect())
-        assert normalize(G.gif_search_ingest(spark, source).collect()) == first
+        assert normalize(gif_search_ingest(spark, source).collect()) == first
         assert normalize(spark.read.parquet(ws.path("stage", "gif_stage")).collect()) == staged
         assert len({r.batch_id for r in spark.read.parquet(ws.path("stage", "gif_stage")).select("batch_id").collect()}) == 1
     finally:
