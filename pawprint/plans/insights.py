@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pawprint.functions.text import species_from_slug
 from pawprint.functions.times import parse_listing_time
+from pawprint.operators.linkage import link_records
 from pawprint.plans import listings, reports
 from pawprint.schemas import GIF_COLUMNS, LISTING_COLUMNS, LISTING_KEY, LISTING_VALUES
 from pawprint.sources.pages import explode_items, parse_pages
@@ -39,6 +41,22 @@ def adoption_wait_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     return at_risk.select("species", "wait_days", "at_risk", "adopted", share.alias("share_waiting"))
 
 
+def latest_listings(records: DataFrame) -> DataFrame:
+    """Each listing id's latest record by its place in the feed."""
+    fields = F.struct(*records.columns)
+    place = F.struct("fetched_at", "search_id", "page_no", "position", F.xxhash64(fields))
+    return records.groupBy("id").agg(F.max_by(fields, place).alias("latest")).select("latest.*")
+
+
+def animals(listings: DataFrame) -> DataFrame:
+    """``listings`` with ``animal``, the least id among the listings of the same animal.
+
+    An animal that another shelter lists again has a new id there. Its description, name and
+    traits tell; ids, shelters and contacts don't count.
+    """
+    return link_records(listings, "id", "name", "description", ["species", "gender", "size", "age"], "animal")
+
+
 def gif_adoption_lead(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether GIF activity runs ahead of adoption listings: their correlation at lags of up to two weeks.
 
@@ -90,3 +108,29 @@ def listing_history(spark: SparkSession, source_dir: str) -> DataFrame:
         "now.age", "now.gender", F.col("now.animal_id").cast("long").alias("animal_id"), "now.city", "now.date_published",
         F.col("fetched_at").alias("valid_from"), F.lead("fetched_at").over(by_time).alias("valid_to"),
     )
+
+
+def _city_key(name: Column) -> Column:
+    """What all spellings of a city share: lower case, no accents, single spaces, no state behind a comma."""
+
+    @F.pandas_udf("string")
+    def plain(names: pd.Series) -> pd.Series:
+        bare = names.str.lower().str.normalize("NFD").str.replace(r"[̀-ͯ]", "", regex=True)
+        return bare.str.replace(r"\s+", " ", regex=True).str.strip().str.replace(r" ?, ?[a-z]{2}$", "", regex=True)
+
+    return plain(name)
+
+
+def adoptable_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cats and dogs still up for adoption per city, each city under its most frequent spelling."""
+    columns = ["species", "id", "status", "fetched_at", "search_id", "page_no", "position", F.col("contact.address.city").alias("city")]
+    records = read_table(spark, source_dir, "listing_records").select(*columns).where(F.col("species").isin(*SPECIES))
+    last = F.max(F.struct("fetched_at", "search_id", "page_no", "position", "status", "city")).alias("last")
+    open_ = records.groupBy("species", "id").agg(last).where(F.col("last.status") == "adoptable")
+    spellings = open_.groupBy(F.col("last.city").alias("spelling"), "species").agg(F.count("*").alias("n"))
+    # From here on there is one row per spelling and species.
+    keyed = spellings.withColumn("key", F.nullif(_city_key(F.col("spelling")), F.lit("")))
+    often = keyed.where(F.col("key").isNotNull()).groupBy("key", "spelling").agg(F.sum("n").alias("n"))
+    rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("n"), "spelling"))
+    names = often.withColumn("rank", rank).where("rank = 1").select("key", F.col("spelling").alias("city"))
+    return keyed.groupBy("key", "species").agg(F.sum("n").alias("listings")).join(names, "key", "left").select("city", "species", "listings")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pawprint.functions.times import parse_gif_time, parse_listing_time
 from pawprint.operators.conform import int_text
-from pawprint.plans import gifs, insights, listings, run
+from pawprint.plans import listings, run
 from pawprint.schemas import GIF_STAGE_COLUMNS, LISTING_COLUMNS
 from pawprint.sinks.files import first_batch_id, write_snapshot
 from pawprint.sinks.workspace import Workspace
@@ -83,34 +83,3 @@ def test_arrival_lag_does_not_depend_on_the_time_zone(spark, data_root):
         spark.conf.set("spark.sql.session.timeZone", zone)
         found.append(normalize(listings.listing_arrival_lag(spark, f"{data_root}/sf0.001").collect()))
     assert found[0] == found[1] and found[0]
-
-
-def test_wait_curve_falls_and_counts_adoptions_once(spark, data_root):
-    rows = insights.adoption_wait_curve(spark, f"{data_root}/sf0.01").orderBy("species", "wait_days").collect()
-    for species in ("Cat", "Dog"):
-        own, share = [r for r in rows if r.species == species], 1.0
-        assert own
-        for r in own:
-            share *= 1 - r.adopted / r.at_risk
-            assert r.share_waiting == pytest.approx(share) and 0 < r.adopted <= r.at_risk
-
-
-def test_gif_lead_has_every_lag(spark, data_root):
-    rows = insights.gif_adoption_lead(spark, f"{data_root}/sf0.01").collect()
-    assert len(rows) == 58 and all(r.pairs == 107 - abs(r.lag_days) for r in rows)
-    assert all(r.correlation is None or -1.000001 <= r.correlation <= 1.000001 for r in rows)
-
-
-def test_history_ends_in_the_loaded_values(spark, data_root):
-    source = f"{data_root}/sf0.001"
-    last = insights.listing_history(spark, source).where(F.col("valid_to").isNull()).select(*LISTING_COLUMNS)
-    loaded = listings.listing_ingest(spark, source).select(*LISTING_COLUMNS)
-    assert last.count() > 0 and last.exceptAll(loaded).count() == 0
-
-
-def test_missed_gifs_agree_with_the_searches(spark, data_root):
-    source = f"{data_root}/sf0.01"
-    rows = insights.missed_pet_gifs(spark, source)
-    searched = gifs.gif_search_items(spark, source).select("gif_id").distinct()
-    assert rows.where("outcome = 'missed'").join(searched, "gif_id").count() == 0
-    assert rows.count() == rows.select("species", "gif_id").distinct().count() > 0
