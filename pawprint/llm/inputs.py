@@ -1,16 +1,17 @@
-"""Reading documents and vectors, and the folder for an operator's intermediate tables."""
+"""Reading documents and vectors, and storing an operator's intermediate tables."""
 
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawprint.sinks.workspace import checkpoint_root
+from pawprint.sinks.temporary import stored
 from pawprint.sources.tables import table_path
 
+__all__ = ["read_documents", "stored", "tokenizer_file", "whole_texts"]
+
 TOKENIZER_DIR = "TOKENIZER_DIR"
 
 
@@ -27,15 +28,3 @@ def read_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def whole_texts(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` only, a null text read as empty; rows without an id are left out."""
     return docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder on the shared file system and read it back.
-
-    This cuts the lineage: when an executor is lost, later steps read the stored rows
-    again instead of repeating the work before them.
-    """
-    spark = df.sparkSession
-    path = f"{checkpoint_root(spark)}/pawprint-llm/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)

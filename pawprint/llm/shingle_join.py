@@ -4,9 +4,13 @@ The documents are rows of a sparse matrix with a column for each n-gram, and the
 that matrix with its transpose holds all overlaps. It is computed in blocks, and most blocks
 are never touched: two sets that are similar enough differ in so few n-grams, counted from
 their sizes, that when the columns are dealt into one block more than that, the two rows
-agree in a whole block. Only rows that agree in a block meet, and their overlaps are counted
-by multiplying blocks of columns. Pairs below the bound that their sizes imply are discarded
-at once; what leaves a task is one link for each row, not its pairs.
+agree in a whole block. Only rows that agree in a block meet.
+
+A bitmap goes ahead of each text: every n-gram flips one of its bits, so two sets differ in at
+least as many n-grams as their bitmaps in bits, and most pairs end there. Overlaps of the others
+are counted block by block, and a pair is discarded as soon as it can't reach the bound that
+its sizes imply. First, rows that agree in a block are only compared with the least of them.
+That links nearly all copies, and then only pairs that nothing has linked yet are left.
 """
 
 from __future__ import annotations
@@ -14,24 +18,29 @@ from __future__ import annotations
 import math
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pawprint.llm.components import components
 from pawprint.llm.inputs import read_documents, stored, whole_texts
+from pawprint.operators.components import components
 
 # Words in a shingle, and the similarity from which documents are linked, in percent.
 WORDS = 3
 LEAST_PERCENT = 90
 # Times that a set's columns are dealt into blocks while too many blocks stay empty.
 DEALS = 8
-# Rows of a group that are multiplied at once, and columns in a block of the product.
+# Rows whose bitmaps are compared at once, and columns in a block of the product.
 ROWS_AT_ONCE = 1_000
-COLUMNS_AT_ONCE = 4_096
+COLUMNS_AT_ONCE = 512
+# Bits of the smallest bitmap; larger sets have as many bits as elements, rounded up to a power of two.
+LEAST_BITS = 64
+# Bits that tell which texts are worth sending, and sets remembered by a task, which sends the keys of copies once.
+FILTER_BITS = 1 << 25
+REMEMBERED_SETS = 500_000
 
 _MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9))
 
@@ -111,59 +120,151 @@ def block_keys(own: np.ndarray, percent: int = LEAST_PERCENT) -> np.ndarray:
     return np.concatenate(keys) if keys else own[:0]
 
 
-def linked_rows(sets: list[np.ndarray], percent: int = LEAST_PERCENT) -> np.ndarray:
-    """For each set the first one that links lead to, from overlaps counted block by block."""
-    sizes = np.array([len(s) for s in sets])
-    rows = np.repeat(np.arange(len(sets)), sizes)
-    columns, column, often = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    # Columns in one row only add nothing to an overlap of two rows.
-    place = np.where(often > 1, np.cumsum(often > 1) - 1, -1)[column]
-    overlaps = np.zeros((len(sets), len(sets)), np.float32)
-    for at in range(0, int((often > 1).sum()), COLUMNS_AT_ONCE):
-        own = (place >= at) & (place < at + COLUMNS_AT_ONCE)
-        block = np.zeros((len(sets), COLUMNS_AT_ONCE if len(columns) > COLUMNS_AT_ONCE else len(columns)), np.float32)
-        block[rows[own], place[own] - at] = 1
-        overlaps += block @ block.T
-    overlaps = overlaps.astype(np.int64)
-    linked = 100 * overlaps >= percent * (sizes[:, None] + sizes[None, :] - overlaps)
-    np.fill_diagonal(linked, True)
-    first = np.arange(len(sets))
-    while True:
-        new = np.where(linked, first[None, :], len(sets)).min(1)
-        if (new == first).all():
-            return first
-        first = new
-
-
-def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[bytes]]]:
-    """Members and packed texts of each unit of rows that arrive together, ordered by ``unit``."""
-    unit, members, texts = None, [], []
+def bitmap(own: np.ndarray) -> bytes:
+    """A set's bitmap: each element flips the bit that its hash picks."""
+    bits = max(LEAST_BITS, 1 << (len(own) - 1).bit_length()) if len(own) else LEAST_BITS
+    flips = np.bincount((_mixed(own) >> np.uint64(20) & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits(flips & 1, bitorder="little").tobytes()
+
+
+def folded(bits: np.ndarray, size: int) -> np.ndarray:
+    """Rows of bitmaps as they would be with ``size`` bytes."""
+    while bits.shape[1] > size:
+        half = bits.shape[1] // 2
+        bits = bits[:, :half] ^ bits[:, half:]
+    return bits
+
+
+def may_link(differing: np.ndarray, one: np.ndarray, other: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets of these sizes can be linked if at least so many elements are in one of them only."""
+    near = np.minimum(one, other) * 100 >= np.maximum(one, other) * percent
+    return near & (differing * (100 + percent) <= (one + other) * (100 - percent))
+
+
+def linked(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
+    """Whether two sets are linked; the overlap is counted block by block, up to where it decides."""
+    needed = percent * (len(one) + len(other))
+    count = at = 0
+    for start in range(0, len(one), COLUMNS_AT_ONCE):
+        block = one[start : start + COLUMNS_AT_ONCE]
+        end = int(np.searchsorted(other, block[-1], side="right"))
+        count += len(np.intersect1d(block, other[at:end], assume_unique=True))
+        at = end
+        if (count + min(len(one) - start - len(block), len(other) - at)) * (100 + percent) < needed:
+            return False
+    return count * (100 + percent) >= needed
+
+
+def _pairs_that_may_link(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs whose sizes and bitmaps allow a link."""
     for batch in batches:
-        for now, member, packed in zip(batch.column("unit").to_pylist(), batch.column("member").to_pylist(), batch.column("packed")):
-            if now != unit and members:
-                yield members, texts
-                members, texts = [], []
-            unit = now
-            members.append(member)
-            texts.append(packed.as_py())
-    if members:
-        yield members, texts
-
-
-def _multiply(words: int, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    found: tuple[list[int], list[int]] = ([], [])
-    for members, packed in _units(batches):
-        sets = [shingles(zlib.decompress(text).decode(), words) for text in packed]
-        if len(sets) == 2:
-            overlap = len(np.intersect1d(*sets, assume_unique=True))
-            first = [0, 0] if 100 * overlap >= percent * (len(sets[0]) + len(sets[1]) - overlap) else [0, 1]
-        else:
-            first = linked_rows(sets, percent)
-        for member, k in zip(members, first):
-            if members[k] != member:
-                found[0].append(member)
-                found[1].append(members[k])
-    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in found], ["one", "other"])
+        sizes = [batch.column(c).to_numpy() for c in ("one_size", "other_size")]
+        differing = []
+        for a, b in zip(batch.column("one_bits"), batch.column("other_bits")):
+            rows = [np.frombuffer(x.as_py(), np.uint8)[None] for x in (a, b)]
+            least = min(row.shape[1] for row in rows)
+            differing.append(int(np.bitwise_count(folded(rows[0], least) ^ folded(rows[1], least)).sum()))
+        keep = pa.array(may_link(np.array(differing, np.int64), *sizes, percent))
+        yield batch.select(["one", "other"]).filter(keep)
+
+
+def pairs_in_unit(members: np.ndarray, roots: np.ndarray, sizes: np.ndarray, bits: list[bytes], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a unit's rows that may be linked and that no links connect yet."""
+    order = np.lexsort((members, sizes))
+    members, roots, sizes, bits = members[order], roots[order], sizes[order], [bits[k] for k in order]
+    found: tuple[list[np.ndarray], list[np.ndarray]] = ([], [])
+    lengths = np.array([len(b) for b in bits])
+    for length in np.unique(lengths).tolist():
+        # Sets that can be linked differ in size by less than half, so one fold brings them together.
+        near = np.flatnonzero((lengths == length) | (lengths == 2 * length))
+        rows = np.concatenate([folded(np.frombuffer(bits[k], np.uint8)[None], length) for k in near])
+        for at, k in enumerate(near[lengths[near] == length]):
+            other = near[at + 1 :]
+            differing = np.bitwise_count(rows[at + 1 :] ^ rows[at]).sum(1, dtype=np.int64)
+            other = other[(roots[other] != roots[k]) & may_link(differing, sizes[other], sizes[k], percent)]
+            found[0].append(np.minimum(members[k], members[other]))
+            found[1].append(np.maximum(members[k], members[other]))
+    return tuple(np.concatenate([np.empty(0, np.int64), *side]) for side in found)
+
+
+def _open_pairs(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The open pairs of each unit of rows, which arrive together."""
+    waiting: list[pa.RecordBatch] = []
+    unit = None
+
+    def close() -> pa.RecordBatch:
+        rows = pa.Table.from_batches(waiting)
+        columns = [rows[c].to_numpy() for c in ("member", "root", "n_shingles")]
+        pairs = pairs_in_unit(*columns, rows["bits"].to_pylist(), percent)
+        return pa.RecordBatch.from_arrays(list(map(pa.array, pairs)), ["one", "other"])
+
+    for batch in batches:
+        units = batch.column("unit").to_numpy()
+        starts = [0, *(np.flatnonzero(np.diff(units)) + 1).tolist(), len(units)]
+        for start, end in zip(starts, starts[1:]):
+            if start == end:
+                continue
+            if waiting and units[start] != unit:
+                yield close()
+                waiting = []
+            unit = units[start]
+            waiting.append(batch.slice(start, end - start))
+    if waiting:
+        yield close()
+
+
+def _count_overlaps(words: int, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The links among pairs; each ``one`` and slice comes with its own text first."""
+    place, own = None, []
+    for batch in batches:
+        found: tuple[list[int], list[int]] = ([], [])
+        for one, part, member, packed in zip(*(batch.column(c).to_pylist() for c in ("one", "slice", "member", "packed"))):
+            own_set = shingles(zlib.decompress(packed).decode(), words)
+            if (one, part) != place:
+                place, own = (one, part), []
+            if member == one:  # more than once if rows repeat the id
+                own.append(own_set)
+            elif any(linked(x, own_set, percent) for x in own):
+                found[0].append(one)
+                found[1].append(member)
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in found], ["one", "other"])
+
+
+def _id_filter(ids: DataFrame) -> np.ndarray:
+    """One bit for every value that the hash of an id may take, set for these ids.
+
+    The filter has a fixed size and comes to the driver in rows of 4 KB; Spark counts bits from 1.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)) + 1
+    parts = ids.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    found = np.zeros(FILTER_BITS // 8, np.uint8)
+    for row in parts.collect():
+        bits = np.frombuffer(bytes(row["bits"]), np.uint8)
+        found[(row["part"] - 1) * len(bits) :][: len(bits)] = bits
+    return found
+
+
+def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of the stored, distinct ``pairs`` whose texts are similar enough."""
+    # A row with very many partners is compared with them in several tasks.
+    slices = F.ceil(F.col("n") / ROWS_AT_ONCE)
+    dealt = pairs.join(pairs.groupBy("one").agg(F.count("*").alias("n")), "one").select(
+        "one", F.pmod(F.xxhash64("other"), slices).alias("slice"), F.col("other").alias("member")
+    )
+    sent = dealt.unionByName(dealt.select("one", "slice", F.col("one").alias("member")).distinct())
+    wanted = _id_filter(pairs.select(F.explode(F.array("one", "other")).alias("doc_id")))
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = batch.column("place").to_numpy()
+            batch = batch.filter(pa.array(wanted[place >> 3] >> (place & 7) & 1 == 1))
+            small = [zlib.compress(text.as_py().encode(), 1) for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(small, pa.binary())], ["member", "packed"])
+
+    # Only texts that pass the filter are sent; the join drops the few that no pair has.
+    small = texts.withColumn("place", F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))).mapInArrow(packed, "member long, packed binary")
+    together = sent.join(small, "member").repartition("one", "slice").sortWithinPartitions("one", "slice", F.col("member") != F.col("one"))
+    return together.mapInArrow(partial(_count_overlaps, words, percent), "one long, other long")
 
 
 def similarity_classes(docs: DataFrame, words: int = WORDS, percent: int = LEAST_PERCENT) -> DataFrame:
@@ -176,59 +277,84 @@ def similarity_classes(docs: DataFrame, words: int = WORDS, percent: int = LEAST
     document in the links. Other columns of ``docs`` are ignored.
     """
 
+    def sized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from xxhash import xxh3_128_digest
+
+        for batch in batches:
+            sets = [shingles(text.as_py(), words) for text in batch.column("text")]
+            columns = [
+                batch.column("doc_id"),
+                pa.array([len(own) for own in sets], pa.int64()),
+                pa.array([xxh3_128_digest(own.tobytes()) if len(own) else None for own in sets], pa.binary()),
+                pa.array([bitmap(own) for own in sets], pa.binary()),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_key", "bits"])
+
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh3_128_digest
 
+        seen: set[bytes] = set()  # copies in one task send their keys once
         for batch in batches:
-            sizes, sets, keys = [], [], []
-            for text in batch.column("text"):
+            ids, keys = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 own = shingles(text.as_py(), words)
-                sizes.append(len(own))
-                sets.append(xxh3_128_digest(own.tobytes()) if len(own) else None)
-                keys.append(block_keys(own, percent).astype("<i8"))
-            ends = np.concatenate(([0], np.cumsum([len(k) for k in keys]))).astype(np.int32)
-            listed = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.array([], "<i8"), *keys]).astype(np.int64)))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()), listed],
-                ["doc_id", "n_shingles", "set_key", "block_keys"],
-            )
+                if (digest := xxh3_128_digest(own.tobytes())) in seen:
+                    continue
+                if len(seen) >= REMEMBERED_SETS:
+                    seen.clear()
+                seen.add(digest)
+                keys.append(np.unique(block_keys(own, percent)))
+                ids.append(np.full(len(keys[-1]), doc_id, np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids)), pa.array(np.concatenate(keys).astype(np.int64))], ["member", "key"])
 
     texts = whole_texts(docs)
-    rows = stored(texts.mapInArrow(keyed, "doc_id long, n_shingles long, set_key binary, block_keys array<long>"), "shingle-sets")
+    rows = stored(texts.mapInArrow(sized, "doc_id long, n_shingles long, set_key binary, bits binary"), "shingle-sets")
 
     # Equal sets are one class, which its least document stands for.
-    classes = stored(
-        rows.where(F.col("set_key").isNotNull()).groupBy("set_key").agg(F.min("doc_id").alias("member"), F.count("*").alias("n")), "equal-sets"
-    )
-    members = rows.select(F.col("doc_id").alias("member"), "block_keys").join(classes.select("member"), "member", "left_semi")
-    key = Window.partitionBy("key")
-    groups = (
-        members.select("member", F.explode("block_keys").alias("key"))
-        .withColumn("n", F.count("*").over(key))
-        .withColumn("group", F.sum(F.xxhash64("member").cast("decimal(20,0)")).over(key))
-        .where(F.col("n") > 1)
-    )
-    # Blocks that bring the same members together need to be multiplied only once.
-    groups = stored(groups.select(F.xxhash64("group", "n").alias("group"), "n", "member").distinct(), "shared-blocks")
+    known = rows.where(F.col("set_key").isNotNull())
+    classes = stored(known.groupBy("set_key").agg(F.min("doc_id").alias("member"), F.count("*").alias("n")), "equal-sets")
+    copies = known.select("doc_id", "set_key").join(classes.where("n > 1").select("set_key", F.col("member").alias("first")), "set_key")
+    copies = stored(copies.where(F.col("doc_id") != F.col("first")).select("doc_id", "first"), "copies")
 
-    # A text takes less room than its shingles, and goes to every unit that its document is in.
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            small = [zlib.compress(text.as_py().encode()) for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(small, pa.binary())], ["member", "packed"])
+    def for_copies(df: DataFrame, *columns: str) -> DataFrame:
+        """Put each document's class in its place."""
+        for c in columns:
+            df = df.join(copies.toDF(c, "first"), c, "left").withColumn(c, F.coalesce("first", c)).drop("first")
+        return df
 
-    small = texts.join(groups.select(F.col("member").alias("doc_id")).distinct(), "doc_id", "left_semi").mapInArrow(packed, "member long, packed binary")
-    # A large group is cut into slices, and every two slices are multiplied in a task of their own.
+    key = Window.partitionBy("key")
+    met = texts.mapInArrow(keyed, "member long, key long").select(
+        "member",
+        F.min("member").over(key).alias("center"),
+        F.count("*").over(key).alias("n"),
+        F.sum(F.xxhash64("member").cast("decimal(20,0)")).over(key).alias("group"),
+    )
+    # Blocks that bring the same members together count once.
+    groups = stored(met.where(F.col("n") > 1).select("member", "center", "n", F.xxhash64("group", "n").alias("group")).distinct(), "shared-blocks")
+    groups = stored(for_copies(groups, "member", "center").distinct(), "class-blocks")
+
+    facts = known.select(F.col("doc_id").alias("member"), "n_shingles", "bits")
+    one, other = F.least("member", "center").alias("one"), F.greatest("member", "center").alias("other")
+    stars = groups.where(F.col("member") != F.col("center")).select(one, other).distinct()
+    stars = stars.join(facts.toDF("one", "one_size", "one_bits"), "one").join(facts.toDF("other", "other_size", "other_bits"), "other")
+    near = stored(stars.mapInArrow(partial(_pairs_that_may_link, percent), "one long, other long").distinct(), "near-pairs")
+    roots = components(_links(near, texts, words, percent))
+
+    # Members of a block that are still apart are compared with each other, but for the center.
+    placed = groups.join(roots.withColumnRenamed("node", "member"), "member", "left").withColumn("root", F.coalesce("root", "member"))
+    apart = placed.groupBy("group").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("group")
+    rest = placed.where((F.col("member") != F.col("center")) & (F.col("n") > 2)).join(apart, "group").select("group", "n", "member", "root").distinct()
     slices = F.ceil(F.col("n") / ROWS_AT_ONCE).cast("int")
     units = (
-        groups.withColumn("slice", F.pmod(F.xxhash64("member"), slices).cast("int"))
+        rest.withColumn("slice", F.pmod(F.xxhash64("member"), slices).cast("int"))
         .withColumn("with", F.explode(F.sequence(F.lit(0), slices - 1)))
-        .select("member", F.xxhash64("group", F.least("slice", "with"), F.greatest("slice", "with")).alias("unit"))
+        .select("member", "root", F.xxhash64("group", F.least("slice", "with"), F.greatest("slice", "with")).alias("unit"))
     )
-    together = units.join(small, "member").repartition("unit").sortWithinPartitions("unit", "member")
-    links = together.mapInArrow(lambda batches: _multiply(words, percent, batches), "one long, other long")
+    together = units.join(facts, "member").repartition("unit").sortWithinPartitions("unit")
+    left = stored(together.mapInArrow(partial(_open_pairs, percent), "one long, other long").distinct(), "open-pairs")
+    if not left.isEmpty():
+        roots = components(_links(left, texts, words, percent).unionByName(roots.toDF("other", "one")))
 
-    roots = components(links)
     known = classes.join(roots.withColumnRenamed("node", "member"), "member", "left").where((F.col("n") > 1) | F.col("root").isNotNull())
     found = rows.select("doc_id", "n_shingles", "set_key").join(
         known.select("set_key", F.coalesce("root", "member").alias("component")), "set_key", "left"

@@ -92,6 +92,36 @@ def test_large_groups_are_joined_in_slices(spark, monkeypatch):
     assert {r.component_id for r in found.collect()} == {0}
 
 
+def test_unlike_members_of_a_block_are_all_compared(spark):
+    # Every text shares most blocks with the shortest one, which links with none of them.
+    draw = random.Random(11)
+    base = [f"w{k}" for k in range(400)]
+    texts = {0: base[:350]}
+    for k in range(1, 40):
+        own = list(base[:350])
+        for _ in range(k % 3):
+            own[draw.randrange(350)] = f"x{k}"
+        texts[k] = own + [f"y{k % 4}-{n}" for n in range(45)]
+    docs = spark.createDataFrame([(k, " ".join(own)) for k, own in texts.items()] + [(100 + k, " ".join(texts[k])) for k in range(5)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in shingle_join.similarity_classes(docs).collect()}
+    assert found == {k: (k % 100 if k % 100 < 4 else k % 4 or 4) for k in found}
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_bitmaps_never_refuse_linked_sets(percent):
+    draw = np.random.default_rng(7)
+    for size in (1, 3, 60, 65, 130, 900, 1030):
+        for _ in range(40):
+            own = np.unique(draw.integers(0, 2**64, size, np.uint64))
+            copy = np.unique(np.concatenate([draw.permutation(own)[draw.integers(0, size // 6 + 1) :], draw.integers(0, 2**64, draw.integers(0, size // 6 + 1), np.uint64)]))
+            overlap = len(np.intersect1d(own, copy))
+            real = 100 * overlap >= percent * (len(own) + len(copy) - overlap)
+            assert shingle_join.linked(own, copy, percent) == shingle_join.linked(copy, own, percent) == real
+            bits = [shingle_join.bitmap(own), shingle_join.bitmap(copy)]
+            pairs = shingle_join.pairs_in_unit(np.array([5, 3]), np.array([5, 3]), np.array([len(own), len(copy)]), bits, percent)
+            assert not real or [p.tolist() for p in pairs] == [[3], [5]]
+
+
 @pytest.mark.parametrize("percent", [80, 90])
 def test_only_linked_sets_share_blocks(percent):
     draw = np.random.default_rng(6)
