@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,10 +24,8 @@ from pawprint.llm.word_tokens import word_encoder
 
 CAPACITY = 4096
 END_ID = 1
-# Parts that the pieces of one length are numbered in, so that a frequent length is shared out.
-NUMBERED_PARTS = 64
 
-PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, within long"
 
 
 def fullest(counts: dict[int, int], sizes: list[int], space: int) -> list[int]:
@@ -71,18 +70,25 @@ def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> list[tup
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
-    """The documents' ids, each document closed by ``end_id`` and cut only where it exceeds ``capacity``."""
+    """The documents' ids, each document closed by ``end_id`` and cut only where it exceeds ``capacity``.
+
+    ``within`` numbers the pieces of each length from 0 in each ``part``, which is what one task cuts.
+    These hold once the pieces are stored.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end, step = word_encoder(tokenizer), np.array([end_id], "<u4").tobytes(), 4 * capacity
+        part_id, cut = TaskContext.get().partitionId(), [0] * (capacity + 1)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 ids = memoryview(encoder.encode(text.as_py()) + end)
                 for piece, at in enumerate(range(0, len(ids), step)):
                     part = ids[at : at + step]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
+                    length = len(part) // 4
+                    rows.append((doc_id, piece, at // 4, length, zlib.crc32(part), part_id, cut[length]))
+                    cut[length] += 1
+            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()]
             columns = zip(*rows) if rows else [()] * len(types)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], [f.split()[0] for f in PIECE_SCHEMA.split(", ")])
 
@@ -90,25 +96,16 @@ def cut_into_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, e
 
 
 def _numbered(pieces: DataFrame) -> DataFrame:
-    """Add ``number``: the pieces of each length counted from 0.
-
-    Pieces are numbered within parts of a length; the sizes of the parts before are added.
-    """
-    parted = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(NUMBERED_PARTS)))
-    sizes = parted.groupBy("length", "part").agg(F.count("*").alias("n"))
+    """Put ``number`` in place of ``part`` and ``within``: the pieces of each length counted from 0 over all parts."""
+    sizes = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    within = Window.partitionBy("length", "part").orderBy("doc_id", "piece")
-    return (
-        parted.withColumn("within", F.row_number().over(within) - 1)
-        .join(offsets, ["length", "part"])
-        .withColumn("number", F.col("offset") + F.col("within"))
-        .drop("part", "offset", "within")
-    )
+    offsets = sizes.select("length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
+    numbered = pieces.join(offsets, ["length", "part"]).withColumn("number", F.col("first") + F.col("within"))
+    return numbered.select(*[c for c in pieces.columns if c not in ("part", "within")], "number")
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to stored ``pieces`` with a ``length`` from 1 to ``capacity``.
+    """Add ``sequence_id`` and ``offset`` to the stored pieces of :func:`cut_into_pieces`.
 
     Offsets in a sequence run from 0 without gaps. Pieces that are equal in every column
     still get places of their own.
@@ -134,15 +131,16 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             columns = [*batch.columns[:-1], pa.array(row[:, 2] + number - row[:, 1]), pa.array(row[:, 3])]
             yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-1], "sequence_id", "offset"])
 
-    numbered = _numbered(pieces).select(*pieces.columns, F.col("number").cast("long"))
-    schema = ", ".join(f"`{name}` {kind}" for name, kind in pieces.dtypes)
+    numbered = _numbered(pieces)
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in numbered.dtypes[:-1])
     return numbered.mapInArrow(place, f"{schema}, sequence_id long, offset long")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
     """One row per piece of a document: its ids' start, length and CRC-32, and its place in a sequence.
 
-    A null or empty text is one piece holding only the end id. Other columns of ``docs`` are ignored.
+    A null or empty text is one piece holding only the end id. Rows without a ``doc_id`` are left
+    out, repeated rows are packed each, and other columns of ``docs`` are ignored.
     """
     return pack(stored(cut_into_pieces(docs, tokenizer, capacity), "pieces"), capacity)
 

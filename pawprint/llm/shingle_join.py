@@ -40,7 +40,9 @@ COLUMNS_AT_ONCE = 512
 LEAST_BITS = 64
 # Bits that tell which texts are worth sending, and sets remembered by a task, which sends the keys of copies once.
 FILTER_BITS = 1 << 25
-REMEMBERED_SETS = 500_000
+REMEMBERED_SETS = 200_000
+# Texts whose keys leave a task together.
+TEXTS_AT_ONCE = 500
 
 _MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9))
 
@@ -294,7 +296,8 @@ def similarity_classes(docs: DataFrame, words: int = WORDS, percent: int = LEAST
         from xxhash import xxh3_128_digest
 
         seen: set[bytes] = set()  # copies in one task send their keys once
-        for batch in batches:
+        parts = (batch.slice(at, TEXTS_AT_ONCE) for batch in batches for at in range(0, batch.num_rows, TEXTS_AT_ONCE))
+        for batch in parts:
             ids, keys = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 own = shingles(text.as_py(), words)
