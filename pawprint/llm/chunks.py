@@ -15,10 +15,28 @@ REMEMBERED = 500_000
 LONGEST = 100
 
 
+# What the latest kind of task keeps in this worker process for its next tasks.
+_kept: dict[Any, Any] = {}
+
+
+def kept_in_worker(key: Any, build: Callable[[], Any]) -> Any:
+    """``build()``, done once per worker process until tasks of another kind need its memory."""
+    if key not in _kept:
+        built = build()
+        _kept.clear()
+        _kept[key] = built
+    return _kept[key]
+
+
 class ChunkMemory:
-    """Values of chunks, computed for many unknown chunks in one call."""
+    """Values of chunks, computed for many unknown chunks in one call.
+
+    A new memory frees what :func:`kept_in_worker` keeps, so that the memories of tasks of
+    several kinds don't add up in workers that serve them all.
+    """
 
     def __init__(self, compute: Callable[[list[str]], Iterable[Any]], remembered: int = REMEMBERED):
+        _kept.clear()
         self._compute = compute
         self._known: dict[str, Any] = {}
         self._remembered = remembered

@@ -11,11 +11,10 @@ import json
 import os
 import re
 import unicodedata
-from functools import lru_cache
 
 import numpy as np
 
-from pawprint.llm.chunks import ChunkMemory
+from pawprint.llm.chunks import ChunkMemory, kept_in_worker
 
 # Up to here characters stay as they are under Unicode normalisation.
 LATIN_END = 0x250
@@ -81,7 +80,6 @@ class WordEncoder:
         return b"".join(self._memory.values(text.replace("\n", " ").split(" ")))
 
 
-@lru_cache(maxsize=2)
 def word_encoder(path: str) -> WordEncoder:
-    """One encoder per worker process and tokenizer file."""
-    return WordEncoder(path)
+    """One encoder per worker process, for the tokenizer file that it used last."""
+    return kept_in_worker(path, lambda: WordEncoder(path))
