@@ -41,7 +41,7 @@ LEAST_BITS = 64
 # Bits that tell which texts are worth sending, and sets remembered by a task, which sends the keys of copies once.
 FILTER_BITS = 1 << 25
 REMEMBERED_SETS = 200_000
-# Texts whose keys leave a task together.
+# Texts whose sets a task holds at once.
 TEXTS_AT_ONCE = 500
 
 _MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9))
@@ -157,6 +157,10 @@ def linked(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
     return count * (100 + percent) >= needed
 
 
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, TEXTS_AT_ONCE) for batch in batches for at in range(0, batch.num_rows, TEXTS_AT_ONCE))
+
+
 def _pairs_that_may_link(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs whose sizes and bitmaps allow a link."""
     for batch in batches:
@@ -282,7 +286,7 @@ def similarity_classes(docs: DataFrame, words: int = WORDS, percent: int = LEAST
     def sized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh3_128_digest
 
-        for batch in batches:
+        for batch in _small(batches):
             sets = [shingles(text.as_py(), words) for text in batch.column("text")]
             columns = [
                 batch.column("doc_id"),
@@ -296,8 +300,7 @@ def similarity_classes(docs: DataFrame, words: int = WORDS, percent: int = LEAST
         from xxhash import xxh3_128_digest
 
         seen: set[bytes] = set()  # copies in one task send their keys once
-        parts = (batch.slice(at, TEXTS_AT_ONCE) for batch in batches for at in range(0, batch.num_rows, TEXTS_AT_ONCE))
-        for batch in parts:
+        for batch in _small(batches):
             ids, keys = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 own = shingles(text.as_py(), words)
