@@ -2,17 +2,19 @@
 
 E-mail and IP addresses, card numbers and international phone numbers follow strict rules
 and always count. Other spans may be personal data: phone numbers without a country code,
-identity and account numbers, names after a title. Three labelers vote on every span: its
-form, a gazetteer of words that announce such data, and the characters around it. How far to
-trust each labeler is estimated from how they agree (expectation-maximisation), and the
-resulting probabilities train a naive Bayes classifier that also sees a span's kind and
-length. All work on texts is done by Spark's own functions; what reaches Python is a count
-for each combination of votes.
+identity and account numbers, names after a title, passwords and access keys. Three labelers
+vote on every such span: the rules of its kind (checksums, numbers never issued), a gazetteer
+of words that announce this kind of data or something else, and the characters around it.
+How far to trust each labeler is estimated from how they agree (expectation-maximisation),
+and the resulting probabilities train a naive Bayes classifier that also sees a span's kind
+and length. All work on texts is done by Spark's own functions; what reaches Python is a
+count for each combination of votes.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,22 +33,37 @@ BASE = {
 POSSIBLE = {
     "local_phone": r"(?<![0-9+)(-])(?:\([0-9]{3}\)\x20?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?![0-9-])",
     "id_number": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
-    "account": r"(?<![0-9A-Za-z-])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){3,7}(?![0-9A-Za-z])",
+    "account": r"(?<![0-9A-Za-z-])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){3,7}(?:\x20?[A-Z0-9]{1,3})?(?![0-9A-Za-z])",
     "name": r"\b(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Sr|Sra|Mme)\.?\x20\p{Lu}\p{Ll}{1,30}(?:\x20\p{Lu}\p{Ll}{1,30})?",
+    "secret": r"(?i:passw(?:or)?d|passphrase|api[_-]?key|access[_-]?key|secret|token)[\x22\x27]?\x20{0,2}[:=]\x20{0,2}[\x22\x27]?[^\s\x22\x27,;<>()]{8,}+",
 }
-
-# Words shortly before a span that announce personal data.
-ANNOUNCING = (
-    "account", "call", "card", "contact", "customer", "fax", "iban", "konto", "mail", "mobile", "name", "number",
-    "nummer", "patient", "phone", "ssn", "tel", "telefon", "telefono", "téléphone",
+# What comes before the secret itself in a match.
+SECRET_LABEL = r"^[^:=]*[:=]\x20{0,2}[\x22\x27]?"
+
+# Words shortly before a span that announce its kind of data.
+ANNOUNCING = {
+    "local_phone": ("call", "cell", "contact", "fax", "mobile", "phone", "reach", "tel", "telefon", "telefono", "téléphone", "text"),
+    "id_number": ("id", "identity", "security", "social", "ssn", "taxpayer"),
+    "account": ("account", "bank", "compte", "cuenta", "iban", "konto", "transfer"),
+    "name": ("contact", "customer", "dear", "from", "patient", "signed", "sincerely", "tenant"),
+    "secret": ("auth", "aws", "client", "export", "login", "my", "user", "username"),
+}
+# Words that announce other numbers and names, or values that only stand for a secret.
+ANNOUNCING_OTHERS = (
+    "article", "build", "dummy", "example", "invoice", "isbn", "item", "model", "order", "part", "placeholder", "ref",
+    "sample", "serial", "sku", "street", "ticket", "tracking", "version",
 )
+STAND_INS = ("changeme", "example", "password", "placeholder", "undefined", "xxxx", "your")
 CONTEXT_CHARS = 24
 
 _PART = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 IP_PARTS = rf"^{_PART}(?:\.{_PART}){{3}}$"
 
-LABELERS = ("form", "announced", "around")
 EM_ROUNDS = 50
+# How often a labeler that is right most of the time votes each way on other spans and on personal data.
+EXPECTED_VOTES = {"+": (0.05, 0.6), "0": (0.35, 0.35), "-": (0.6, 0.05)}
+# This expectation weighs as much as so many spans, and as this share of all spans.
+EXPECTED_SPANS, EXPECTED_SHARE = 20, 0.1
 
 
 def _found(kind: str, pattern: str) -> Column:
@@ -102,50 +119,89 @@ def _vote(yes: Column, no: Column) -> Column:
     return F.when(yes, "+").when(no, "-").otherwise("0")
 
 
+def _account_checksum(value: Column) -> Column:
+    """Whether an international account number leaves 1 when divided by 97, its first four characters read last and letters as 10 to 35."""
+    plain = F.regexp_replace(value, r"\x20", "")
+    moved = F.concat(F.substr(plain, F.lit(5)), F.left(plain, F.lit(4)))
+
+    def add(rest: Column, k: Column) -> Column:
+        code = F.ascii(F.substr(moved, k, F.lit(1)))
+        return F.when(code >= 65, rest * 100 + code - 55).otherwise(rest * 10 + code - 48) % 97
+
+    return F.aggregate(F.sequence(F.lit(1), F.length(moved)), F.lit(0), add) == 1
+
+
+def _rules_vote(kind: Column, value: Column) -> Column:
+    """What the rules of a span's kind say about it."""
+    digits = F.regexp_replace(value, "[^0-9]", "")
+    issued_phone = digits.rlike("^[2-9][0-9]{2}[2-9]") & ~digits.rlike(r"^([0-9])\1++$")
+    never_issued_id = value.rlike("^(?:000|666|9)|-00-|-0000$")
+    stand_in = F.lower(value).rlike("|".join(STAND_INS)) | value.rlike(r"^[\p{L}.]++$|^[$%{]")
+    return (
+        F.when(kind == "local_phone", _vote(issued_phone, ~issued_phone))
+        .when(kind == "id_number", _vote(~never_issued_id, never_issued_id))
+        .when(kind == "account", F.when(_account_checksum(value), "+").otherwise("-"))
+        .when(kind == "name", _vote(value.rlike(r"\x20.*\x20"), F.lit(False)))
+        .otherwise(_vote(~stand_in & value.rlike("[0-9]") & value.rlike("[A-Za-z]"), stand_in))
+    )
+
+
 def _pattern(span: Column) -> Column:
-    """The votes on a span with its kind and length, such as ``name:+0-:2``."""
-    value, before = span["value"], span["before"]
-    kind = span["kind"]
-    one_digit = F.regexp_replace(value, "[^0-9]", "").rlike(r"^([0-9])\1++$")
-    form = _vote(~one_digit & (kind.isin(*BASE) | value.rlike(r"^\(|-|\.\x20")), one_digit)
-    announced = _vote(F.lower(before).rlike(r"\b(?:" + "|".join(ANNOUNCING) + r")\b"), before.rlike(r"[0-9][\x20,;]*$"))
-    around = _vote(before.rlike(r"(?:^|[:=(\"'<]\x20?|\p{L}\x20)$"), before.rlike(r"[$€£#/_\\]\x20?$"))
-    return F.concat(kind, F.lit(":"), form, announced, around, F.lit(":"), F.least(F.length(value) / 8, F.lit(4)).cast("int").cast("string"))
+    """The votes on a possible span with its kind and length, such as ``name:+0-:2``."""
+    kind, value, before = span["kind"], span["value"], span["before"]
+
+    def ends_with(words: tuple[str, ...]) -> Column:
+        return F.lower(before).rlike(r"(?<!\p{L})(?:" + "|".join(words) + r")(?!\p{L})")
+
+    announced = reduce(lambda found, k: found | ((kind == k) & ends_with(ANNOUNCING[k])), ANNOUNCING, F.lit(False))
+    other = ends_with(ANNOUNCING_OTHERS)
+    number_before = before.rlike(r"[0-9$€£#/_\\][\x20,;]*$")
+    around = _vote(~number_before & before.rlike(r"(?:^|[:=(\"'<]\x20?|\p{L}\x20)$"), number_before)
+    size = F.least(F.length(value) / 8, F.lit(4)).cast("int").cast("string")
+    return F.concat(kind, F.lit(":"), _rules_vote(kind, value), _vote(announced & ~other, other & ~announced), around, F.lit(":"), size)
+
 
+def _beside_base(span: Column) -> Column:
+    """Whether a possible span leaves all base spans alone or holds them with more around them, as a key may hold a card number."""
+    def in_the_way(base: Column) -> Column:
+        holds = (span["start"] <= base["start"]) & (base["end"] <= span["end"])
+        longer = span["end"] - span["start"] > base["end"] - base["start"]
+        return (span["start"] < base["end"]) & (base["start"] < span["end"]) & ~(holds & longer)
 
-def _overlap(a: Column, b: Column) -> Column:
-    return (a["start"] < b["end"]) & (b["start"] < a["end"])
+    return ~F.exists("base_spans", in_the_way)
 
 
 def accepted(patterns: dict[str, int]) -> list[str]:
-    """The patterns that the classifier takes for personal data, learned from how often each occurs."""
-    votes = {p: p.split(":")[1] for p in patterns}
+    """The patterns that the classifier takes for personal data, learned from how often each occurs.
+
+    A labeler's reliability starts from an expectation that keeps its weight on any number of
+    spans, so that few spans, or very many alike, don't turn the meaning of votes around.
+    """
+    votes = {p: tuple(p.split(":")[1]) for p in patterns}
+    n_spans = sum(patterns.values())
+    expected = EXPECTED_SPANS + EXPECTED_SHARE * n_spans
     sure = {p: 0.5 + 0.15 * (v.count("+") - v.count("-")) for p, v in votes.items()}
 
-    def shares(features: dict[str, tuple[str, ...]]) -> tuple[float, list[dict[str, list[float]]]]:
-        """The share of personal data, and each feature's distribution outside and inside it."""
-        totals = [sum(n * (sure[p] if yes else 1 - sure[p]) for p, n in patterns.items()) for yes in (0, 1)]
-        tables = []
-        for k in range(len(next(iter(features.values())))):
-            values = {f[k] for f in features.values()}
-            table = {v: [1.0, 1.0] for v in values}
-            for p, n in patterns.items():
-                table[features[p][k]][0] += n * (1 - sure[p])
-                table[features[p][k]][1] += n * sure[p]
-            tables.append({v: [c / (totals[z] + len(values)) for z, c in enumerate(both)] for v, both in table.items()})
-        return (totals[1] + 1) / (sum(totals) + 2), tables
-
-    def judged(features: dict[str, tuple[str, ...]]) -> dict[str, float]:
-        share, tables = shares(features)
-        odds = {
-            p: math.log(share / (1 - share)) + sum(math.log(t[v][1] / t[v][0]) for t, v in zip(tables, f))
-            for p, f in features.items()
-        }
+    def judged(others: dict[str, tuple[str, ...]]) -> dict[str, float]:
+        """The probability of each pattern from its votes and ``others``, features that nothing is expected of."""
+        inside = sum(n * sure[p] for p, n in patterns.items())
+        totals = (n_spans - inside, inside)
+        odds = dict.fromkeys(patterns, math.log((totals[1] + expected / 2) / (totals[0] + expected / 2)))
+        for features, expectation in ((votes, EXPECTED_VOTES), (others, None)):
+            for k in range(len(next(iter(features.values()), ()))):
+                values = {f[k] for f in features.values()}
+                table = {v: [expected * (expectation[v][z] if expectation else 1 / len(values)) for z in (0, 1)] for v in values}
+                for p, n in patterns.items():
+                    table[features[p][k]][0] += n * (1 - sure[p])
+                    table[features[p][k]][1] += n * sure[p]
+                for p in patterns:
+                    outside, within = table[features[p][k]]
+                    odds[p] += math.log(within / (totals[1] + expected)) - math.log(outside / (totals[0] + expected))
         return {p: 1 / (1 + math.exp(-max(-50.0, min(50.0, x)))) for p, x in odds.items()}
 
-    for _ in range(EM_ROUNDS if patterns else 0):
-        sure = judged({p: tuple(v) for p, v in votes.items()})
-    final = judged({p: (*votes[p], p.split(":")[0], p.split(":")[2]) for p in patterns}) if patterns else {}
+    for _ in range(EM_ROUNDS):
+        sure = judged({})
+    final = judged({p: (p.split(":")[0], p.split(":")[2]) for p in patterns})
     return sorted(p for p, x in final.items() if x >= 0.5)
 
 
@@ -153,7 +209,7 @@ def find_spans(docs: DataFrame, keep_text: bool = True) -> DataFrame:
     """Add ``spans`` to documents: structs of ``kind``, ``start`` and ``end`` (in characters, end exclusive).
 
     Spans are ordered by kind, base kinds first, then by start. A possible span that
-    overlaps a base one is left out. A null or empty text has none. Other columns stay, the
+    overlaps a base one is left out, unless it holds it with more around it. A null or empty text has none. Other columns stay, the
     text only with ``keep_text``.
     """
     own = docs.drop("spans")
@@ -162,22 +218,25 @@ def find_spans(docs: DataFrame, keep_text: bool = True) -> DataFrame:
     base = F.filter(F.concat(*[_found(kind, pattern) for kind, pattern in BASE.items()]), _valid)
     possible = F.concat(*[_found(kind, pattern) for kind, pattern in POSSIBLE.items()])
 
-    def brief(spans: Column) -> Column:
-        return F.transform(spans, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), _pattern(s).alias("pattern")))
+    def placed(span: Column, *more: Column) -> Column:
+        return F.struct(span["kind"].alias("kind"), span["start"].alias("start"), span["end"].alias("end"), *more)
+
+    def judged(span: Column) -> Column:
+        # The span of a secret starts behind its label.
+        secret = span["kind"] == "secret"
+        value = F.when(secret, F.regexp_replace(span["value"], SECRET_LABEL, "")).otherwise(span["value"])
+        own = span.withField("start", span["end"] - F.length(value)).withField("value", value)
+        return placed(own, _pattern(own).alias("pattern"))
 
     kept = own.withColumn("kept_text", F.col("text")).withColumn("text", text)
-    kept = kept.withColumn("base_spans", brief(base)).withColumn("possible_spans", brief(possible))
+    kept = kept.withColumn("base_spans", F.transform(base, lambda s: placed(s))).withColumn("possible_spans", F.transform(possible, lambda s: judged(s)))
     kept = kept.withColumn("text", F.col("kept_text")).select(*columns, "base_spans", "possible_spans")
-    kept = stored(kept, "possible-spans")
+    kept = stored(kept, "possible-spans").withColumn("possible_spans", F.filter("possible_spans", _beside_base))
     # One row for each combination of kind, votes and length.
-    votes = kept.select(F.explode(F.concat("base_spans", "possible_spans"))).groupBy("col.pattern").count().collect()
+    votes = kept.select(F.explode("possible_spans")).groupBy("col.pattern").count().collect()
     believed = accepted({row["pattern"]: row["count"] for row in votes})
-    added = F.filter(
-        "possible_spans",
-        lambda s: s["pattern"].isin(believed) & ~F.exists("base_spans", lambda b: _overlap(s, b)) if believed else F.lit(False),
-    )
-    plain = F.transform(F.concat("base_spans", added), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    return kept.withColumn("spans", plain).select(*columns, "spans")
+    added = F.transform(F.filter("possible_spans", lambda s: s["pattern"].isin(believed)), lambda s: placed(s))
+    return kept.withColumn("spans", F.concat("base_spans", added)).select(*columns, "spans")
 
 
 def redact(found: DataFrame) -> DataFrame:

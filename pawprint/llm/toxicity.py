@@ -15,7 +15,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pawprint.llm.chunks import ChunkMemory
@@ -23,7 +23,7 @@ from pawprint.llm.inputs import stored
 from pawprint.llm.labelled import held_out, sample
 from pawprint.sources.tables import table_path
 
-# Documents of each label that the lexicon and the language model are learned from.
+# Documents of each label that the lexicon is learned from; the language model reads all texts.
 SAMPLE_ROWS = 10_000
 TOXIC_FROM = 0.3
 # Stronger signs that a unit without texts of its own must have appeared beside.
@@ -123,25 +123,27 @@ def _learnable(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def pair_costs(texts: DataFrame) -> dict[str, float]:
-    """Negative log probabilities of letters after letters in the texts' plain words."""
+    """Negative log probabilities of letters after letters in the plain words of all ``texts``.
+
+    Pairs as rare as the channel takes unseen ones to be are left out. Null texts have no words.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs: Counter[str] = Counter()
         for batch in batches:
             words: Counter[str] = Counter()
             for text in batch.column("text"):
-                words.update(_WORDS.findall(text.as_py().lower()))
+                words.update(_WORDS.findall((text.as_py() or "").lower()))
             for word, n in words.items():
                 for pair in zip(f" {word}", word):
                     pairs["".join(pair)] += n
         yield pa.RecordBatch.from_arrays([pa.array(pairs.keys(), pa.string()), pa.array(pairs.values(), pa.int64())], ["pair", "n"])
 
-    # At most the square of the alphabet, from a bounded sample.
-    rows = texts.select("text").mapInArrow(run, "pair string, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect()
-    after: Counter[str] = Counter()
-    for pair, n in rows:
-        after[pair[0]] += n
-    return {pair: -math.log(n / after[pair[0]]) for pair, n in rows}
+    pairs = texts.select("text").mapInArrow(run, "pair string, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    # From here on there is one row per pair of letters.
+    share = F.col("n") / F.sum("n").over(Window.partitionBy(F.left("pair", F.lit(1))))
+    known = pairs.select("pair", (-F.log(share)).alias("cost")).where(F.col("cost") < UNSEEN_PAIR)
+    return {pair: cost for pair, cost in known.collect()}
 
 
 def learn_lexicon(texts: DataFrame, costs: dict[str, float], toxic_share: float) -> dict[str, float]:
@@ -239,7 +241,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float], dict[st
     texts = stored(_learnable(docs, labels), "toxicity-sample")
     known = labels.where(F.col("toxic").isNotNull() & ~held_out())
     share = known.agg(F.avg((F.col("toxic") != 0).cast("int"))).first()[0] or 0.0
-    costs = pair_costs(texts)
+    costs = pair_costs(docs)
     lexicon = learn_lexicon(texts, costs, share)
     if lexicon:
         n_toxic, n_all = texts.agg(F.count_if(F.col("toxic") != 0), F.count("*")).first()

@@ -52,6 +52,32 @@ def test_redaction_leaves_the_rest_alone(spark):
     assert found == {1: "Écrire à [EMAIL], merci.", 2: "Nothing here.", 3: None}
 
 
+def test_possible_private_data_is_told_from_lookalikes(spark):
+    # All people, numbers and keys are made up for the test.
+    private = {
+        "Please call (415) 555-2671 today": "Please call [LOCAL_PHONE] today",
+        "my password: hunter42xyz!": "my password: [SECRET]",
+        'token = "9233a8ecf7c5b09fe5949719b6b82bc439e9329b"; run': 'token = "[SECRET]"; run',
+        "transfer to GB82 WEST 1234 5698 7654 32 now": "transfer to [ACCOUNT] now",
+        "her ssn 219-09-9999 is on file": "her ssn [ID_NUMBER] is on file",
+        "signed, Dr. Anna Muster": "signed, [NAME]",
+        "+1 (415) 555-2671": "[PHONE]",
+    }
+    lookalikes = [
+        "order 000-555-2671", "part #111-111-1111", "item 7, 000-12-3456", "invoice $ 666-12-0000", "password: changeme-example",
+        "version 3 / GB00 WEST 1234 5698 7654 32", "sample token = your_token_here", "build 12 000.555.1234",
+    ]
+    texts = [*private, *lookalikes]
+    for copies in (1, 200):
+        docs = spark.createDataFrame([(k, text) for k, text in enumerate(texts * copies)], "doc_id long, text string")
+        found = private_data.redact(private_data.find_spans(docs)).where(f"doc_id < {len(texts)}").orderBy("doc_id")
+        assert [row.text for row in found.collect()] == [*private.values(), *lookalikes]
+
+
+def test_no_documents_hold_no_private_data(spark):
+    assert private_data.report_spans(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
 def test_similarity_classes_equal_brute_force(spark):
     draw = random.Random(4)
     words = [f"w{k}" for k in range(300)]
@@ -177,6 +203,36 @@ def test_disguised_words_are_restored(spark, data_root):
     assert "idiot" in toxicity.chunks_of("what an i d i o t he is")
 
 
+def test_unlabelled_texts_teach_the_language_model(spark):
+    # The words are made up for the test.
+    docs = spark.createDataFrame([(0, "plain words"), (4, "rude words"), (2, "zq zq zq"), (6, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(0, 0), (4, 1)], "doc_id long, toxic int")
+    with_all, with_labelled = (toxicity.learn(rows, labels)[0] for rows in (docs, docs.where("doc_id in (0, 4)")))
+    assert with_all["zq"] == 0.0 and "zq" not in with_labelled and with_all[" w"] > with_labelled[" w"]
+
+
+@pytest.mark.parametrize("written", ["1d1ot", "i.d.i.o.t", "st00pid", "b@@d", "!!"])
+def test_restored_words_are_the_cheapest_of_all_readings(written):
+    # Costs are made up for the test.
+    draw = random.Random(written)
+    costs = {a + b: draw.uniform(0.1, 8) for a in " abdegilopst" for b in "abdegilopst"}
+
+    def readings(k: int, text: str, cost: float):
+        if k == len(written):
+            yield cost, text.strip()
+            return
+        char, last = written[k], text[-1]
+        letters = [(char, 0.0)] if char.isalpha() else [(x, toxicity.READ_AS) for x in toxicity.LOOKS_LIKE.get(char, "")]
+        for letter, own in letters:
+            yield from readings(k + 1, text + letter, cost + own + costs[last + letter])
+        if not char.isalpha():
+            yield from readings(k + 1, text, cost + (toxicity.DROP_LOOKALIKE if letters else toxicity.DROP_SIGN))
+        elif k and written[k - 1] == char:
+            yield from readings(k + 1, text, cost + toxicity.DROP_REPEAT)
+
+    assert toxicity.restore(written, costs, len(written)) == {min(readings(0, " ", 0.0))[1]}
+
+
 def test_toxicity_without_labels_is_zero(spark):
     docs = spark.createDataFrame([(1, "words"), (2, None)], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
