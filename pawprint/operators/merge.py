@@ -51,3 +51,22 @@ def classify_changes(before: DataFrame, source: DataFrame, keys: Sequence[str],
         differs = differs | ~F.col(f"s.{c}").eqNullSafe(F.col(f"t.{c}"))
     change = F.when(F.col("t._in_target").isNull(), "inserted").when(differs, "updated").otherwise("unchanged")
     return s.join(t, _on(keys), "left_outer").select(*[F.col(f"s.{c}").alias(c) for c in keys], change.alias("change"))
+
+
+def only_keys(rows: DataFrame, keyed: DataFrame, keys: Sequence[str], keep: bool = True) -> DataFrame:
+    """The rows whose key is in ``keyed``, or the others if not ``keep``."""
+    return rows.alias("t").join(keyed.alias("s"), _on(keys), "left_semi" if keep else "left_anti")
+
+
+def lost_or_changed(before: DataFrame, after: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The keys of ``before`` whose row is gone (``deleted``) or differs (``restored``), with their values in ``after``."""
+    t = before.select(*columns).alias("t")
+    s = after.select(*columns).withColumn("_in_after", F.lit(True)).alias("s")
+    gone, values = F.col("s._in_after").isNull(), [c for c in columns if c not in keys]
+    same = F.lit(True)
+    for c in values:
+        same = same & F.col(f"t.{c}").eqNullSafe(F.col(f"s.{c}"))
+    change = F.when(gone, "deleted").otherwise("restored").alias("change")
+    return t.join(s, _on(keys), "left_outer").where(gone | ~same).select(
+        *[F.col(f"t.{c}").alias(c) for c in keys], change, *[F.col(f"s.{c}").alias(c) for c in values]
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pawprint.functions.text import species_from_slug
 from pawprint.functions.times import parse_listing_time
+from pawprint.operators.hazards import hazard_ratios
 from pawprint.operators.linkage import link_records
 from pawprint.plans import listings, reports
 from pawprint.schemas import GIF_COLUMNS, LISTING_COLUMNS, LISTING_KEY, LISTING_VALUES
@@ -18,20 +19,31 @@ SPECIES = ("Cat", "Dog")
 LONGEST_LAG_DAYS = 14
 
 
-def adoption_wait_curve(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How long cats and dogs wait to be adopted: a Kaplan-Meier estimate per species.
+AGES = ("Adult", "Baby", "Young", "Senior")
+GENDERS = ("Male", "Female")
+SIZES = ("Medium", "Small", "Large", "Extra Large")
+
+
+def listing_waits(records: DataFrame, *more: Column) -> DataFrame:
+    """Per cat or dog listing: ``wait_days``, ``adopted_on`` (null while it waits) and ``more`` aggregates of its records.
 
     A listing waits from its first publication day to the day it was first seen adopted;
     one not adopted yet counts as waiting up to the day it was last seen.
     """
-    records = read_table(spark, source_dir, "listing_records", ["species", "id", "status", "published_at", "fetched_at"])
     seen = records.where(F.col("species").isin(*SPECIES)).groupBy("species", "id").agg(
         F.to_date(F.min(parse_listing_time("published_at"))).alias("start"),
         F.to_date(F.min(F.when(F.col("status") == "adopted", F.col("fetched_at")))).alias("adopted_on"),
         F.to_date(F.max("fetched_at")).alias("last_seen"),
+        *more,
     )
-    days = F.greatest(F.lit(0), F.datediff(F.coalesce("adopted_on", "last_seen"), "start")).alias("wait_days")
-    waits = seen.where(F.col("start").isNotNull()).select("species", "adopted_on", days)
+    days = F.greatest(F.lit(0), F.datediff(F.coalesce("adopted_on", "last_seen"), "start"))
+    return seen.where(F.col("start").isNotNull()).withColumn("wait_days", days).drop("start", "last_seen")
+
+
+def adoption_wait_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long cats and dogs wait to be adopted: a Kaplan-Meier estimate per species."""
+    records = read_table(spark, source_dir, "listing_records", ["species", "id", "status", "published_at", "fetched_at"])
+    waits = listing_waits(records)
     # From here on there is one row per species and number of days.
     counts = waits.groupBy("species", "wait_days").agg(F.count("*").alias("n"), F.count("adopted_on").alias("adopted"))
     longer = Window.partitionBy("species").orderBy(F.desc("wait_days"))
@@ -41,6 +53,20 @@ def adoption_wait_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     return at_risk.select("species", "wait_days", "at_risk", "adopted", share.alias("share_waiting"))
 
 
+def adoption_factors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How age, gender and size change how soon cats and dogs are adopted, counting those still waiting.
+
+    A hazard ratio above 1 means adopted sooner than adult, male or medium-sized animals are.
+    """
+    levels = {"age": AGES, "gender": GENDERS, "size": SIZES}
+    columns = ["species", "id", "status", "published_at", "fetched_at", *levels]
+    # A listing's first known level; later records may correct or lose it.
+    first = [F.min(F.when(F.col(a).isin(*known), F.struct("fetched_at", a)))[a].alias(a) for a, known in levels.items()]
+    waits = listing_waits(read_table(spark, source_dir, "listing_records", columns), *first).dropna(subset=list(levels))
+    ratios = hazard_ratios(waits.withColumn("ended", F.col("adopted_on").isNotNull()), "species", SPECIES, levels)
+    return ratios.withColumnRenamed("ended", "adopted")
+
+
 def latest_listings(records: DataFrame) -> DataFrame:
     """Each listing id's latest record by its place in the feed."""
     fields = F.struct(*records.columns)

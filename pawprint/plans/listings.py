@@ -176,14 +176,19 @@ def next_batch_id(stage: DataFrame) -> int:
     return int(top) + 1 if top is not None else 1
 
 
-def ingest_records(spark: SparkSession, ws: Workspace, records: DataFrame, current: DataFrame, batch: int) -> DataFrame:
-    """One listing load: quarantine rejects, stage valid rows as ``batch``, merge, snapshot, audit."""
+def stage_records(ws: Workspace, records: DataFrame, batch: int) -> DataFrame:
+    """Quarantine the rejected records and stage the valid ones as ``batch``; returns the staged rows."""
     annotated = annotate(records).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_table(rejected(annotated), ws, "rejects", "records", f"batch_id={batch}")
-        staged = append_batch(conformed(annotated), ws, "listing_stage", batch)
+        return append_batch(conformed(annotated), ws, "listing_stage", batch)
     finally:
         annotated.unpersist()
+
+
+def ingest_records(spark: SparkSession, ws: Workspace, records: DataFrame, current: DataFrame, batch: int) -> DataFrame:
+    """One listing load: quarantine rejects, stage valid rows as ``batch``, merge, snapshot, audit."""
+    staged = stage_records(ws, records, batch)
     before = current.select(*LISTING_COLUMNS)
     snapshot = write_snapshot(merge_records(before, staged), ws, "listing_current", batch)
     audit = merge_audit("listing_current", before, staged, LISTING_COLUMNS, "id", LISTING_KEY)

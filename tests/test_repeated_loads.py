@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from pawprint.plans import backfill, gif_loads, gifs, listings
+from pawprint.plans import backfill, gif_loads, gifs, listings, withdrawal
 from pawprint.schemas import GIF_COLUMNS
 from pawprint.sinks.workspace import Workspace
 from pawprint.sources.tables import read_table
@@ -75,3 +75,24 @@ def _counts(table):
         if row[0] in ("Cat", "Dog") and row[-1] is not None:
             times.setdefault((row[-1].date(), row[0]), set()).add(row[-1])
     return times
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_a_withdrawn_month_leaves_the_table_of_all_others(spark, data_root, tmp_path, folder):
+    source, month = f"{data_root}/{folder}", withdrawal.FAULTY_MONTH
+    con = duck(source)
+    others = f"FROM (SELECT * FROM listing_records WHERE date_trunc('month', fetched_at) <> DATE '{month}') landed"
+    tables = [con.execute(sql).fetchall() for sql in (listings.LISTING_INGEST_SQL, listings.LISTING_INGEST_SQL.replace("FROM listing_records", others))]
+    before, after = ({(r[1], r[0]): r[2:] for r in rows} for rows in tables)
+    expected = [
+        (*key, "restored" if key in after else "deleted", *after.get(key, (None,) * 5)) for key in before if before[key] != after.get(key)
+    ]
+    ws = Workspace(spark, str(tmp_path))
+    for _ in range(2):
+        loads, batch, changes = withdrawal.withdraw_month(spark, ws, source, month)
+        assert normalize(changes.collect()) == normalize(expected) != []
+        assert normalize(loads.current().collect()) == normalize(loads.replayed().collect()) == normalize(tables[1])
+    assert loads.withdraw(batch).isEmpty()
+    records = backfill.month_of(read_table(spark, source, "listing_records"), month)
+    assert normalize(loads.load_again(batch, records).collect()) == normalize(tables[0])
+    assert normalize(loads.replayed().collect()) == normalize(tables[0])
