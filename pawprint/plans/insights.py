@@ -22,6 +22,9 @@ LONGEST_LAG_DAYS = 14
 AGES = ("Adult", "Baby", "Young", "Senior")
 GENDERS = ("Male", "Female")
 SIZES = ("Medium", "Small", "Large", "Extra Large")
+# What tells one animal's listings from another's, whoever lists it.
+TRAITS = ("species", "gender", "size", "age")
+TOLD = ("name", "description", *TRAITS)
 
 
 def listing_waits(records: DataFrame, *more: Column) -> DataFrame:
@@ -71,7 +74,10 @@ def latest_listings(records: DataFrame) -> DataFrame:
     """Each listing id's latest record by its place in the feed."""
     fields = F.struct(*records.columns)
     place = F.struct("fetched_at", "search_id", "page_no", "position", F.xxhash64(fields))
-    return records.groupBy("id").agg(F.max_by(fields, place).alias("latest")).select("latest.*")
+    # Two parts, so that a query that only needs what tells animals apart doesn't shuffle the rest.
+    told, rest = F.struct(*TOLD), F.struct(*[c for c in records.columns if c not in ("id", *TOLD)])
+    latest = records.groupBy("id").agg(F.max_by(told, place).alias("told"), F.max_by(rest, place).alias("rest"))
+    return latest.select("id", "told.*", "rest.*").select(*records.columns)
 
 
 def animals(listings: DataFrame) -> DataFrame:
@@ -80,7 +86,7 @@ def animals(listings: DataFrame) -> DataFrame:
     An animal that another shelter lists again has a new id there. Its description, name and
     traits tell; ids, shelters and contacts don't count.
     """
-    return link_records(listings, "id", "name", "description", ["species", "gender", "size", "age"], "animal")
+    return link_records(listings, "id", "name", "description", TRAITS, "animal")
 
 
 def gif_adoption_lead(spark: SparkSession, source_dir: str) -> DataFrame:

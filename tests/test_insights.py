@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from pawprint.operators import linkage
 from pawprint.operators.linkage import link_records
 from pawprint.plans import gifs, insights, listings, reports
 from pawprint.sources.tables import read_table
@@ -136,3 +137,32 @@ def test_changed_texts_of_one_animal_are_linked(spark):
     assert len(animal) == len(rows) and all(animal[k] == k for k in (5000, 5001, 5002))
     right = sum(animal[k] == animal[1000 + k] for k in range(0, 600, 3))
     assert right >= 190 and sum(n * (n - 1) // 2 for n in Counter(animal.values()).values()) <= right + 10
+
+
+@pytest.mark.parametrize("bits", [3, 16])
+def test_texts_are_sent_once_per_stretch_and_all_pairs_compared(spark, monkeypatch, bits):
+    # Listings made up for the test, from so few words that each has many partners.
+    draw, sent = random.Random(4), []
+    rows = [(k, draw.choice(["Luna", "Milo", None]), " ".join(draw.choices("abcde", k=draw.randint(2, 25))), draw.choice(["Male", "Female", None])) for k in range(300)]
+    plain = linkage._sent
+    monkeypatch.setattr(linkage, "STRETCH_BITS", bits)
+    monkeypatch.setattr(linkage, "_sent", lambda known: sent.append(plain(known)) or sent[0])
+    table = spark.createDataFrame(rows, "id long, name string, text string, gender string").coalesce(1)
+    found = linkage.candidate_pairs(table, "id", "name", "text", ["gender"]).collect()
+
+    blocks, facts = defaultdict(list), {}
+    for k, name, text, gender in rows:
+        words = text.split()
+        if len(words) >= 3:
+            facts[k] = (set(words), (name or "").lower(), gender)
+            for run in {tuple(words[i : i + 3]) for i in range(len(words) - 2)}:
+                blocks[run].append((facts[k][1], words[:3], k))
+    near = {tuple(sorted((a[2], b[2]))) for own in map(sorted, blocks.values()) for d in (1, 2) for a, b in zip(own, own[d:])}
+    expected = {}
+    for a, b in near:
+        (x, *one), (y, *other) = facts[a], facts[b]
+        level = sum(len(x & y) / max(len(x), len(y)) >= bound for bound in linkage.TEXT_LEVELS)
+        expected[a, b] = [level, *(-1 if None in (p, q) else int(p == q) for p, q in zip(one, other))]
+    assert len(found) == len(expected) and {(r.one, r.other): r.pattern for r in found} == expected
+    if bits == 16:
+        assert sent[0].count() <= 2 * len(facts) < len(found) / 2
