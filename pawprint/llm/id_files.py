@@ -56,9 +56,12 @@ def _rules(pairs: np.ndarray, counts: np.ndarray, width: int) -> np.ndarray:
     return np.asarray(chosen, np.int64)
 
 
-def _frequent(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _slots(pairs: np.ndarray) -> np.ndarray:
+    return (pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - HASH_BITS)).astype(np.intp)
+
+
+def _frequent(pairs: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The pairs that occur at least ``LEAST_COUNT`` times, ascending, and their counts."""
-    slots = (pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - HASH_BITS)).astype(np.intp)
     pairs = np.sort(pairs[(np.bincount(slots, minlength=1 << HASH_BITS) >= LEAST_COUNT)[slots]])
     starts = np.flatnonzero(np.concatenate(([True], pairs[1:] != pairs[:-1]))) if len(pairs) else np.zeros(0, np.intp)
     counts = np.diff(np.append(starts, len(pairs)))
@@ -66,6 +69,23 @@ def _frequent(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return pairs[starts[often]], counts[often]
 
 
+def _find(pairs: np.ndarray, slots: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which ``pairs`` are ``frequent``, and where they stand there."""
+    own, numbers = _slots(frequent), np.arange(len(frequent))
+    table = np.zeros(1 << HASH_BITS, np.intp)
+    table[own] = numbers
+    place = table[slots]
+    known = frequent[place] == pairs
+    # A few frequent pairs share their slot with another one, which took it.
+    shared = np.zeros(1 << HASH_BITS, bool)
+    shared[own[table[own] != numbers]] = True
+    if shared.any():
+        rest = np.flatnonzero(shared[slots] & ~known)
+        place[rest] = np.searchsorted(frequent, pairs[rest]).clip(max=len(frequent) - 1)
+        known[rest] = frequent[place[rest]] == pairs[rest]
+    return known, place
+
+
 def compress(ids: np.ndarray, n_terminals: int) -> tuple[np.ndarray, np.ndarray]:
     """Rules (pairs of symbols) and the symbols that ``ids`` shrink to.
 
@@ -90,15 +110,15 @@ def compress(ids: np.ndarray, n_terminals: int) -> tuple[np.ndarray, np.ndarray]
             begins = np.concatenate(([True], np.diff(at[same]) != 1))
             order = np.arange(len(same))
             free[same] = (order - np.maximum.accumulate(np.where(begins, order, 0))) % 2 == 0
-        frequent, counts = _frequent(pairs[free])
+        slots = _slots(pairs)
+        frequent, counts = _frequent(pairs[free], slots[free])
         if not len(frequent):
             break
         chosen = _rules(frequent, counts, n_symbols)
         rules.append(np.stack([chosen // n_symbols, chosen % n_symbols], 1))
         new = np.zeros(len(frequent), np.int64)
         new[np.searchsorted(frequent, chosen)] = np.arange(n_symbols, n_symbols + len(chosen))
-        place = np.searchsorted(frequent, pairs).clip(max=len(frequent) - 1)
-        known = frequent[place] == pairs
+        known, place = _find(pairs, slots, frequent)
         is_open[at[~known]] = False
         put = known & free & (new[place] > 0)
         at, n_symbols = at[put], n_symbols + len(chosen)

@@ -91,6 +91,15 @@ def test_no_frequent_pair_is_left_in_a_block():
     assert (block.ids(0, len(ids)) == ids).all()
 
 
+def test_frequent_pairs_are_found_even_in_shared_slots(monkeypatch):
+    monkeypatch.setattr(id_files, "HASH_BITS", 6)
+    draw = np.random.default_rng(3)
+    pairs = draw.integers(0, 400, 5000)
+    frequent = np.unique(draw.choice(400, 150))
+    known, place = id_files._find(pairs, id_files._slots(pairs), frequent)
+    assert (known == np.isin(pairs, frequent)).all() and (frequent[place[known]] == pairs[known]).all()
+
+
 def test_byte_pairs_equal_the_library(docs, texts):
     path = tokenizer_file("byte_bpe_50k.tiktoken")
     codec = byte_pairs._codec(path)
