@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pawprint.llm.chunks import free_memory
 from pawprint.llm.inputs import read_documents, stored, whole_texts
 from pawprint.operators.components import components
 
@@ -158,6 +159,7 @@ def linked(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
 
 
 def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    free_memory()
     return (batch.slice(at, TEXTS_AT_ONCE) for batch in batches for at in range(0, batch.num_rows, TEXTS_AT_ONCE))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 import zlib
 from collections import defaultdict
 
@@ -12,7 +13,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from pawprint.llm import byte_pairs, id_files, packing, token_count
+from pawprint.llm import byte_pairs, chunks, id_files, packing, token_count
 from pawprint.llm.inputs import tokenizer_file
 
 # Characters that tokenizers treat in special ways, for made-up texts.
@@ -100,6 +101,18 @@ def test_frequent_pairs_are_found_even_in_shared_slots(monkeypatch):
     assert (known == np.isin(pairs, frequent)).all() and (frequent[place[known]] == pairs[known]).all()
 
 
+def test_workers_give_back_what_earlier_tasks_used():
+    def held() -> int:
+        with open("/proc/self/status") as f:
+            return int(re.search(r"RssAnon:\s+(\d+)", f.read())[1]) // 1024
+
+    chunks.kept_in_worker("test", lambda: [bytes(2000) for _ in range(100_000)])
+    left = chunks._kept["test"][::500]  # these keep the allocator from shrinking by itself
+    full = held()
+    chunks.free_memory()
+    assert not chunks._kept and len(left) == 200 and held() < full - 100
+
+
 def test_byte_pairs_equal_the_library(docs, texts):
     path = tokenizer_file("byte_bpe_50k.tiktoken")
     codec = byte_pairs._codec(path)
