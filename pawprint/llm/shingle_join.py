@@ -22,7 +22,7 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pawprint.llm.chunks import free_memory
@@ -42,8 +42,9 @@ LEAST_BITS = 64
 # Bits that tell which texts are worth sending, and sets remembered by a task, which sends the keys of copies once.
 FILTER_BITS = 1 << 25
 REMEMBERED_SETS = 200_000
-# Texts whose sets a task holds at once.
+# Texts whose sets a task holds at once, and shingles in a slice of texts that are compared with each other.
 TEXTS_AT_ONCE = 500
+SHINGLES_AT_ONCE = 1_000_000
 
 _MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9))
 
@@ -176,36 +177,60 @@ def _pairs_that_may_link(percent: int, batches: Iterator[pa.RecordBatch]) -> Ite
         yield batch.select(["one", "other"]).filter(keep)
 
 
-def pairs_in_unit(members: np.ndarray, roots: np.ndarray, sizes: np.ndarray, bits: list[bytes], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a unit's rows that may be linked and that no links connect yet."""
-    order = np.lexsort((members, sizes))
-    members, roots, sizes, bits = members[order], roots[order], sizes[order], [bits[k] for k in order]
-    found: tuple[list[np.ndarray], list[np.ndarray]] = ([], [])
+def _ascending(members: np.ndarray, places: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    pairs = np.sort(members[np.array(places, np.int64).reshape(-1, 2)], axis=1)
+    return pairs[:, 0], pairs[:, 1]
+
+
+def rows_that_may_link(roots: np.ndarray, sizes: np.ndarray, bits: list[bytes], percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each of a unit's rows with the others that it may be linked with and whose root is another one.
+
+    Every pair comes once. ``roots`` may change between the steps.
+    """
+    order = np.argsort(sizes, kind="stable")
     lengths = np.array([len(b) for b in bits])
     for length in np.unique(lengths).tolist():
         # Sets that can be linked differ in size by less than half, so one fold brings them together.
-        near = np.flatnonzero((lengths == length) | (lengths == 2 * length))
+        near = order[(lengths[order] == length) | (lengths[order] == 2 * length)]
         rows = np.concatenate([folded(np.frombuffer(bits[k], np.uint8)[None], length) for k in near])
-        for at, k in enumerate(near[lengths[near] == length]):
-            other = near[at + 1 :]
-            differing = np.bitwise_count(rows[at + 1 :] ^ rows[at]).sum(1, dtype=np.int64)
+        ends = np.searchsorted(sizes[near], sizes[near] * 100 // percent, side="right").tolist()
+        for at, k in enumerate(near[lengths[near] == length].tolist()):
+            end = ends[at]
+            other = near[at + 1 : end]
+            differing = np.bitwise_count(rows[at + 1 : end] ^ rows[at]).sum(1, dtype=np.int64)
             other = other[(roots[other] != roots[k]) & may_link(differing, sizes[other], sizes[k], percent)]
-            found[0].append(np.minimum(members[k], members[other]))
-            found[1].append(np.maximum(members[k], members[other]))
-    return tuple(np.concatenate([np.empty(0, np.int64), *side]) for side in found)
+            if len(other):
+                yield k, other
 
 
-def _open_pairs(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The open pairs of each unit of rows, which arrive together."""
+def pairs_in_unit(members: np.ndarray, roots: np.ndarray, sizes: np.ndarray, bits: list[bytes], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs that tie together all of a unit's rows that may be linked and that no links connect yet.
+
+    There are fewer of them than rows. Each row that may still be linked is in one.
+    """
+    ties, tied = [], np.arange(len(roots))
+    for k, other in rows_that_may_link(roots, sizes, bits, percent):
+        groups, first = np.unique(tied[other], return_index=True)
+        ties += [(k, j) for j in other[first[groups != tied[k]]].tolist()]
+        tied[np.isin(tied, groups)] = tied[k]
+    return _ascending(members, ties)
+
+
+def links_in_unit(members: np.ndarray, roots: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect all of a unit's rows that any links connect; there are fewer of them than rows."""
+    links, roots = [], roots.copy()
+    for k, other in rows_that_may_link(roots, np.array([len(own) for own in sets]), [bitmap(own) for own in sets], percent):
+        for j in other.tolist():
+            if roots[j] != roots[k] and linked(sets[k], sets[j], percent):
+                links.append((k, j))
+                roots[roots == roots[j]] = roots[k]
+    return _ascending(members, links)
+
+
+def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each unit, which arrive together."""
     waiting: list[pa.RecordBatch] = []
     unit = None
-
-    def close() -> pa.RecordBatch:
-        rows = pa.Table.from_batches(waiting)
-        columns = [rows[c].to_numpy() for c in ("member", "root", "n_shingles")]
-        pairs = pairs_in_unit(*columns, rows["bits"].to_pylist(), percent)
-        return pa.RecordBatch.from_arrays(list(map(pa.array, pairs)), ["one", "other"])
-
     for batch in batches:
         units = batch.column("unit").to_numpy()
         starts = [0, *(np.flatnonzero(np.diff(units)) + 1).tolist(), len(units)]
@@ -213,12 +238,26 @@ def _open_pairs(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             if start == end:
                 continue
             if waiting and units[start] != unit:
-                yield close()
+                yield pa.Table.from_batches(waiting)
                 waiting = []
             unit = units[start]
             waiting.append(batch.slice(start, end - start))
     if waiting:
-        yield close()
+        yield pa.Table.from_batches(waiting)
+
+
+def _open_pairs(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for unit in _units(batches):
+        columns = [unit[c].to_numpy() for c in ("member", "root", "n_shingles")]
+        pairs = pairs_in_unit(*columns, unit["bits"].to_pylist(), percent)
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, pairs)), ["one", "other"])
+
+
+def _open_links(words: int, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for unit in _units(batches):
+        sets = [shingles(zlib.decompress(packed.as_py()).decode(), words) for packed in unit["packed"]]
+        pairs = links_in_unit(unit["member"].to_numpy(), unit["root"].to_numpy(), sets, percent)
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, pairs)), ["one", "other"])
 
 
 def _count_overlaps(words: int, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -252,15 +291,9 @@ def _id_filter(ids: DataFrame) -> np.ndarray:
     return found
 
 
-def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of the stored, distinct ``pairs`` whose texts are similar enough."""
-    # A row with very many partners is compared with them in several tasks.
-    slices = F.ceil(F.col("n") / ROWS_AT_ONCE)
-    dealt = pairs.join(pairs.groupBy("one").agg(F.count("*").alias("n")), "one").select(
-        "one", F.pmod(F.xxhash64("other"), slices).alias("slice"), F.col("other").alias("member")
-    )
-    sent = dealt.unionByName(dealt.select("one", "slice", F.col("one").alias("member")).distinct())
-    wanted = _id_filter(pairs.select(F.explode(F.array("one", "other")).alias("doc_id")))
+def _packed_texts(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """``member`` and its compressed text for all ``doc_id`` of ``ids``, and for a few others."""
+    wanted = _id_filter(ids)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -269,12 +302,33 @@ def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Data
             small = [zlib.compress(text.as_py().encode(), 1) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(small, pa.binary())], ["member", "packed"])
 
-    # Only texts that pass the filter are sent; the join drops the few that no pair has.
-    small = texts.withColumn("place", F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))).mapInArrow(packed, "member long, packed binary")
+    return texts.withColumn("place", F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))).mapInArrow(packed, "member long, packed binary")
+
+
+def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of the stored, distinct ``pairs`` whose texts are similar enough."""
+    # A row with very many partners is compared with them in several tasks.
+    slices = F.ceil(F.col("n") / ROWS_AT_ONCE)
+    dealt = pairs.join(pairs.groupBy("one").agg(F.count("*").alias("n")), "one").select(
+        "one", F.pmod(F.xxhash64("other"), slices).alias("slice"), F.col("other").alias("member")
+    )
+    sent = dealt.unionByName(dealt.select("one", "slice", F.col("one").alias("member")).distinct())
+    # The join drops the few texts that no pair has.
+    small = _packed_texts(pairs.select(F.explode(F.array("one", "other")).alias("doc_id")), texts)
     together = sent.join(small, "member").repartition("one", "slice").sortWithinPartitions("one", "slice", F.col("member") != F.col("one"))
     return together.mapInArrow(partial(_count_overlaps, words, percent), "one long, other long")
 
 
+def _in_units(rows: DataFrame, group: str, slices: Column) -> DataFrame:
+    """Deal each group's members into ``slices`` and bring every two slices together in a ``unit``."""
+    return (
+        rows.withColumn("slices", slices.cast("int"))
+        .withColumn("slice", F.pmod(F.xxhash64("member"), "slices").cast("int"))
+        .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+        .select("member", "root", F.xxhash64(group, F.least("slice", "with"), F.greatest("slice", "with")).alias("unit"))
+    )
+
+
 def similarity_classes(docs: DataFrame, words: int = WORDS, percent: int = LEAST_PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
@@ -331,37 +385,36 @@ def similarity_classes(docs: DataFrame, words: int = WORDS, percent: int = LEAST
         return df
 
     key = Window.partitionBy("key")
-    met = texts.mapInArrow(keyed, "member long, key long").select(
-        "member",
-        F.min("member").over(key).alias("center"),
-        F.count("*").over(key).alias("n"),
-        F.sum(F.xxhash64("member").cast("decimal(20,0)")).over(key).alias("group"),
-    )
-    # Blocks that bring the same members together count once.
-    groups = stored(met.where(F.col("n") > 1).select("member", "center", "n", F.xxhash64("group", "n").alias("group")).distinct(), "shared-blocks")
-    groups = stored(for_copies(groups, "member", "center").distinct(), "class-blocks")
+    met = texts.mapInArrow(keyed, "member long, key long").select("member", F.min("member").over(key).alias("center"), F.count("*").over(key).alias("n"))
+    # A center is the least row of one or more blocks; its members agree with it in one of them.
+    met = stored(met.where("n > 1").select("member", "center").distinct(), "shared-blocks")
+    met = stored(for_copies(met, "member", "center").where(F.col("member") != F.col("center")).distinct(), "class-blocks")
 
     facts = known.select(F.col("doc_id").alias("member"), "n_shingles", "bits")
-    one, other = F.least("member", "center").alias("one"), F.greatest("member", "center").alias("other")
-    stars = groups.where(F.col("member") != F.col("center")).select(one, other).distinct()
+    stars = met.select(F.least("member", "center").alias("one"), F.greatest("member", "center").alias("other")).distinct()
     stars = stars.join(facts.toDF("one", "one_size", "one_bits"), "one").join(facts.toDF("other", "other_size", "other_bits"), "other")
     near = stored(stars.mapInArrow(partial(_pairs_that_may_link, percent), "one long, other long").distinct(), "near-pairs")
     roots = components(_links(near, texts, words, percent))
 
-    # Members of a block that are still apart are compared with each other, but for the center.
-    placed = groups.join(roots.withColumnRenamed("node", "member"), "member", "left").withColumn("root", F.coalesce("root", "member"))
-    apart = placed.groupBy("group").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("group")
-    rest = placed.where((F.col("member") != F.col("center")) & (F.col("n") > 2)).join(apart, "group").select("group", "n", "member", "root").distinct()
-    slices = F.ceil(F.col("n") / ROWS_AT_ONCE).cast("int")
-    units = (
-        rest.withColumn("slice", F.pmod(F.xxhash64("member"), slices).cast("int"))
-        .withColumn("with", F.explode(F.sequence(F.lit(0), slices - 1)))
-        .select("member", "root", F.xxhash64("group", F.least("slice", "with"), F.greatest("slice", "with")).alias("unit"))
-    )
+    # Members of a center that are still apart may be linked with each other.
+    root_of = roots.withColumnRenamed("node", "member")
+    placed = met.join(root_of, "member", "left").withColumn("root", F.coalesce("root", "member"))
+    apart = placed.groupBy("center").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    units = _in_units(placed.join(apart.select("center", "n"), "center"), "center", F.ceil(F.col("n") / ROWS_AT_ONCE))
     together = units.join(facts, "member").repartition("unit").sortWithinPartitions("unit")
-    left = stored(together.mapInArrow(partial(_open_pairs, percent), "one long, other long").distinct(), "open-pairs")
-    if not left.isEmpty():
-        roots = components(_links(left, texts, words, percent).unionByName(roots.toDF("other", "one")))
+    ties = stored(together.mapInArrow(partial(_open_pairs, percent), "one long, other long").distinct(), "open-pairs")
+    if not ties.isEmpty():
+        # All pairs that may be linked lie within what the ties connect. Their texts meet there, so no pair is written.
+        tied = components(ties)
+        tied = tied.unionByName(tied.select(F.col("root").alias("node"), "root").distinct()).toDF("member", "cluster")
+        tied = stored(tied.join(root_of, "member", "left").withColumn("root", F.coalesce("root", "member")), "open-rows")
+        sizes = tied.join(facts, "member").groupBy("cluster").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
+        slices = F.ceil(F.greatest(F.col("n") / ROWS_AT_ONCE, F.col("size") / SHINGLES_AT_ONCE))
+        units = _in_units(tied.join(sizes, "cluster"), "cluster", slices)
+        small = _packed_texts(tied.select(F.col("member").alias("doc_id")), texts)
+        together = units.join(small, "member").repartition("unit").sortWithinPartitions("unit")
+        links = together.mapInArrow(partial(_open_links, words, percent), "one long, other long")
+        roots = components(links.unionByName(roots.toDF("other", "one")))
 
     known = classes.join(roots.withColumnRenamed("node", "member"), "member", "left").where((F.col("n") > 1) | F.col("root").isNotNull())
     found = rows.select("doc_id", "n_shingles", "set_key").join(

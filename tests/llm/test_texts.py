@@ -133,6 +133,19 @@ def test_unlike_members_of_a_block_are_all_compared(spark):
     assert found == {k: (k % 100 if k % 100 < 4 else k % 4 or 4) for k in found}
 
 
+def test_comparing_a_group_returns_no_more_pairs_than_rows():
+    # Every two of these sets are nearly similar enough, and those of one half are linked.
+    draw = np.random.default_rng(3)
+    base, n = draw.integers(0, 2**64, 300, np.uint64), 120
+    sets = [np.unique(np.concatenate([base, draw.integers(0, 2**64, 30 if k % 2 else 48, np.uint64)])) for k in range(n)]
+    members, sizes = np.arange(n) + 7, np.array([len(own) for own in sets])
+    one, other = shingle_join.pairs_in_unit(members, members, sizes, [shingle_join.bitmap(own) for own in sets], 80)
+    assert len(one) < n and set(one) | set(other) == set(members.tolist())
+    one, other = shingle_join.links_in_unit(members, members, sets, 80)
+    real = {k for k in range(n) for j in range(n) if j != k and shingle_join.linked(sets[k], sets[j], 80)}
+    assert 0 < len(real) < n and len(one) == len(real) - 1 and set(one) | set(other) == {k + 7 for k in real}
+
+
 @pytest.mark.parametrize("percent", [80, 90])
 def test_bitmaps_never_refuse_linked_sets(percent):
     draw = np.random.default_rng(7)
