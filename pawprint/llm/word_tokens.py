@@ -11,6 +11,7 @@ import json
 import os
 import re
 import unicodedata
+from itertools import islice
 
 import numpy as np
 
@@ -32,6 +33,9 @@ def _latin(category: str) -> str:
 _LETTERS, _NUMBERS = _latin("L"), _latin("N")
 # The tokenizer's own rules for cutting lower-case text into words, for Latin text.
 _LATIN_WORDS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[{_NUMBERS}]|[^{_LETTERS}{_NUMBERS}]+")
+# The characters that the tokenizer writes bytes as: printable ones stand for themselves, the others follow U+00FF.
+_PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_BYTE_CHARACTERS = dict(zip(sorted({*range(0x100)} - _PRINTABLE), range(0x100, 0x200)))
 _LATIN_CHUNK = re.compile(rf"[!-~\xa1-{chr(LATIN_END - 1)}]*")
 
 
@@ -41,14 +45,12 @@ class WordSplitter:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
-        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as f:
             self.described = json.load(f)
         self.added = {t["content"]: t["id"] for t in self.described["added_tokens"]}
         self._added = re.compile("(" + ("|".join(map(re.escape, self.added)) or "(?!)") + ")")
-        self._as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
 
     def words(self, chunk: str) -> list[str]:
         """Words in order; an added token found in the text is a word of its own."""
@@ -57,7 +59,7 @@ class WordSplitter:
             return [w for piece in pieces for w in ([piece] if piece in self.added else self.words(piece))]
         if _LATIN_CHUNK.fullmatch(chunk) and DOTTED_CAPITAL_I not in chunk:
             found = _LATIN_WORDS.findall(chunk.lower())
-            return found if chunk.isascii() else [w if w.isascii() else self._as_bytes(w)[0][0] for w in found]
+            return found if chunk.isascii() else [w.encode().decode("latin-1").translate(_BYTE_CHARACTERS) for w in found]
         text = self.tokenizer.normalizer.normalize_str(chunk)
         return [word for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)] if text else []
 
@@ -74,7 +76,14 @@ class WordEncoder:
             return np.array([added[word]] if word in added else [t.id for t in tokenize(word)], "<u4").tobytes()
 
         words = ChunkMemory(lambda new: map(encoded, new), WORDS)
-        self._memory = ChunkMemory(lambda new: [b"".join(words.values(splitter.words(c))) for c in new], CHUNKS)
+
+        def joined(new: list[str]) -> list[bytes]:
+            # The words of all new chunks are looked up at once.
+            cut = [splitter.words(c) for c in new]
+            ids = iter(words.values([w for own in cut for w in own]))
+            return [b"".join(islice(ids, len(own))) for own in cut]
+
+        self._memory = ChunkMemory(joined, CHUNKS)
 
     def encode(self, text: str) -> bytes:
         return b"".join(self._memory.values(text.replace("\n", " ").split(" ")))

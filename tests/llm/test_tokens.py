@@ -13,7 +13,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from pawprint.llm import byte_pairs, chunks, id_files, packing, token_count
+from pawprint.llm import byte_pairs, chunks, id_files, packing, token_count, word_tokens
 from pawprint.llm.inputs import tokenizer_file
 
 # Characters that tokenizers treat in special ways, for made-up texts.
@@ -49,6 +49,15 @@ def test_counts_equal_the_library(docs, texts, ids):
     assert sum(r.n_bytes for r in rows) == sum(len((t or "").encode()) for t in texts)
 
 
+def test_words_of_new_chunks_are_looked_up_at_once(monkeypatch):
+    path, text, calls = tokenizer_file("word_bpe_49k.json"), " ".join(f"été{k}, Straße-{k} naïve\xad½{k}" for k in range(50)), []
+    encoder, values = word_tokens.WordEncoder(path), chunks.ChunkMemory.values
+    monkeypatch.setattr(chunks.ChunkMemory, "values", lambda self, new: calls.append(len(new)) or values(self, new))
+    found = np.frombuffer(encoder.encode(text), "<u4").tolist()
+    assert found == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert len(calls) == 2
+
+
 def test_id_files_give_back_every_id(docs, ids):
     blocks = id_files.write_id_files(docs, tokenizer_file("word_bpe_49k.json"))
     found = {r.doc_id: (r.start, r.n_tokens, r.ids_crc32) for r in id_files.read_id_files(blocks).collect()}
